@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlake.plans import erp
+from ledgerlake.plans import erp, privacy
 
 JOBS = {name: getattr(erp, name) for name in (
     "recent_invoices", "active_account_scan", "account_search", "list_query", "account_enrich", "tenant_scope",
@@ -11,3 +11,7 @@ JOBS = {name: getattr(erp, name) for name in (
     "account_sync_run", "invoice_sync_run", "stock_sync_run", "master_data_sync_run", "resolve_conflicts",
     "apply_batch", "erp_write_outbox", "invoice_totals", "invoice_reconciliation", "monthly_vat_summary",
     "account_revenue_ranking")}
+JOBS.update({name: getattr(privacy, name) for name in (
+    "consent_intake_run", "signup_consents", "consent_withdrawal_run", "consent_history", "legal_hold_screen",
+    "subject_erasure_run", "retention_sweep_run", "breach_report", "user_soft_delete", "privacy_compliance_report",
+    "subject_export_run")})
