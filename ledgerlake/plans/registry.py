@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlake.plans import erp, privacy
+from ledgerlake.plans import erp, privacy, tenancy
 
 JOBS = {name: getattr(erp, name) for name in (
     "recent_invoices", "active_account_scan", "account_search", "list_query", "account_enrich", "tenant_scope",
@@ -15,3 +15,5 @@ JOBS.update({name: getattr(privacy, name) for name in (
     "consent_intake_run", "signup_consents", "consent_withdrawal_run", "consent_history", "legal_hold_screen",
     "subject_erasure_run", "retention_sweep_run", "breach_report", "user_soft_delete", "privacy_compliance_report",
     "subject_export_run")})
+JOBS.update({name: getattr(tenancy, name) for name in (
+    "tenant_onboarding_run", "update_tenants", "upgrade_plans", "extend_trials", "subscription_report", "usage_rollup", "quota_report", "usage_periods", "attribute_requests", "entitlement_audit", "tenant_billing_statement", "tenant_activity_dashboard")})
