@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlake.plans import erp, privacy, tenancy
+from ledgerlake.plans import erp, messaging, privacy, telemetry, tenancy
 
 JOBS = {name: getattr(erp, name) for name in (
     "recent_invoices", "active_account_scan", "account_search", "list_query", "account_enrich", "tenant_scope",
@@ -17,3 +17,7 @@ JOBS.update({name: getattr(privacy, name) for name in (
     "subject_export_run")})
 JOBS.update({name: getattr(tenancy, name) for name in (
     "tenant_onboarding_run", "update_tenants", "upgrade_plans", "extend_trials", "subscription_report", "usage_rollup", "quota_report", "usage_periods", "attribute_requests", "entitlement_audit", "tenant_billing_statement", "tenant_activity_dashboard")})
+JOBS.update({name: getattr(messaging, name) for name in (
+    "cleanse_contacts", "sms_dispatch_run", "sms_cost", "gateway_outcomes", "gateway_balance", "bulk_send_summary", "delivery_report", "webhook_subscription_check", "webhook_dispatch_run", "quota_admission")})
+JOBS.update({name: getattr(telemetry, name) for name in (
+    "connector_stats", "erp_error_rates", "credit_consumption", "request_latency", "request_latency_percentiles", "erp_sessions", "retry_backlog")})
