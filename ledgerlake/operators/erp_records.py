@@ -186,4 +186,5 @@ def winners(typed: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     before the shuffle and never gather in one task."""
     rest = [c for c in typed.columns if c not in key and c not in order]
     packed = typed.select(*key, F.struct(*rest).alias("_rec"), F.struct(*order).alias("_ord"))
-    return packed.groupBy(*key).agg(F.max_by("_rec", "_ord").alias("_rec")).select(*key, "_rec.*")
+    return (packed.groupBy(*key).agg(F.max_by(F.struct("_rec", "_ord"), "_ord").alias("_w"))
+            .select(*key, "_w._rec.*", "_w._ord.*"))
