@@ -125,3 +125,43 @@ def journal_totals(journals: DataFrame, journal_lines: DataFrame) -> DataFrame:
         (debit == credit).alias("balanced"),
         F.coalesce((debit == F.col("debit_total")) & (credit == F.col("credit_total")), F.lit(False))
         .alias("matches_header"))
+
+
+def einvoice_documents(invoices: DataFrame, lines: DataFrame, accounts: DataFrame, tenants: DataFrame) -> DataFrame:
+    """One UBL-style invoice XML per stored invoice: version 2.1, customization TR1.2, profile
+    TEMELFATURA, id, date, both parties, lines and totals.  For a sale the tenant is the supplier and
+    the account the customer; for a purchase the other way round.  A document's lines are gathered
+    per invoice (bounded by the invoice), sorted by line number; party and tax details are a
+    readable subset and make no schema-conformance claim."""
+    amounts = line_amounts(lines.dropDuplicates(["tenant_id", "invoice_key", "erp_key"]))
+    doc_lines = amounts.select(
+        "tenant_id", "invoice_key", F.struct(
+            F.col("line_no").alias("ID"), F.col("item_code").alias("ItemCode"),
+            F.col("quantity").alias("InvoicedQuantity"), F.col("unit_price").alias("PriceAmount"),
+            F.round(F.col("_net"), 2).cast("decimal(20,2)").alias("LineExtensionAmount"),
+            F.round(F.col("_vat"), 2).cast("decimal(20,2)").alias("TaxAmount")).alias("line"))
+    grouped = doc_lines.groupBy("tenant_id", "invoice_key").agg(
+        F.sort_array(F.collect_list("line")).alias("InvoiceLine"))
+    acc = (accounts.where(F.col("erp_key").isNotNull())
+           .groupBy("tenant_id", "company", F.col("erp_key").alias("account_key"))
+           .agg(F.min_by(F.struct(F.col("name").alias("Name"), F.col("tax_number").alias("TaxID")), "id")
+                .alias("_account")))
+    ten = tenants.select("tenant_id", F.struct(F.col("name").alias("Name"), F.col("tax_number").alias("TaxID"))
+                         .alias("_tenant"))
+    inv = (invoices.where(F.col("erp_key").isNotNull())
+           .join(acc, ["tenant_id", "company", "account_key"], "left")
+           .join(ten, "tenant_id", "left")
+           .join(grouped, (invoices.tenant_id == grouped.tenant_id) & (F.col("erp_key") == grouped.invoice_key), "left")
+           .drop(grouped.tenant_id))
+    sale = F.col("type") == "SATIS"
+    doc = F.struct(
+        F.lit("2.1").alias("UBLVersionID"), F.lit("TR1.2").alias("CustomizationID"),
+        F.lit("TEMELFATURA").alias("ProfileID"), F.col("number").alias("ID"),
+        F.col("invoice_date").cast("string").alias("IssueDate"), F.col("type").alias("InvoiceTypeCode"),
+        F.when(sale, F.col("_tenant")).otherwise(F.col("_account")).alias("AccountingSupplierParty"),
+        F.when(sale, F.col("_account")).otherwise(F.col("_tenant")).alias("AccountingCustomerParty"),
+        F.col("InvoiceLine"),
+        F.struct((F.col("total") - F.col("vat_total")).alias("TaxExclusiveAmount"),
+                 F.col("vat_total").alias("TaxAmount"), F.col("total").alias("PayableAmount")).alias("LegalMonetaryTotal"))
+    return inv.select(F.col("id").alias("invoice_id"), "tenant_id", "number",
+                      F.to_xml(doc, {"rowTag": "Invoice"}).alias("xml"))

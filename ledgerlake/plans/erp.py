@@ -11,7 +11,6 @@ from ledgerlake.operators import erp_sync as S
 from ledgerlake.operators import erp_tables as E
 from ledgerlake.operators import finance as FN
 from ledgerlake.operators import listing as L
-from ledgerlake.operators.audit import audit_rows
 from ledgerlake.operators.erp_records import (FIELDS, validate_erp_records as _validate)
 from ledgerlake.plans.common import as_of, read_back, tables, ts, write_outputs
 from ledgerlake.sources import erp_pages as P
@@ -233,3 +232,9 @@ def monthly_vat_summary(spark: SparkSession, folder: str) -> DataFrame:
 def account_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     invoices, accounts = tables(spark, folder, "invoices", "accounts")
     return FN.account_revenue_ranking(invoices, accounts, year=2024, k=10)
+
+
+def einvoice_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One UBL-style XML document per stored invoice."""
+    invoices, lines, accounts, tenants = tables(spark, folder, "invoices", "invoice_lines", "accounts", "tenants")
+    return FN.einvoice_documents(invoices, lines, accounts, tenants)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlake.plans import erp, messaging, privacy, streams, telemetry, tenancy
+from ledgerlake.plans import audit, erp, messaging, privacy, streams, telemetry, tenancy
 
 JOBS = {name: getattr(erp, name) for name in (
     "recent_invoices", "active_account_scan", "account_search", "list_query", "account_enrich", "tenant_scope",
@@ -23,3 +23,4 @@ JOBS.update({name: getattr(telemetry, name) for name in (
     "connector_stats", "erp_error_rates", "credit_consumption", "request_latency", "request_latency_percentiles", "erp_sessions", "retry_backlog")})
 JOBS.update({name: getattr(streams, name) for name in (
     "account_sync_stream", "usage_stream", "request_rate_stream", "webhook_dispatch_stream", "delivery_status_stream")})
+JOBS.update({"einvoice_documents": erp.einvoice_documents, "audit_events": audit.audit_events})
