@@ -107,3 +107,10 @@ def tenant_activity_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     t, a, i, ln, m, r = tables(spark, folder, "tenants", "accounts", "invoices", "invoice_lines", "messages",
                                "request_log")
     return TN.activity_dashboard(t, a, i, ln, m, r, year=2024)
+
+
+def page_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Page 1 (20 per page) of every tenant's users, newest first, with each tenant's total."""
+    from ledgerlake.operators.listing import page_per_group as page
+    (users,) = tables(spark, folder, "tenant_users")
+    return page(users, page=1, size=20, search=None)
