@@ -121,7 +121,7 @@ def retry_backlog(calls: DataFrame, as_of: Column, retry_count: int = 3, retry_d
         F.max("attempt").alias("attempts"))
     status = F.col("l.http_status")
     wait = F.col("l.seconds") + F.col("attempts") * F.lit(retry_delay_seconds)
-    next_at = F.timestamp_micros(F.unix_micros("l.started_at") + (wait * 1_000_000).cast("bigint"))
+    next_at = F.timestamp_micros(F.unix_micros("l.started_at") + F.round(wait * 1_000_000).cast("bigint"))
     done = F.coalesce(status.between(200, 299), F.lit(False))
     dead = status.isNotNull() & ~done | (status.isNull() & (F.col("attempts") >= retry_count + 1))
     state = F.when(done, "done").when(dead, "dead").when(next_at <= as_of, "due").otherwise("waiting")
