@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import jsonfields as J
@@ -21,30 +21,44 @@ MERGE_KEY = ["tenant_id", "erp_key", "company"]
 ORDER = ["started_at", "page_offset", "position"]
 
 
-def landed_records(calls: DataFrame, service: str | Sequence[str], dedupe: bool = True) -> DataFrame:
-    """Accepted replies of the list ``service`` exploded to (call, record) rows, plus the replies
-    that were not accepted.  Returns (records, bad_replies)."""
+def landed_replies(calls: DataFrame, service: str | Sequence[str], dedupe: bool = True) -> DataFrame:
+    """Landed replies of the list ``service`` parsed once: call columns plus ``accepted``, ``code``,
+    ``bad_json`` and the ``records`` array; the raw body is dropped."""
     services = [service] if isinstance(service, str) else list(service)
     base = calls.where(F.col("service").isin(*services)).select(
         "call_id", "attempt", "tenant_id", "service", "session_id", "company", "page_offset", "page_limit",
         "started_at", "seconds", "http_status", "body")
     if dedupe:
         base = distinct_calls(base)
-    replies = with_reply(base)
+    return (with_reply(base)
+            .withColumn("bad_json", F.col("reply").isNull() & F.col("body").isNotNull())
+            .withColumn("has_body", F.col("body").isNotNull())
+            .drop("body", "reply"))
+
+
+def records_of(replies: DataFrame) -> DataFrame:
     keep = ["call_id", "attempt", "tenant_id", "service", "session_id", "page_offset", "started_at"]
-    records = explode_records(replies, keep)
-    bad = (replies.where(~F.col("accepted") & F.col("body").isNotNull())
-           .select("call_id", "attempt", "tenant_id", "service",
-                   F.lit(None).cast("int").alias("position"),
-                   F.when(F.col("reply").isNull(), "bad_json").otherwise(F.concat(F.lit("code:"),
-                          F.coalesce(F.col("code"), F.lit("none")))).alias("reason")))
-    return records, bad
+    return explode_records(replies, keep)
 
 
-def checked_batch(records: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+def bad_replies(replies: DataFrame) -> DataFrame:
+    return (replies.where(~F.col("accepted") & F.col("has_body"))
+            .select("call_id", "attempt", "tenant_id", "service", F.lit(None).cast("int").alias("position"),
+                    F.when(F.col("bad_json"), "bad_json").otherwise(F.concat(F.lit("code:"),
+                           F.coalesce(F.col("code"), F.lit("none")))).alias("reason")))
+
+
+def landed_records(calls: DataFrame, service: str | Sequence[str], dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Accepted replies of the list ``service`` exploded to (call, record) rows, plus the replies
+    that were not accepted.  Returns (records, bad_replies)."""
+    replies = landed_replies(calls, service, dedupe)
+    return records_of(replies), bad_replies(replies)
+
+
+def checked_batch(records: DataFrame, entity: str, chk: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed valid rows with ordering columns, invalid rows with their reasons)."""
-    rules = RULES[entity]
-    chk = records.withColumn("errors", record_errors(F.col("record"), rules))
+    if chk is None:
+        chk = with_errors(records, entity)
     valid = chk.where(F.size("errors") == 0).select(
         "tenant_id", *FIELDS[entity](F.col("record")), "started_at", "page_offset", "position")
     invalid = chk.where(F.size("errors") > 0).select(
@@ -53,6 +67,10 @@ def checked_batch(records: DataFrame, entity: str) -> tuple[DataFrame, DataFrame
     return valid, invalid
 
 
+def with_errors(records: DataFrame, entity: str) -> DataFrame:
+    return records.withColumn("errors", record_errors(F.col("record"), RULES[entity]))
+
+
 def batch_winners(valid: DataFrame, key: Sequence[str] = MERGE_KEY, order: Sequence[str] = ORDER) -> DataFrame:
     """The latest record per key: started_at, then page offset, then position."""
     return winners(valid, list(key), list(order))
@@ -106,38 +124,49 @@ INVOICE_BUSINESS = ["number", "invoice_date", "account_key", "total", "vat_total
                     "source_created_at", "source_changed_at", "source_user"]
 
 
-def sync_run_stats(calls: DataFrame) -> DataFrame:
-    """Per sync session and list service: records seen, synced (valid, repeats each counting) and
-    failed, the sorted error kinds, duration, and whether every call's last attempt was accepted."""
-    from ledgerlake.operators.erp_records import errors_by_entity, entity_of
-    from ledgerlake.sources.erp_pages import LIST_SERVICES
-    base = distinct_calls(calls.where(F.col("service").isin(*LIST_SERVICES)).select(
-        "call_id", "attempt", "tenant_id", "session_id", "service", "started_at", "seconds", "body"))
-    replies = with_reply(base)
-    errs = F.transform(F.coalesce(F.col("records"), F.array()),
-                       lambda r: errors_by_entity(r, entity_of(F.col("service"))))
-    per_call = replies.select(
-        "tenant_id", "session_id", "service", "call_id", "attempt", "started_at", "seconds", "accepted",
-        F.size(F.coalesce(F.col("records"), F.array())).alias("n"),
-        F.size(F.filter(errs, lambda e: F.size(e) == 0)).alias("n_ok"),
-        F.flatten(errs).alias("errs"))
+def sync_stats(replies: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per (tenant, session, service): records seen, valid records (repeated records each counting),
+    failed, sorted error kinds, duration, and module/run success.
+
+    ``replies`` are parsed call rows and ``checked`` their record rows with ``errors``.  Landed copies
+    of a call are reduced to one per (call_id, attempt) on small per-call facts, and valid records
+    are counted by distinct position, so copies never count twice; the error-kind set is bounded by
+    the rule names.
+    """
     grp = ["tenant_id", "session_id", "service"]
-    last_ok = (per_call.groupBy(*grp, "call_id")
-               .agg(F.max_by("accepted", "attempt").alias("last_ok")))
-    mod = last_ok.groupBy(*grp).agg(F.bool_and("last_ok").alias("module_ok"))
+    calls = (replies.select(*grp, "call_id", "attempt", "started_at", "seconds", "accepted",
+                            F.size(F.coalesce(F.col("records"), F.array())).alias("n"))
+             .dropDuplicates(["call_id", "attempt"]))
+    ok = (checked.where(F.size("errors") == 0).groupBy("call_id", "attempt")
+          .agg(F.count_distinct("position").alias("n_ok")))
+    facts = calls.join(ok, ["call_id", "attempt"], "left")
+    end_at = F.col("started_at") + F.make_dt_interval(secs=F.col("seconds").cast("decimal(18,6)"))
+    per_call = facts.groupBy(*grp, "call_id").agg(
+        F.sum("n").alias("n"), F.sum(F.coalesce(F.col("n_ok"), F.lit(0))).alias("n_ok"),
+        F.min("started_at").alias("_first"), F.max(end_at).alias("_end"),
+        F.max_by("accepted", "attempt").alias("last_ok"))
     agg = per_call.groupBy(*grp).agg(
         F.sum("n").cast("bigint").alias("total"), F.sum("n_ok").cast("bigint").alias("synced"),
-        F.min("started_at").alias("_first"),
-        F.max(F.col("started_at") + F.make_dt_interval(secs=F.col("seconds").cast("decimal(18,6)")))
-        .alias("_end"))
-    kinds = (per_call.select(*grp, F.explode("errs").alias("e")).groupBy(*grp)
+        F.min("_first").alias("_first"), F.max("_end").alias("_end"), F.bool_and("last_ok").alias("module_ok"))
+    kinds = (checked.select(*grp, F.explode("errors").alias("e")).groupBy(*grp)
              .agg(F.collect_set("e").alias("errors")))
-    run = mod.groupBy("tenant_id", "session_id").agg(F.bool_and("module_ok").alias("run_ok"))
-    return (agg.join(mod, grp).join(run, ["tenant_id", "session_id"]).join(kinds, grp, "left")
+    session = Window.partitionBy("tenant_id", "session_id")
+    return (agg.join(kinds, grp, "left")
             .select(*grp, "total", "synced", (F.col("total") - F.col("synced")).alias("failed"),
                     F.array_sort(F.coalesce(F.col("errors"), F.array().cast("array<string>"))).alias("errors"),
-                    (F.unix_micros("_end") - F.unix_micros("_first")).cast("double").__truediv__(1e6)
-                    .alias("seconds"), "module_ok", "run_ok"))
+                    ((F.unix_micros("_end") - F.unix_micros("_first")) / 1e6).cast("double").alias("seconds"),
+                    "module_ok", F.bool_and("module_ok").over(session).alias("run_ok")))
+
+
+def sync_run_stats(calls: DataFrame) -> DataFrame:
+    """Per sync session and list service: records seen, synced (valid, repeats each counting) and
+    failed, the sorted error kinds, duration, and whether every call's last attempt was accepted."""
+    from ledgerlake.operators.erp_records import entity_of, errors_by_entity
+    from ledgerlake.sources.erp_pages import LIST_SERVICES
+    replies = landed_replies(calls, list(LIST_SERVICES), dedupe=False)
+    checked = records_of(replies).withColumn(
+        "errors", errors_by_entity(F.col("record"), entity_of(F.col("service"))))
+    return sync_stats(replies, checked)
 
 
 def sync_completeness(calls: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,29 +122,33 @@ def sync_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sync(spark: SparkSession, folder: str, job: str, service: str, entity: str, stored: str | None,
-          business: list[str] | None) -> tuple[dict[str, str], DataFrame | None]:
+          business: list[str] | None) -> dict[str, str]:
     names = ["connector_calls"] + ([stored] if stored else [])
     loaded = tables(spark, folder, *names)
     calls = loaded[0]
-    # Exact copies of a landed call yield identical candidates, and the winner choice is
-    # idempotent, so the merge needs no separate deduplication shuffle.
-    records, bad_replies = S.landed_records(calls, service, dedupe=False)
-    valid, invalid = S.checked_batch(records, entity)
-    batch = S.batch_winners(valid)
-    rejects = bad_replies.unionByName(invalid).dropDuplicates(["call_id", "attempt", "position"])
-    outputs = {"rejects": rejects, "stats": S.sync_run_stats(calls.where(F.col("service") == service))}
-    if stored:
-        snapshot = S.merge_snapshot(loaded[1], batch.drop("started_at", "page_offset", "position"),
-                                    business, as_of())
-        outputs["snapshot"] = snapshot
-    else:
-        outputs["snapshot"] = batch
-    return write_outputs(spark, job, outputs), None
+    # Replies are parsed once and kept (memory, spilling to disk) for the three outputs.  Exact
+    # copies of a landed call yield identical candidates and the winner choice is idempotent, so
+    # the merge needs no deduplication shuffle of the pages; the statistics dedupe per-call facts.
+    replies = S.landed_replies(calls, service, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked = S.with_errors(S.records_of(replies), entity)
+        valid, invalid = S.checked_batch(None, entity, checked)
+        batch = S.batch_winners(valid)
+        rejects = S.bad_replies(replies).unionByName(invalid).dropDuplicates(["call_id", "attempt", "position"])
+        outputs = {"rejects": rejects, "stats": S.sync_stats(replies, checked)}
+        if stored:
+            outputs["snapshot"] = S.merge_snapshot(loaded[1], batch.drop("started_at", "page_offset", "position"),
+                                                   business, as_of())
+        else:
+            outputs["snapshot"] = batch
+        return write_outputs(spark, job, outputs)
+    finally:
+        replies.unpersist()
 
 
 def account_sync_run(spark: SparkSession, folder: str) -> DataFrame:
     """Landed account pages -> validated records -> merged accounts snapshot, rejects and stats."""
-    paths, _ = _sync(spark, folder, "account_sync_run", P.ACCOUNT_SERVICE, "account", "accounts",
+    paths = _sync(spark, folder, "account_sync_run", P.ACCOUNT_SERVICE, "account", "accounts",
                      S.ACCOUNT_BUSINESS)
     return read_back(spark, paths["snapshot"]).where(F.col("erp_key").isNotNull()).select(
         "tenant_id", "erp_key", "company", "period", "code", "name", "type", "tax_number", "active",
@@ -151,7 +156,7 @@ def account_sync_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_sync_run(spark: SparkSession, folder: str) -> DataFrame:
-    paths, _ = _sync(spark, folder, "invoice_sync_run", P.INVOICE_SERVICE, "invoice", "invoices",
+    paths = _sync(spark, folder, "invoice_sync_run", P.INVOICE_SERVICE, "invoice", "invoices",
                      S.INVOICE_BUSINESS)
     return read_back(spark, paths["snapshot"]).where(F.col("erp_key").isNotNull()).select(
         "tenant_id", "erp_key", "company", "period", "number", "invoice_date", "account_key", "total",
@@ -160,7 +165,7 @@ def invoice_sync_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_sync_run(spark: SparkSession, folder: str) -> DataFrame:
     """Landed stock card pages -> validated records -> the stock card table."""
-    paths, _ = _sync(spark, folder, "stock_sync_run", P.STOCK_SERVICE, "stock", None, None)
+    paths = _sync(spark, folder, "stock_sync_run", P.STOCK_SERVICE, "stock", None, None)
     return read_back(spark, paths["snapshot"]).select(
         "tenant_id", "erp_key", "company", "code", "name", "type", "vat_rate", "price", "group_key", "unit_key",
         "active")
