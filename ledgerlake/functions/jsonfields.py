@@ -42,36 +42,46 @@ def field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(field(v, name))
 
 
-def is_present(v: Column, name: str) -> Column:
+def field_types(v: Column, names) -> Column:
+    """A struct of the JSON type names of ``names``.  Computing it once in its own projection lets
+    many checks read a field's type without parsing the field again."""
+    return F.struct(*[field_type(v, n).alias(n) for n in names])
+
+
+def _t(v: Column, name: str, types: Column | None) -> Column:
+    return field_type(v, name) if types is None else types.getField(name)
+
+
+def is_present(v: Column, name: str, types: Column | None = None) -> Column:
     """Field is present and not JSON null."""
-    t = field_type(v, name)
+    t = _t(v, name, types)
     return t.isNotNull() & (t != JSON_NULL)
 
 
-def text(v: Column, name: str) -> Column:
+def text(v: Column, name: str, types: Column | None = None) -> Column:
     """Field value when it is a JSON string, else null."""
-    return F.when(field_type(v, name) == JSON_TEXT, F.variant_get(v, _path(name), "string"))
+    return F.when(_t(v, name, types) == JSON_TEXT, F.variant_get(v, _path(name), "string"))
 
 
-def integer(v: Column, name: str) -> Column:
+def integer(v: Column, name: str, types: Column | None = None) -> Column:
     """Field value when it is a JSON integer that fits a bigint, else null."""
-    return F.when(field_type(v, name) == JSON_INTEGER, F.variant_get(v, _path(name), "bigint"))
+    return F.when(_t(v, name, types) == JSON_INTEGER, F.variant_get(v, _path(name), "bigint"))
 
 
-def is_true(v: Column, name: str) -> Column:
+def is_true(v: Column, name: str, types: Column | None = None) -> Column:
     """True only when the field is the JSON literal true."""
-    return F.coalesce((field_type(v, name) == JSON_BOOLEAN) & F.variant_get(v, _path(name), "boolean"),
+    return F.coalesce((_t(v, name, types) == JSON_BOOLEAN) & F.variant_get(v, _path(name), "boolean"),
                       F.lit(False))
 
 
-def is_number(v: Column, name: str) -> Column:
-    t = field_type(v, name)
+def is_number(v: Column, name: str, types: Column | None = None) -> Column:
+    t = _t(v, name, types)
     return (t == JSON_INTEGER) | t.startswith("DECIMAL") | (t == "DOUBLE")
 
 
-def number_as_decimal(v: Column, name: str, dtype: str = "decimal(18,4)") -> Column:
+def number_as_decimal(v: Column, name: str, dtype: str = "decimal(18,4)", types: Column | None = None) -> Column:
     """A JSON number as an exact decimal, rounded half up to the type's scale; null when not a number."""
-    return F.when(is_number(v, name), F.try_variant_get(v, _path(name), dtype))
+    return F.when(is_number(v, name, types), F.try_variant_get(v, _path(name), dtype))
 
 
 def string_list(v: Column, name: str) -> Column:

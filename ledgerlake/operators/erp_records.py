@@ -46,72 +46,88 @@ RULES = {"account": ACCOUNT_RULES, "stock": STOCK_RULES, "invoice": INVOICE_RULE
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def _missing(rec: Column, f: str) -> Column:
-    return ~J.is_present(rec, f)
+def _missing(rec: Column, f: str, types: Column | None = None) -> Column:
+    return ~J.is_present(rec, f, types)
 
 
-def amount(rec: Column, f: str) -> Column:
+def amount(rec: Column, f: str, types: Column | None = None) -> Column:
     """A JSON number or decimal text as decimal(18,4); null when neither or when it does not fit."""
-    t = J.field_type(rec, f)
+    t = J.field_type(rec, f) if types is None else types.getField(f)
     as_text = F.when(t == J.JSON_TEXT, F.variant_get(rec, "$." + f, "string"))
     from_text = F.when(F.regexp_like(as_text, F.lit(_DECIMAL_TEXT)), as_text.try_cast("decimal(18,4)"))
-    return F.coalesce(J.number_as_decimal(rec, f), from_text)
+    return F.coalesce(J.number_as_decimal(rec, f, types=types), from_text)
 
 
-def date_value(rec: Column, f: str) -> Column:
-    s = J.text(rec, f)
+def date_value(rec: Column, f: str, types: Column | None = None) -> Column:
+    s = J.text(rec, f, types)
     return F.when(F.regexp_like(s, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")), F.try_to_date(s, "yyyy-MM-dd"))
 
 
-def flag(rec: Column, f: str = "aktif") -> Column:
+def flag(rec: Column, f: str = "aktif", types: Column | None = None) -> Column:
     """0/1 or a boolean as boolean; absent means true; anything else null."""
-    t = J.field_type(rec, f)
-    as_int = J.integer(rec, f)
+    t = J.field_type(rec, f) if types is None else types.getField(f)
+    as_int = J.integer(rec, f, types)
     return (F.when(t.isNull(), F.lit(True))
             .when(t == J.JSON_BOOLEAN, F.variant_get(rec, "$." + f, "boolean"))
             .when(as_int == 0, F.lit(False)).when(as_int == 1, F.lit(True)))
 
 
-def record_errors(rec: Column, rules: Rules) -> Column:
-    """Sorted distinct error names of one record VARIANT."""
+def rule_fields(rules: Rules) -> list[str]:
+    return sorted({*rules.integers, *rules.texts, *rules.enums, *rules.dates, *rules.amounts,
+                   *rules.optional_texts, *rules.optional_numbers, *rules.optional_flags})
+
+
+def record_errors(rec: Column, rules: Rules, types: Column | None = None) -> Column:
+    """Sorted distinct error names of one record VARIANT.  ``types`` is an optional struct of the
+    fields' JSON types (``jsonfields.field_types``) computed once per record."""
     checks: list[Column] = []
+
+    def present(f):
+        return J.is_present(rec, f, types)
+
+    def jtype(f):
+        return J.field_type(rec, f) if types is None else types.getField(f)
+
     for f in rules.integers:
-        checks += [F.when(_missing(rec, f), F.lit("missing:" + f)),
-                   F.when(J.is_present(rec, f) & J.integer(rec, f).isNull(), F.lit("type:" + f))]
+        checks += [F.when(~present(f), F.lit("missing:" + f)),
+                   F.when(present(f) & (jtype(f) != J.JSON_INTEGER), F.lit("type:" + f))]
     for f, limit in rules.texts.items():
-        s = J.text(rec, f)
-        checks += [F.when(_missing(rec, f), F.lit("missing:" + f)),
-                   F.when(J.is_present(rec, f) & s.isNull(), F.lit("type:" + f)),
+        s = J.text(rec, f, types)
+        checks += [F.when(~present(f), F.lit("missing:" + f)),
+                   F.when(present(f) & (jtype(f) != J.JSON_TEXT), F.lit("type:" + f)),
                    F.when(F.char_length(s) > limit, F.lit("length:" + f))]
     for f, allowed in rules.enums.items():
-        s = J.text(rec, f)
-        checks += [F.when(_missing(rec, f), F.lit("missing:" + f)),
-                   F.when(J.is_present(rec, f) & s.isNull(), F.lit("type:" + f)),
+        s = J.text(rec, f, types)
+        checks += [F.when(~present(f), F.lit("missing:" + f)),
+                   F.when(present(f) & (jtype(f) != J.JSON_TEXT), F.lit("type:" + f)),
                    F.when(s.isNotNull() & ~s.isin(*allowed), F.lit("enum:" + f))]
     for f in rules.dates:
-        checks += [F.when(_missing(rec, f), F.lit("missing:" + f)),
-                   F.when(J.is_present(rec, f) & date_value(rec, f).isNull(), F.lit("type:" + f))]
+        checks += [F.when(~present(f), F.lit("missing:" + f)),
+                   F.when(present(f) & date_value(rec, f, types).isNull(), F.lit("type:" + f))]
     for f in rules.amounts:
-        checks += [F.when(_missing(rec, f), F.lit("missing:" + f)),
-                   F.when(J.is_present(rec, f) & amount(rec, f).isNull(), F.lit("type:" + f))]
+        checks += [F.when(~present(f), F.lit("missing:" + f)),
+                   F.when(present(f) & amount(rec, f, types).isNull(), F.lit("type:" + f))]
     for f, limit in rules.optional_texts.items():
-        s = J.text(rec, f)
-        checks += [F.when(J.is_present(rec, f) & s.isNull(), F.lit("type:" + f)),
+        s = J.text(rec, f, types)
+        checks += [F.when(present(f) & (jtype(f) != J.JSON_TEXT), F.lit("type:" + f)),
                    F.when(F.char_length(s) > limit, F.lit("length:" + f))]
     for f in rules.optional_numbers:
-        checks += [F.when(J.is_present(rec, f) & ~J.is_number(rec, f), F.lit("type:" + f))]
+        checks += [F.when(present(f) & ~J.is_number(rec, f, types), F.lit("type:" + f))]
     for f in rules.optional_flags:
-        checks += [F.when(J.field_type(rec, f).isNotNull() & flag(rec, f).isNull(), F.lit("type:" + f))]
+        checks += [F.when(jtype(f).isNotNull() & flag(rec, f, types).isNull(), F.lit("type:" + f))]
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
-def errors_by_entity(rec: Column, entity: Column) -> Column:
+def errors_by_entity(rec: Column, entity: Column, types: Column | None = None) -> Column:
     out = F.lit(None).cast("array<string>")
     for name, rules in RULES.items():
-        out = F.when(entity == name, record_errors(rec, rules)).otherwise(out)
+        out = F.when(entity == name, record_errors(rec, rules, types)).otherwise(out)
     return out
 
 
+ALL_RULE_FIELDS = sorted({f for r in RULES.values() for f in rule_fields(r)})
+
+
 def entity_of(service: Column) -> Column:
     out = F.lit(None).cast("string")
     for svc, name in ENTITY_OF_SERVICE.items():
@@ -175,7 +191,9 @@ def validate_erp_records(records: DataFrame) -> DataFrame:
     erp_key, valid and errors."""
     ent = entity_of(F.col("service"))
     return (records.withColumn("entity", ent)
-            .withColumn("errors", errors_by_entity(F.col("record"), F.col("entity")))
+            .withColumn("_types", J.field_types(F.col("record"), ALL_RULE_FIELDS))
+            .withColumn("errors", errors_by_entity(F.col("record"), F.col("entity"), F.col("_types")))
+            .drop("_types")
             .withColumn("valid", F.size("errors") == 0)
             .withColumn("erp_key", J.integer(F.col("record"), "_key")))
 

@@ -68,7 +68,12 @@ def checked_batch(records: DataFrame, entity: str, chk: DataFrame | None = None)
 
 
 def with_errors(records: DataFrame, entity: str) -> DataFrame:
-    return records.withColumn("errors", record_errors(F.col("record"), RULES[entity]))
+    """Adds the record's error names; each field's JSON type is computed once per record."""
+    from ledgerlake.functions import jsonfields as JF
+    from ledgerlake.operators.erp_records import rule_fields
+    rules = RULES[entity]
+    return (records.withColumn("_types", JF.field_types(F.col("record"), rule_fields(rules)))
+            .withColumn("errors", record_errors(F.col("record"), rules, F.col("_types"))).drop("_types"))
 
 
 def batch_winners(valid: DataFrame, key: Sequence[str] = MERGE_KEY, order: Sequence[str] = ORDER) -> DataFrame:
@@ -164,8 +169,8 @@ def sync_run_stats(calls: DataFrame) -> DataFrame:
     from ledgerlake.operators.erp_records import entity_of, errors_by_entity
     from ledgerlake.sources.erp_pages import LIST_SERVICES
     replies = landed_replies(calls, list(LIST_SERVICES), dedupe=False)
-    checked = records_of(replies).withColumn(
-        "errors", errors_by_entity(F.col("record"), entity_of(F.col("service"))))
+    from ledgerlake.operators.erp_records import validate_erp_records
+    checked = validate_erp_records(records_of(replies))
     return sync_stats(replies, checked)
 
 

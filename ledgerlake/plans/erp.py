@@ -127,8 +127,8 @@ def _sync(spark: SparkSession, folder: str, job: str, service: str, entity: str,
     loaded = tables(spark, folder, *names)
     calls = loaded[0]
     # Replies are parsed once and kept (memory, spilling to disk) for the three outputs.  Exact
-    # copies of a landed call yield identical candidates and the winner choice is idempotent, so
-    # the merge needs no deduplication shuffle of the pages; the statistics dedupe per-call facts.
+    # copies of a landed call yield identical candidates and the winner choice is idempotent, so the
+    # pages are never shuffled to drop copies; the statistics drop them on small per-call facts.
     replies = S.landed_replies(calls, service, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checked = S.with_errors(S.records_of(replies), entity)
