@@ -212,13 +212,12 @@ def consent_mask_needed() -> Column:
              & F.col("user_agent").eqNullSafe(F.lit(MASKED_AGENT)))
 
 
-def erase_subjects(api_requests: DataFrame, users: DataFrame, consents: DataFrame,
-                   as_of: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Carry out confirmed erasure requests not under legal hold.
+def erasure_outcomes(api_requests: DataFrame, users: DataFrame, consents: DataFrame, as_of: Column) -> DataFrame:
+    """One outcome per erasure request, in seq order per subject.
 
-    Returns (outcomes, users snapshot, consents snapshot).  Per subject, the first anonymising
-    request that covers tenant_users masks their users and the first anonymising request masks
-    their consents; later requests change nothing and count 0.
+    Per subject, the first anonymising request that covers tenant_users masks their users and the
+    first anonymising request masks their consents; later requests change nothing and count 0.
+    ``masks_users`` / ``masks_consents`` say which request applies which mask.
     """
     req = erasure_requests(api_requests)
     screened = legal_hold_screen(req.where(F.col("subject_id").isNotNull())
@@ -236,27 +235,34 @@ def erase_subjects(api_requests: DataFrame, users: DataFrame, consents: DataFram
         "_users", (F.size("tables") == 0) | F.array_contains("tables", "tenant_users"))
     by_seq = Window.partitionBy(*key).orderBy("seq")
     by_seq_users = Window.partitionBy(*key, "_users").orderBy("seq")
-    anon = (anon.withColumn("_first", F.row_number().over(by_seq) == 1)
-            .withColumn("_first_users", F.col("_users") & (F.row_number().over(by_seq_users) == 1)))
-    user_due = (users.where(~F.col("is_anonymized")).groupBy(*key).agg(F.count(F.lit(1)).alias("_u")))
+    anon = (anon.withColumn("masks_consents", F.row_number().over(by_seq) == 1)
+            .withColumn("masks_users", F.col("_users") & (F.row_number().over(by_seq_users) == 1)))
+    user_due = users.where(~F.col("is_anonymized")).groupBy(*key).agg(F.count(F.lit(1)).alias("_u"))
     cons_due = consents.where(consent_mask_needed()).groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
     anon = anon.join(user_due, key, "left").join(cons_due, key, "left")
-    anon = anon.select("request_id", "tenant_id", "subject_id", "outcome", "seq", "actor_id", "_first_users",
-                       F.when(F.col("_first_users"), F.coalesce(F.col("_u"), F.lit(0))).otherwise(0).cast("bigint")
+    anon = anon.select("request_id", "tenant_id", "subject_id", "outcome", "seq", "actor_id", "masks_users",
+                       "masks_consents",
+                       F.when(F.col("masks_users"), F.coalesce(F.col("_u"), F.lit(0))).otherwise(0).cast("bigint")
                        .alias("users_changed"),
-                       F.when(F.col("_first"), F.coalesce(F.col("_c"), F.lit(0))).otherwise(0).cast("bigint")
+                       F.when(F.col("masks_consents"), F.coalesce(F.col("_c"), F.lit(0))).otherwise(0).cast("bigint")
                        .alias("consents_changed"))
     rest = req.where(F.col("outcome") != "anonymized").select(
         "request_id", "tenant_id", "subject_id", "outcome", "seq", "actor_id",
-        F.lit(False).alias("_first_users"), F.lit(0).cast("bigint").alias("users_changed"),
-        F.lit(0).cast("bigint").alias("consents_changed"))
-    outcomes = anon.unionByName(rest)
-    user_hits = anon.where(F.col("_first_users")).select(*key, F.col("actor_id").alias("_actor"),
-                                                          F.lit(True).alias("_hit"))
+        F.lit(False).alias("masks_users"), F.lit(False).alias("masks_consents"),
+        F.lit(0).cast("bigint").alias("users_changed"), F.lit(0).cast("bigint").alias("consents_changed"))
+    return anon.unionByName(rest)
+
+
+def apply_erasure(outcomes: DataFrame, users: DataFrame, consents: DataFrame,
+                  as_of: Column) -> tuple[DataFrame, DataFrame]:
+    """Masked users and consents snapshots from erasure outcomes (one row per request)."""
+    key = ["tenant_id", "subject_id"]
+    user_hits = outcomes.where(F.col("masks_users")).select(*key, F.col("actor_id").alias("_actor"),
+                                                            F.lit(True).alias("_hit"))
     u = users.join(user_hits, key, "left")
     users_new = mask_users(u, F.col("_hit").isNotNull() & ~F.col("is_anonymized"), as_of,
                            F.col("_actor")).select(*users.columns)
-    cons_hits = anon.select(*key).distinct().withColumn("_hit", F.lit(True))
+    cons_hits = outcomes.where(F.col("masks_consents")).select(*key).withColumn("_hit", F.lit(True))
     c = consents.join(cons_hits, key, "left")
     ch = F.col("_hit").isNotNull()
     cmask = {"subject_email": F.lit(MASKED_EMAIL), "ip_address": F.lit(MASKED_IP),
@@ -265,6 +271,15 @@ def erase_subjects(api_requests: DataFrame, users: DataFrame, consents: DataFram
         F.when(ch, cmask[col]).otherwise(F.col(col)).alias(col) if col in cmask
         else F.when(ch & consent_mask_needed(), as_of).otherwise(F.col(col)).alias(col) if col == "updated_at"
         else F.col(col) for col in consents.columns])
+    return users_new, consents_new
+
+
+def erase_subjects(api_requests: DataFrame, users: DataFrame, consents: DataFrame,
+                   as_of: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Carry out confirmed erasure requests not under legal hold.
+    Returns (outcomes, users snapshot, consents snapshot)."""
+    outcomes = erasure_outcomes(api_requests, users, consents, as_of)
+    users_new, consents_new = apply_erasure(outcomes, users, consents, as_of)
     return outcomes, users_new, consents_new
 
 

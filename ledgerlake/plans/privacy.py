@@ -55,8 +55,13 @@ def legal_hold_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subject_erasure_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide erasure requests, write the outcomes, then mask from the written outcomes: the
+    decision is computed once and the snapshots and audit rows read it back."""
     requests, users, consents = tables(spark, folder, "api_requests", "tenant_users", "consents")
-    outcomes, users_new, consents_new = PV.erase_subjects(requests, users, consents, as_of())
+    decided = write_outputs(spark, "subject_erasure_run", {
+        "decisions": PV.erasure_outcomes(requests, users, consents, as_of())})
+    outcomes = read_back(spark, decided["decisions"])
+    users_new, consents_new = PV.apply_erasure(outcomes, users, consents, as_of())
     audit = audit_rows(outcomes.where(F.col("outcome") == "anonymized"), "DATA_ANONYMIZED", "tenant_users",
                        as_of(), actor=F.col("actor_id"), subject=F.col("subject_id"),
                        request_id=F.col("request_id"),
