@@ -423,3 +423,14 @@ def export_summary(requests: DataFrame, rows: Mapping[str, DataFrame]) -> DataFr
     return j.select("request_id", "tenant_id", "subject_id", "format", "outcome",
                     F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce(F.col("tables"), F.array().cast("array<string>")).alias("tables"))
+
+
+def consent_renewals_due(consents: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
+    """Per tenant and purpose: active consents that expire within ``days`` after ``as_of``, the
+    distinct subjects to ask for renewal, and the earliest such expiry."""
+    horizon = as_of + F.make_dt_interval(days=F.lit(days))
+    due = consents.where(consent_is_active(as_of) & F.col("expires_at").isNotNull()
+                         & (F.col("expires_at") <= horizon))
+    return due.groupBy("tenant_id", "purpose").agg(
+        F.count(F.lit(1)).alias("consents"), F.count_distinct("subject_id").alias("subjects"),
+        F.min("expires_at").alias("first_expiry"))

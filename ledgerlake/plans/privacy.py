@@ -116,3 +116,9 @@ def subject_export_run(spark: SparkSession, folder: str) -> DataFrame:
     summary.write.parquet(f"{root}/outcomes")
     audit.write.parquet(f"{root}/audit")
     return read_back(spark, f"{root}/outcomes")
+
+
+def consent_renewals_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Active consents expiring in the 30 days after 2025-01-01, per tenant and purpose."""
+    (consents,) = tables(spark, folder, "consents")
+    return PV.consent_renewals_due(consents, as_of(), days=30)

@@ -25,3 +25,4 @@ JOBS.update({name: getattr(streams, name) for name in (
     "account_sync_stream", "usage_stream", "request_rate_stream", "webhook_dispatch_stream", "delivery_status_stream")})
 JOBS.update({"einvoice_documents": erp.einvoice_documents, "audit_events": audit.audit_events})
 JOBS["page_per_group"] = tenancy.page_per_group
+JOBS["consent_renewals_due"] = privacy.consent_renewals_due
