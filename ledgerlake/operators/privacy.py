@@ -398,8 +398,9 @@ def subject_rows(requests: DataFrame, tables: Mapping[str, DataFrame],
     The inclusive created_at range applies to ``dated`` tables only; other tables (consents)
     are exported whole.  Erasure bookkeeping columns are left out.
     """
-    ex = requests.where(F.col("outcome") == "exported").select("request_id", "tenant_id", "subject_id",
-                                                               "date_from", "date_to")
+    from ledgerlake.operators.joins import broadcast_if_small
+    ex = broadcast_if_small(requests.where(F.col("outcome") == "exported").select(
+        "request_id", "tenant_id", "subject_id", "date_from", "date_to"))
     out = {}
     for name, df in tables.items():
         j = ex.join(df, ["tenant_id", "subject_id"], "inner")

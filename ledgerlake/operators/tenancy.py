@@ -393,7 +393,12 @@ def entitlement_audit(request_log: DataFrame, tenants: DataFrame, users: DataFra
     u = users.select("tenant_id", F.col("id").alias("user_id"),
                      (F.col("is_active") & F.col("deleted_at").isNull()).alias("_active"),
                      F.col("permissions").alias("_perms"))
-    j = r.join(u, ["tenant_id", "user_id"], "left")
+    # Requests without a user never match; they bypass the join so they do not pile into the one
+    # shuffle partition that null keys hash to.
+    with_user = r.where(F.col("user_id").isNotNull()).join(u, ["tenant_id", "user_id"], "left")
+    anonymous = (r.where(F.col("user_id").isNull()).withColumn("_active", F.lit(None).cast("boolean"))
+                 .withColumn("_perms", F.lit(None).cast("array<string>")))
+    j = with_user.unionByName(anonymous)
     f = F.col("feature")
     in_plan = F.coalesce(F.array_contains(PL.features_of(F.col("plan")), f), F.lit(False))
     enabled = F.coalesce(F.array_contains(F.col("features"), f), F.lit(False))
