@@ -115,23 +115,25 @@ def integrity_report(accounts: DataFrame, invoices: DataFrame, lines: DataFrame,
                   .select(F.lit("invoices").alias("table_name"), F.lit("orphan_account").alias("check_name"),
                           "tenant_id", "violations"))
     inv_keys = (invoices.where(F.col("erp_key").isNotNull())
-                .select("tenant_id", F.col("erp_key").alias("invoice_key")).distinct())
-    orphan_inv = (lines.select("tenant_id", "invoice_key")
-                  .join(inv_keys, ["tenant_id", "invoice_key"], "left_anti")
-                  .groupBy("tenant_id").agg(F.count(F.lit(1)).alias("violations"))
-                  .select(F.lit("invoice_lines").alias("table_name"), F.lit("orphan_invoice").alias("check_name"),
-                          "tenant_id", "violations"))
-    copies = (lines.groupBy(*lines.columns).count().where(F.col("count") > 1)
-              .groupBy("tenant_id").agg(F.sum(F.col("count") - 1).alias("violations"))
-              .select(F.lit("invoice_lines").alias("table_name"), F.lit("repeated_row").alias("check_name"),
-                      "tenant_id", "violations"))
-    line_unknown = (lines.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("violations"))
-                    .join(known, "tenant_id", "left_anti")
-                    .select(F.lit("invoice_lines").alias("table_name"), F.lit("unknown_tenant").alias("check_name"),
-                            "tenant_id", "violations"))
+                .select("tenant_id", F.col("erp_key").alias("invoice_key")).distinct()
+                .withColumn("_known_invoice", F.lit(True)))
+    # invoice_lines is the largest table: one scan and one full shuffle (rows grouped by all columns
+    # to find exact copies); everything after works on per-invoice and per-tenant sums.
+    copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_invoice = copies.groupBy("tenant_id", "invoice_key").agg(F.sum("_c").alias("_n"),
+                                                                 F.sum(F.col("_c") - 1).alias("_rep"))
+    per_tenant = (per_invoice.join(inv_keys, ["tenant_id", "invoice_key"], "left").groupBy("tenant_id")
+                  .agg(F.sum("_n").alias("_rows"), F.sum("_rep").alias("repeated_row"),
+                       F.sum(F.when(F.col("_known_invoice").isNull(), F.col("_n")).otherwise(0))
+                       .alias("orphan_invoice"))
+                  .withColumn("table_name", F.lit("invoice_lines")))
+    line_checks = _long(per_tenant, ["orphan_invoice", "repeated_row"])
+    line_unknown = (per_tenant.join(known, "tenant_id", "left_anti")
+                    .select("table_name", F.lit("unknown_tenant").alias("check_name"), "tenant_id",
+                            F.col("_rows").cast("bigint").alias("violations")))
     out = row_checks
-    for part in (unknown, _dupes(accounts, "accounts"), _dupes(invoices, "invoices"), orphan_acc, orphan_inv,
-                 copies, line_unknown):
+    for part in (unknown, _dupes(accounts, "accounts"), _dupes(invoices, "invoices"), orphan_acc, line_checks,
+                 line_unknown):
         out = out.unionByName(part)
     return out.where(F.col("violations") > 0).select(
         "table_name", "check_name", "tenant_id", F.col("violations").cast("bigint"))

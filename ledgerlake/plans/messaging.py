@@ -19,13 +19,14 @@ def cleanse_contacts(spark: SparkSession, folder: str) -> DataFrame:
 def sms_dispatch_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the send log into an outbox of accepted messages and a rejects table."""
     (messages,) = tables(spark, folder, "messages")
-    checked = MS.dispatch_outbox(messages)
-    paths = write_outputs(spark, "sms_dispatch_run", {
-        "decisions": checked.select("message_id", "tenant_id", "channel", "outcome", "phone", "parts"),
-        "outbox": checked.where(F.col("outcome") == "accepted"),
-        "rejects": checked.where(F.col("outcome") != "accepted").select("message_id", "tenant_id", "channel",
+    # decide once, write the decisions, and cut the outbox and the rejects from the written table
+    decided = read_back(spark, write_outputs(spark, "sms_dispatch_run", {
+        "decisions": MS.dispatch_outbox(messages)})["decisions"])
+    write_outputs(spark, "sms_dispatch_run", {
+        "outbox": decided.where(F.col("outcome") == "accepted"),
+        "rejects": decided.where(F.col("outcome") != "accepted").select("message_id", "tenant_id", "channel",
                                                                        F.col("outcome").alias("reason"))})
-    return read_back(spark, paths["decisions"])
+    return decided.select("message_id", "tenant_id", "channel", "outcome", "phone", "parts")
 
 
 def sms_cost(spark: SparkSession, folder: str) -> DataFrame:
