@@ -326,3 +326,26 @@ def erp_write_outbox(outcomes: DataFrame) -> DataFrame:
     return applied.select("request_id", "tenant_id", F.element_at(svc, F.col("op")).alias("service"),
                           "erp_key", "company",
                           F.when(F.col("op") == "create", F.to_json(kept)).alias("payload"))
+
+
+def apply_conflict_strategy(target: DataFrame, batch: DataFrame, strategy: str, as_of: Column,
+                            business: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge ``batch`` into ``target`` under a conflict strategy.
+
+    Returns (conflicts, new snapshot, review rows).  Batch rows of keys whose conflict the target
+    wins are left out of the merge, so those target rows stay as they are; manual_review also lists
+    both versions of every conflicting key in the review rows.
+    """
+    from ledgerlake.operators.erp_sync import merge_snapshot
+    key = ["tenant_id", "erp_key", "company"]
+    conflicts = resolve_conflicts(target, batch, strategy)
+    keep_target = conflicts.where(F.col("winner") == "target").select(*key)
+    snapshot = merge_snapshot(target, batch.join(keep_target, key, "left_anti"), business, as_of)
+    if strategy == "manual_review":
+        ck = conflicts.select(*key)
+        cols = ["tenant_id", "erp_key", "company", *CONFLICT_FIELDS]
+        review = (target.join(ck, key, "left_semi").select(*cols, F.lit("target").alias("version"))
+                  .unionByName(batch.join(ck, key, "left_semi").select(*cols, F.lit("batch").alias("version"))))
+    else:
+        review = conflicts.limit(0).select(*key)
+    return conflicts, snapshot, review

@@ -200,8 +200,11 @@ def resolve_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     calls, accounts = tables(spark, folder, "connector_calls", "accounts")
     records, _ = S.landed_records(calls, P.ACCOUNT_SERVICE, dedupe=False)
     valid, _ = S.checked_batch(records, "account")
-    batch = S.batch_winners(valid)
-    return E.resolve_conflicts(accounts, batch, "last_write_wins")
+    batch = S.batch_winners(valid).drop("started_at", "page_offset", "position")
+    conflicts, snapshot, _ = E.apply_conflict_strategy(accounts, batch, "last_write_wins", as_of(),
+                                                       S.ACCOUNT_BUSINESS)
+    paths = write_outputs(spark, "resolve_conflicts", {"conflicts": conflicts, "accounts": snapshot})
+    return read_back(spark, paths["conflicts"])
 
 
 def apply_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,3 +212,27 @@ def test_merge_overwrites_inserts_and_keeps_unkeyed(spark):
     assert out[(None, "b")].name == "no key" and out[(2, "c")].sync_status == "pending"
     new = [r for k, r in out.items() if k[0] == 5][0]
     assert new.period == 3 and new.sync_status == "synced" and new.id
+
+
+def test_conflict_strategies(spark):
+    from ledgerlake.operators.erp_tables import apply_conflict_strategy
+    old = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    new = dt.datetime(2024, 6, 1, tzinfo=UTC)
+
+    def acc(i, key, name, changed):
+        return (i, "t1", key, 1, 1, "C", name, "AL", None, None, None, None, True, None, None,
+                None, changed, None, None, "synced", None, None, None)
+    target = spark.createDataFrame([acc("a", 1, "stored newer", new), acc("b", 2, "stored older", old),
+                                    acc("c", 3, "same", old)], ACCOUNTS)
+    batch = (target.where("erp_key in (1, 2, 3)")
+             .withColumn("name", F.when(F.col("erp_key") == 3, F.col("name")).otherwise(F.lit("landed")))
+             .withColumn("source_changed_at", F.lit(dt.datetime(2024, 3, 1, tzinfo=UTC)))
+             .drop("id", "period", "last_sync_at", "sync_status", "sync_error", "created_at", "updated_at"))
+    at = ts("2025-01-01T00:00:00Z")
+    conflicts, snap, review = apply_conflict_strategy(target, batch, "last_write_wins", at, ["name"])
+    assert {(r.erp_key, r.winner) for r in conflicts.collect()} == {(1, "target"), (2, "batch")}
+    assert {r.erp_key: r.name for r in snap.collect()} == {1: "stored newer", 2: "landed", 3: "same"}
+    _, snap, review = apply_conflict_strategy(target, batch, "manual_review", at, ["name"])
+    assert {r.erp_key: r.name for r in snap.collect()} == {1: "stored newer", 2: "stored older", 3: "same"}
+    assert sorted((r.erp_key, r.version) for r in review.collect()) == [
+        (1, "batch"), (1, "target"), (2, "batch"), (2, "target")]
