@@ -210,7 +210,7 @@ def resolve_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def apply_batch(spark: SparkSession, folder: str) -> DataFrame:
     requests, accounts = tables(spark, folder, "api_requests", "accounts")
     outcomes, snapshot = E.apply_batch(requests, accounts, as_of())
-    paths = write_outputs(spark, "apply_batch", {"outcomes": outcomes, "accounts": snapshot})
+    paths = write_outputs(spark, "apply_batch", {"outcomes": outcomes, "accounts": snapshot}, shared=[outcomes])
     return read_back(spark, paths["outcomes"]).select("request_id", "tenant_id", "op", "erp_key", "company",
                                                       "outcome")
 

@@ -22,7 +22,7 @@ def consent_intake_run(spark: SparkSession, folder: str) -> DataFrame:
                        request_id=F.col("request_id"))
     paths = write_outputs(spark, "consent_intake_run", {
         "outcomes": outcomes.select("request_id", "tenant_id", "subject_id", "purpose", "outcome"),
-        "consents": consents.unionByName(new_rows), "audit": audit})
+        "consents": consents.unionByName(new_rows), "audit": audit}, shared=[outcomes])
     return read_back(spark, paths["outcomes"])
 
 
@@ -38,7 +38,7 @@ def consent_withdrawal_run(spark: SparkSession, folder: str) -> DataFrame:
                        actor=F.col("actor_id"), subject=F.col("subject_id"), purpose=F.col("purpose"),
                        request_id=F.col("request_id"))
     paths = write_outputs(spark, "consent_withdrawal_run", {
-        "outcomes": outcomes.drop("seq", "actor_id"), "consents": snapshot, "audit": audit})
+        "outcomes": outcomes.drop("seq", "actor_id"), "consents": snapshot, "audit": audit}, shared=[outcomes])
     return read_back(spark, paths["outcomes"])
 
 
@@ -92,7 +92,7 @@ def user_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     requests, users = tables(spark, folder, "api_requests", "tenant_users")
     outcomes, snapshot = PV.soft_delete_users(requests, users, as_of())
     paths = write_outputs(spark, "user_soft_delete", {"outcomes": outcomes.drop("seq", "actor_id"),
-                                                      "tenant_users": snapshot})
+                                                      "tenant_users": snapshot}, shared=[outcomes])
     return read_back(spark, paths["outcomes"])
 
 

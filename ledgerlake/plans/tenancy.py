@@ -19,7 +19,7 @@ def tenant_onboarding_run(spark: SparkSession, folder: str) -> DataFrame:
                        new_values=F.struct("subdomain", "plan"))
     paths = write_outputs(spark, "tenant_onboarding_run", {
         "outcomes": outcomes.select("request_id", "subdomain", "tax_number", "outcome", "trial_ends_at"),
-        "tenants": tenants.unionByName(new_rows), "audit": audit})
+        "tenants": tenants.unionByName(new_rows), "audit": audit}, shared=[outcomes])
     return read_back(spark, paths["outcomes"])
 
 
@@ -35,7 +35,8 @@ def update_tenants(spark: SparkSession, folder: str) -> DataFrame:
                                      request_id=F.col("request_id"))))
     paths = write_outputs(spark, "update_tenants", {
         "tenants": snapshot, "audit": audit,
-        "refused": outcomes.where(F.col("outcome") == "refused").select("request_id", "tenant_id", "reason")})
+        "refused": outcomes.where(F.col("outcome") == "refused").select("request_id", "tenant_id", "reason")},
+        shared=[outcomes])
     return read_back(spark, paths["tenants"]).select("tenant_id", "name", "subdomain", "tax_number", "timezone",
                                                      "status", "is_active")
 
@@ -50,7 +51,7 @@ def upgrade_plans(spark: SparkSession, folder: str) -> DataFrame:
     paths = write_outputs(spark, "upgrade_plans", {
         "outcomes": outcomes.select("request_id", "tenant_id", "from_plan", "to_plan", "outcome",
                                     "subscription_end"),
-        "tenants": snapshot, "audit": audit})
+        "tenants": snapshot, "audit": audit}, shared=[outcomes])
     return read_back(spark, paths["outcomes"])
 
 
@@ -62,7 +63,7 @@ def extend_trials(spark: SparkSession, folder: str) -> DataFrame:
                        new_values=F.struct("trial_ends_at"))
     paths = write_outputs(spark, "extend_trials", {
         "outcomes": outcomes.select("request_id", "tenant_id", "outcome", "trial_ends_at"),
-        "tenants": snapshot, "audit": audit})
+        "tenants": snapshot, "audit": audit}, shared=[outcomes])
     return read_back(spark, paths["outcomes"])
 
 
@@ -74,7 +75,7 @@ def subscription_report(spark: SparkSession, folder: str) -> DataFrame:
 def usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
     tenants, messages, log = tables(spark, folder, "tenants", "messages", "request_log")
     rows, snapshot = TN.usage_rollup(tenants, TN.usage_increments(messages, log))
-    paths = write_outputs(spark, "usage_rollup", {"usage": rows, "tenants": snapshot})
+    paths = write_outputs(spark, "usage_rollup", {"usage": rows, "tenants": snapshot}, shared=[rows])
     return read_back(spark, paths["usage"])
 
 
