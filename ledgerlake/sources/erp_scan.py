@@ -5,16 +5,19 @@ for pages at offsets 0, page_size, 2 x page_size, ... until a page holds fewer r
 page size, and yields one row per page with the raw reply.  Lists are read in parallel; the
 replies are then unpacked by the same JVM-side parser as landed pages.
 
-The fetcher is named as ``"module:factory"`` so executors can import it; ``factory(config)`` (config
-is the ``fetcher_config`` option text) returns ``fetch(tenant_id, service, company, period, offset,
-limit)``, which returns the reply text or None.
+The fetcher is injected as a factory: ``factory(config)`` (config is the ``fetcher_config`` option
+text) returns ``fetch(tenant_id, service, company, period, offset, limit)``, which returns the reply
+text or None.  The source class and the factory's module are shipped to the Python workers by
+value, so they need not be installed there.
 """
 
 from __future__ import annotations
 
-import importlib
 import json
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+
+from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -24,11 +27,6 @@ SCHEMA = ("tenant_id string, service string, company int, period int, page_offse
           "records int, body string")
 
 
-def _load(ref: str):
-    module, fn = ref.split(":")
-    return getattr(importlib.import_module(module), fn)
-
-
 def _record_count(body: str | None) -> int:
     try:
         reply = json.loads(body) if body else None
@@ -43,8 +41,8 @@ def _record_count(body: str | None) -> int:
 
 
 class ErpListReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.fetcher = options["fetcher"]
+    def __init__(self, options: dict, fetcher_factory: Callable[[str], Callable]):
+        self.fetcher_factory = fetcher_factory
         self.config = options.get("fetcher_config", "")
         self.service = options["service"]
         self.page_size = int(options.get("page_size", PAGE_SIZE_DEFAULT))
@@ -56,7 +54,7 @@ class ErpListReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         item = json.loads(partition.value)
-        fetch = _load(self.fetcher)(self.config)
+        fetch = self.fetcher_factory(self.config)
         offset = 0
         for _ in range(self.max_pages):
             body = fetch(item["tenant_id"], self.service, item["company"], item["period"], offset, self.page_size)
@@ -68,8 +66,10 @@ class ErpListReader(DataSourceReader):
 
 
 class ErpListDataSource(DataSource):
-    """``spark.read.format("erp_list")`` with options fetcher, service, page_size and lists (JSON list of
-    {tenant_id, company, period})."""
+    """``spark.read.format("erp_list")`` with options service, page_size, fetcher_config and lists (JSON
+    list of {tenant_id, company, period}); ``erp_paged_scan`` binds the fetcher factory."""
+
+    fetcher_factory: Callable[[str], Callable] | None = None
 
     @classmethod
     def name(cls) -> str:
@@ -79,10 +79,10 @@ class ErpListDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> ErpListReader:
-        return ErpListReader(self.options)
+        return ErpListReader(self.options, type(self).fetcher_factory)
 
 
-def erp_paged_scan(spark: SparkSession, fetcher: str, service: str, lists: DataFrame,
+def erp_paged_scan(spark: SparkSession, fetcher_factory: Callable[[str], Callable], service: str, lists: DataFrame,
                    page_size: int = PAGE_SIZE_DEFAULT, fetcher_config: str = "") -> DataFrame:
     """All pages of ``service`` for every (tenant_id, company, period) row of ``lists``.
 
@@ -92,7 +92,10 @@ def erp_paged_scan(spark: SparkSession, fetcher: str, service: str, lists: DataF
     if not PAGE_SIZE_MIN <= page_size <= PAGE_SIZE_MAX:
         raise ValueError("page size must be 10 to 1,000")
     items = [r.asDict() for r in lists.select("tenant_id", "company", "period").distinct().collect()]
-    spark.dataSource.register(ErpListDataSource)
-    return (spark.read.format("erp_list").option("fetcher", fetcher).option("service", service)
+    for module in {ErpListDataSource.__module__, fetcher_factory.__module__}:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+    bound = type("ErpListDataSource", (ErpListDataSource,), {"fetcher_factory": staticmethod(fetcher_factory)})
+    spark.dataSource.register(bound)
+    return (spark.read.format("erp_list").option("service", service)
             .option("page_size", str(page_size)).option("lists", json.dumps(items))
             .option("fetcher_config", fetcher_config).load())
