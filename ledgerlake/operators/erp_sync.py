@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import jsonfields as J
 from ledgerlake.functions.text import stable_id
 from ledgerlake.operators.erp_records import FIELDS, RULES, record_errors, winners
 from ledgerlake.sources.erp_pages import distinct_calls, explode_records, with_reply
@@ -166,7 +165,6 @@ def sync_stats(replies: DataFrame, checked: DataFrame) -> DataFrame:
 def sync_run_stats(calls: DataFrame) -> DataFrame:
     """Per sync session and list service: records seen, synced (valid, repeats each counting) and
     failed, the sorted error kinds, duration, and whether every call's last attempt was accepted."""
-    from ledgerlake.operators.erp_records import entity_of, errors_by_entity
     from ledgerlake.sources.erp_pages import LIST_SERVICES
     replies = landed_replies(calls, list(LIST_SERVICES), dedupe=False)
     from ledgerlake.operators.erp_records import validate_erp_records

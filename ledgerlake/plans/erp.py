@@ -12,7 +12,7 @@ from ledgerlake.operators import erp_sync as S
 from ledgerlake.operators import erp_tables as E
 from ledgerlake.operators import finance as FN
 from ledgerlake.operators import listing as L
-from ledgerlake.operators.erp_records import (FIELDS, validate_erp_records as _validate)
+from ledgerlake.operators.erp_records import validate_erp_records as _validate
 from ledgerlake.plans.common import as_of, read_back, tables, ts, write_outputs
 from ledgerlake.sources import erp_pages as P
 

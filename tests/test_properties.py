@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import erp_sync as S
 from ledgerlake.operators import privacy as PV
-from ledgerlake.plans import erp
 from ledgerlake.plans.common import as_of, tables
 from ledgerlake.plans.registry import JOBS
 from ledgerlake.sources.erp_pages import ACCOUNT_SERVICE

@@ -10,7 +10,6 @@ from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions import jsonfields as J
 from ledgerlake.functions import phone as PH
