@@ -120,18 +120,41 @@ def account_enrich(accounts: DataFrame) -> DataFrame:
                     "email", "phone"))
 
 
-def page_per_group(users: DataFrame, page: int = 1, size: int = 20, search: str | None = None) -> DataFrame:
-    """One page of users for every tenant, newest first, with the tenant's total before paging."""
-    if page < 1 or not 1 <= size <= 100:
-        raise ValueError("page starts at 1 and size is 1 to 100")
-    listed = users.where(F.col("deleted_at").isNull())
+def page_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], page: int = 1,
+                   size: int = 20, search: str | None = None, search_cols: Sequence[str] = (),
+                   max_size: int = 100) -> DataFrame:
+    """One page of rows for every group at once, with each group's total before paging.
+
+    ``order`` must be a total order.  ``search`` keeps rows where any ``search_cols`` contains it,
+    ignoring case.  The page is a partial group limit before the shuffle; totals are counts with
+    map-side combining, joined back to the page rows only.
+    """
+    if page < 1 or not 1 <= size <= max_size:
+        raise ValueError(f"page starts at 1 and size is 1 to {max_size}")
+    listed = df
     if search:
-        listed = listed.where(contains_ci(F.col("email"), search) | contains_ci(F.col("first_name"), search)
-                              | contains_ci(F.col("last_name"), search))
-    listed = listed.select("tenant_id", "id", "email", "created_at")
-    totals = listed.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("total"))
+        cond = F.lit(False)
+        for c in search_cols:
+            cond = cond | contains_ci(F.col(c), search)
+        listed = listed.where(cond)
+    totals = listed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("total"))
     skip = (page - 1) * size
-    rows = top_k_per_group(listed, ["tenant_id"], [F.col("created_at").desc(), F.col("id").asc()],
-                           size, name="position", skip=skip)
+    rows = top_k_per_group(listed, list(group_cols), order, size, name="position", skip=skip)
     rows = rows.withColumn("position", (F.col("position") + skip).cast("int"))
-    return rows.join(totals, "tenant_id").select("tenant_id", "id", "email", "position", "total")
+    return rows.join(totals, list(group_cols))
+
+
+def user_pages(users: DataFrame, page: int = 1, size: int = 20, search: str | None = None) -> DataFrame:
+    """One page of non-deleted users for every tenant, newest first, with the tenant's total."""
+    listed = users.where(F.col("deleted_at").isNull()).select(
+        "tenant_id", "id", "email", "first_name", "last_name", "created_at")
+    out = page_per_group(listed, ["tenant_id"], [F.col("created_at").desc(), F.col("id").asc()], page, size,
+                         search, ("email", "first_name", "last_name"))
+    return out.select("tenant_id", "id", "email", "position", "total")
+
+
+def delivery_log_pages(deliveries: DataFrame, page: int = 1, size: int = 50) -> DataFrame:
+    """One page of each webhook's deliveries, newest event first, with the webhook's total."""
+    rows = deliveries.select("webhook_id", "tenant_id", "event_id", "event", "ts")
+    out = page_per_group(rows, ["webhook_id"], [F.col("ts").desc(), F.col("event_id").asc()], page, size)
+    return out.select("webhook_id", "tenant_id", "event_id", "event", "ts", "position", "total")

@@ -71,3 +71,13 @@ def webhook_dispatch_run(spark: SparkSession, folder: str) -> DataFrame:
 def quota_admission(spark: SparkSession, folder: str) -> DataFrame:
     messages, tenants = tables(spark, folder, "messages", "tenants")
     return MS.quota_admission(messages, tenants)
+
+
+def webhook_delivery_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 newest deliveries of every webhook from the fan-out of the landed events, with totals."""
+    from ledgerlake.operators.joins import broadcast_if_small
+    from ledgerlake.operators.listing import delivery_log_pages
+    events, webhooks = tables(spark, folder, "platform_events", "webhooks")
+    subs = MS.deliverable_subscriptions(webhooks).select("tenant_id", "event", "webhook_id").distinct()
+    deliveries = events.dropDuplicates(["event_id"]).join(broadcast_if_small(subs), ["tenant_id", "event"])
+    return delivery_log_pages(deliveries, page=1, size=50)

@@ -26,3 +26,4 @@ JOBS.update({name: getattr(streams, name) for name in (
 JOBS.update({"einvoice_documents": erp.einvoice_documents, "audit_events": audit.audit_events})
 JOBS["page_per_group"] = tenancy.page_per_group
 JOBS["consent_renewals_due"] = privacy.consent_renewals_due
+JOBS["webhook_delivery_pages"] = messaging.webhook_delivery_pages

@@ -112,6 +112,6 @@ def tenant_activity_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Page 1 (20 per page) of every tenant's users, newest first, with each tenant's total."""
-    from ledgerlake.operators.listing import page_per_group as page
+    from ledgerlake.operators.listing import user_pages
     (users,) = tables(spark, folder, "tenant_users")
-    return page(users, page=1, size=20, search=None)
+    return user_pages(users, page=1, size=20, search=None)
