@@ -70,73 +70,86 @@ INVOICE_REQUIRED = ("number", "invoice_date", "account_key", "total", "vat_total
 SYNC_STATUSES = ("pending", "synced", "error")
 
 
-def _row_checks(df: DataFrame, table: str, required: Sequence[str], types: Sequence[str]) -> DataFrame:
+def _flags(required: Sequence[str], types: Sequence[str]) -> list[Column]:
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-    bad_type = F.col("type").isNotNull() & ~F.col("type").isin(*types)
-    bad_sync = F.col("sync_status").isNotNull() & ~F.col("sync_status").isin(*SYNC_STATUSES)
-    agg = df.groupBy("tenant_id").agg(
-        F.count_if(missing).alias("missing_required"), F.count_if(bad_type).alias("bad_type"),
-        F.count_if(bad_sync).alias("bad_sync_status"), F.count(F.lit(1)).alias("_rows"))
-    return agg.withColumn("table_name", F.lit(table))
+    bad_type = F.coalesce(F.col("type").isNotNull() & ~F.col("type").isin(*types), F.lit(False))
+    bad_sync = F.coalesce(F.col("sync_status").isNotNull() & ~F.col("sync_status").isin(*SYNC_STATUSES), F.lit(False))
+    return [missing.cast("long").alias("_miss"), bad_type.cast("long").alias("_bt"), bad_sync.cast("long").alias("_bs")]
 
 
-def _dupes(df: DataFrame, table: str) -> DataFrame:
-    k = df.where(F.col("erp_key").isNotNull()).groupBy("tenant_id", "erp_key", "company").count()
-    return (k.where(F.col("count") > 1).groupBy("tenant_id").agg(F.sum("count").alias("violations"))
-            .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
-                    "tenant_id", "violations"))
-
-
-def _long(agg: DataFrame, checks: Sequence[str]) -> DataFrame:
-    return agg.select("table_name", "tenant_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("violations")) for c in checks
-    ])).alias("x")).select("table_name", "x.check_name", "tenant_id", "x.violations")
+def _zeros(*names: str) -> list[Column]:
+    return [F.lit(0).cast("long").alias(n) for n in names]
 
 
 def integrity_report(accounts: DataFrame, invoices: DataFrame, lines: DataFrame, tenants: DataFrame) -> DataFrame:
     """Rows a relational store with the ERP schema's constraints would refuse or flag as orphans,
-    counted per table, check and tenant.  Every check is an aggregate or an anti-join of
-    pre-aggregated keys; nothing is collected per group."""
-    known = broadcast_if_small(tenants.select("tenant_id").distinct())
-    acc = _row_checks(accounts, "accounts", ACCOUNT_REQUIRED, ("AL", "SAT", "ALSAT"))
-    inv = _row_checks(invoices, "invoices", INVOICE_REQUIRED, ("ALIS", "SATIS"))
-    per_tenant = acc.unionByName(inv)
-    unknown = per_tenant.join(known, "tenant_id", "left_anti").select(
-        "table_name", F.lit("unknown_tenant").alias("check_name"), "tenant_id",
-        F.col("_rows").cast("bigint").alias("violations"))
-    row_checks = _long(per_tenant, ["missing_required", "bad_type", "bad_sync_status"])
-    acc_keys = (accounts.where(F.col("erp_key").isNotNull())
-                .select("tenant_id", "company", F.col("erp_key").alias("account_key")).distinct())
-    orphan_acc = (invoices.select("tenant_id", "company", "account_key")
-                  .join(acc_keys, ["tenant_id", "company", "account_key"], "left_anti")
-                  .groupBy("tenant_id").agg(F.count(F.lit(1)).alias("violations"))
-                  .select(F.lit("invoices").alias("table_name"), F.lit("orphan_account").alias("check_name"),
-                          "tenant_id", "violations"))
-    inv_keys = (invoices.where(F.col("erp_key").isNotNull())
-                .select("tenant_id", F.col("erp_key").alias("invoice_key")).distinct()
-                .withColumn("_known_invoice", F.lit(True)))
-    # invoice_lines is the largest table: one scan and one full shuffle (rows grouped by all columns
-    # to find exact copies); everything after works on per-invoice and per-tenant sums.
+    counted per table, check and tenant.
+
+    Each check family is one keyed aggregate with map-side combining: accounts together with the
+    invoices' account references by (tenant, company, key); invoices together with per-invoice
+    line sums by (tenant, key); the lines by all columns to find exact copies.  Accounts and lines
+    are read once, invoices twice, and nothing is gathered per group.
+    """
+    known = broadcast_if_small(tenants.select("tenant_id").distinct().withColumn("_known", F.lit(True)))
+    one = F.lit(1).cast("long")
+
+    # accounts and the account references of invoices, keyed by (tenant, company, account key)
+    acc = accounts.select("tenant_id", "company", F.col("erp_key").alias("_key"), one.alias("_a"),
+                          *_flags(ACCOUNT_REQUIRED, ("AL", "SAT", "ALSAT")), *_zeros("_r"))
+    refs = invoices.select("tenant_id", "company", F.col("account_key").alias("_key"), *_zeros("_a", "_miss", "_bt",
+                                                                                               "_bs"), one.alias("_r"))
+    g = acc.unionByName(refs).groupBy("tenant_id", "company", "_key").agg(
+        *[F.sum(c).alias(c) for c in ("_a", "_miss", "_bt", "_bs", "_r")])
+    acc_t = g.groupBy("tenant_id").agg(
+        F.sum("_a").alias("a_rows"), F.sum("_miss").alias("a_missing_required"), F.sum("_bt").alias("a_bad_type"),
+        F.sum("_bs").alias("a_bad_sync_status"),
+        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_a") > 1), F.col("_a")).otherwise(0))
+        .alias("a_duplicate_key"),
+        # a reference matches only a stored account with the same non-null company and key
+        F.sum(F.when(F.col("_key").isNull() | F.col("company").isNull() | (F.col("_a") == 0), F.col("_r"))
+              .otherwise(0)).alias("i_orphan_account"))
+
+    # invoice_lines: exact copies by all columns, then sums per invoice
     copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_c"))
-    per_invoice = copies.groupBy("tenant_id", "invoice_key").agg(F.sum("_c").alias("_n"),
-                                                                 F.sum(F.col("_c") - 1).alias("_rep"))
-    per_tenant = (per_invoice.join(inv_keys, ["tenant_id", "invoice_key"], "left").groupBy("tenant_id")
-                  .agg(F.sum("_n").alias("_rows"), F.sum("_rep").alias("repeated_row"),
-                       F.sum(F.when(F.col("_known_invoice").isNull(), F.col("_n")).otherwise(0))
-                       .alias("orphan_invoice"))
-                  .withColumn("table_name", F.lit("invoice_lines")))
-    line_checks = _long(per_tenant, ["orphan_invoice", "repeated_row"])
-    line_unknown = (per_tenant.join(known, "tenant_id", "left_anti")
-                    .select("table_name", F.lit("unknown_tenant").alias("check_name"), "tenant_id",
-                            F.col("_rows").cast("bigint").alias("violations")))
-    out = row_checks
-    for part in (unknown, _dupes(accounts, "accounts"), _dupes(invoices, "invoices"), orphan_acc, line_checks,
-                 line_unknown):
-        out = out.unionByName(part)
-    return out.where(F.col("violations") > 0).select(
-        "table_name", "check_name", "tenant_id", F.col("violations").cast("bigint"))
+    per_invoice = copies.groupBy("tenant_id", F.col("invoice_key").alias("_key")).agg(
+        F.sum("_c").alias("_l"), F.sum(F.col("_c") - 1).alias("_rep"))
+
+    # invoices with their lines, keyed by (tenant, invoice key[, company])
+    inv = invoices.select("tenant_id", F.col("erp_key").alias("_key"), "company", one.alias("_v"),
+                          *_flags(INVOICE_REQUIRED, ("ALIS", "SATIS")), *_zeros("_l", "_rep"))
+    lin = per_invoice.select("tenant_id", "_key", F.lit(None).cast("int").alias("company"),
+                             *_zeros("_v", "_miss", "_bt", "_bs"), "_l", "_rep")
+    h = inv.unionByName(lin).groupBy("tenant_id", "_key", "company").agg(
+        *[F.sum(c).alias(c) for c in ("_v", "_miss", "_bt", "_bs", "_l", "_rep")])
+    k = h.groupBy("tenant_id", "_key").agg(
+        F.sum("_v").alias("_v"), F.sum("_miss").alias("_miss"), F.sum("_bt").alias("_bt"), F.sum("_bs").alias("_bs"),
+        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_v") > 1), F.col("_v")).otherwise(0)).alias("_dup"),
+        F.sum("_l").alias("_l"), F.sum("_rep").alias("_rep"))
+    inv_t = k.groupBy("tenant_id").agg(
+        F.sum("_v").alias("i_rows"), F.sum("_miss").alias("i_missing_required"), F.sum("_bt").alias("i_bad_type"),
+        F.sum("_bs").alias("i_bad_sync_status"), F.sum("_dup").alias("i_duplicate_key"),
+        F.sum("_l").alias("l_rows"), F.sum("_rep").alias("l_repeated_row"),
+        F.sum(F.when(F.col("_key").isNull() | (F.col("_v") == 0), F.col("_l")).otherwise(0))
+        .alias("l_orphan_invoice"))
+
+    # one row per tenant with every count, so each aggregate above is evaluated once
+    t = acc_t.join(inv_t, "tenant_id", "full_outer").join(known, "tenant_id", "left")
+    unknown = F.col("_known").isNull()
+    checks = {"accounts": ["missing_required", "bad_type", "bad_sync_status", "duplicate_key"],
+              "invoices": ["missing_required", "bad_type", "bad_sync_status", "duplicate_key", "orphan_account"],
+              "invoice_lines": ["orphan_invoice", "repeated_row"]}
+    prefix = {"accounts": "a_", "invoices": "i_", "invoice_lines": "l_"}
+    items = []
+    for table, names in checks.items():
+        for c in names:
+            items.append(F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("check_name"),
+                                  F.col(prefix[table] + c).cast("bigint").alias("violations")))
+        items.append(F.struct(F.lit(table).alias("table_name"), F.lit("unknown_tenant").alias("check_name"),
+                              F.when(unknown, F.col(prefix[table] + "rows")).cast("bigint").alias("violations")))
+    out = t.select("tenant_id", F.explode(F.array(*items)).alias("x"))
+    return out.where(F.col("x.violations") > 0).select("x.table_name", "x.check_name", "tenant_id", "x.violations")
 
 
 def purge_tenants(tables: Mapping[str, DataFrame], removed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
