@@ -23,8 +23,11 @@ def _flat(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def write_exports(requests: DataFrame, rows: Mapping[str, DataFrame], path: str) -> None:
-    """Write the export files of every exported request under ``path``/<format>/."""
+def write_exports(requests: DataFrame, rows: Mapping[str, DataFrame], path: str,
+                  compression: str | None = None) -> None:
+    """Write the export files of every exported request under ``path``/<format>/.  ``compression``
+    (for example "gzip") compresses each file with a writer codec instead of archiving them."""
+    codec = {"compression": compression} if compression else {}
     fmt = requests.where(F.col("outcome") == "exported").select("request_id", "format")
     by_fmt = {f: fmt.where(F.col("format") == f).select("request_id") for f in ("json", "csv", "xml")}
 
@@ -37,14 +40,14 @@ def write_exports(requests: DataFrame, rows: Mapping[str, DataFrame], path: str)
     if docs is not None:
         tables = [c for c in docs.columns if c != "request_id"]
         (docs.select("request_id", F.to_json(F.struct(*tables), {"timestampFormat": _ISO}).alias("value"))
-         .write.mode("errorifexists").partitionBy("request_id").text(f"{path}/json"))
+         .write.mode("errorifexists").options(**codec).partitionBy("request_id").text(f"{path}/json"))
 
     for name, df in rows.items():
         (_flat(df.join(by_fmt["csv"], "request_id", "left_semi"))
-         .write.mode("errorifexists").partitionBy("request_id")
+         .write.mode("errorifexists").options(**codec).partitionBy("request_id")
          .option("header", True).option("encoding", "UTF-8").option("timestampFormat", _ISO)
          .csv(f"{path}/csv/{name}"))
         (_flat(df.join(by_fmt["xml"], "request_id", "left_semi"))
-         .write.mode("errorifexists").partitionBy("request_id").format("xml")
+         .write.mode("errorifexists").options(**codec).partitionBy("request_id").format("xml")
          .option("rootTag", name).option("rowTag", "row").option("timestampFormat", _ISO)
          .save(f"{path}/xml/{name}"))

@@ -86,3 +86,15 @@ def test_export_files_round_trip(spark):
     assert [tuple(r) for r in csv.collect()] == [("u2", "b@example.test", "r2")]
     xml = spark.read.format("xml").option("rowTag", "row").load(os.path.join(root, "xml", "tenant_users"))
     assert [(r.id, r.request_id) for r in xml.collect()] == [("u3", "r3")]
+
+
+def test_export_files_compressed(spark):
+    # made-up subject rows for the test
+    reqs = spark.createDataFrame([("r1", "json", "exported")], "request_id string, format string, outcome string")
+    users = spark.createDataFrame([("r1", "u1", "a@example.test")], "request_id string, id string, email string")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_exports(reqs, {"tenant_users": users}, root, compression="gzip")
+    files = [f for _, _, fs in os.walk(os.path.join(root, "json")) for f in fs if f.startswith("part-")]
+    assert files and all(f.endswith(".gz") for f in files)
+    assert json.loads(spark.read.text(os.path.join(root, "json")).first().value) == {
+        "tenant_users": [{"id": "u1", "email": "a@example.test"}]}
