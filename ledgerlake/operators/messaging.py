@@ -54,7 +54,10 @@ def dispatch_outbox(messages: DataFrame) -> DataFrame:
     outcome.  Batch sizes are counted per batch and joined back, never gathered in one task."""
     sizes = (messages.where(F.col("batch_id").isNotNull()).groupBy("batch_id")
              .agg(F.count(F.lit(1)).alias("_batch_size")))
-    m = messages.join(sizes, "batch_id", "left")
+    # single sends have no batch; they bypass the join instead of sharing the null key's partition
+    m = (messages.where(F.col("batch_id").isNotNull()).join(sizes, "batch_id", "left")
+         .unionByName(messages.where(F.col("batch_id").isNull())
+                      .withColumn("_batch_size", F.lit(None).cast("bigint"))))
     n = F.char_length(F.col("text"))
     sms, wa = F.col("channel") == "sms", F.col("channel") == "whatsapp"
     outcome = (F.when(~PH.is_mobile(F.col("phone")), "bad_phone")
@@ -226,7 +229,12 @@ def quota_admission(messages: DataFrame, tenants: DataFrame) -> DataFrame:
                                                   F.col("resource").alias("_r"), F.col("month").alias("_m"),
                                                   F.col("admitted").alias("_a"))
     m = messages.select("message_id", "tenant_id", "batch_id", "channel", "requested_at")
-    j = m.join(singles, "message_id", "left").join(batches, "batch_id", "left")
-    return j.select("message_id", "tenant_id", F.coalesce(F.col("_r"), F.col("channel")).alias("resource"),
-                    F.coalesce(F.col("_m"), F.trunc(F.to_date("requested_at"), "month")).alias("month"),
-                    F.coalesce(F.col("admitted"), F.col("_a")).alias("admitted"))
+    # single sends join their own decision by message id; batch members join their batch's decision,
+    # so no null batch key is ever shuffled
+    one = (m.where(F.col("batch_id").isNull()).join(singles, "message_id", "left")
+           .select("message_id", "tenant_id", F.col("channel").alias("resource"),
+                   F.trunc(F.to_date("requested_at"), "month").alias("month"), "admitted"))
+    many = (m.where(F.col("batch_id").isNotNull()).join(batches, "batch_id", "left")
+            .select("message_id", "tenant_id", F.col("_r").alias("resource"), F.col("_m").alias("month"),
+                    F.col("_a").alias("admitted")))
+    return one.unionByName(many)
