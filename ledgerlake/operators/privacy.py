@@ -259,7 +259,10 @@ def apply_erasure(outcomes: DataFrame, users: DataFrame, consents: DataFrame,
     key = ["tenant_id", "subject_id"]
     user_hits = outcomes.where(F.col("masks_users")).select(*key, F.col("actor_id").alias("_actor"),
                                                             F.lit(True).alias("_hit"))
-    u = users.join(user_hits, key, "left")
+    # users without a subject id are never masked here and bypass the join
+    u = (users.where(F.col("subject_id").isNotNull()).join(user_hits, key, "left")
+         .unionByName(users.where(F.col("subject_id").isNull())
+                      .withColumn("_actor", F.lit(None).cast("string")).withColumn("_hit", F.lit(None).cast("boolean"))))
     users_new = mask_users(u, F.col("_hit").isNotNull() & ~F.col("is_anonymized"), as_of,
                            F.col("_actor")).select(*users.columns)
     cons_hits = outcomes.where(F.col("masks_consents")).select(*key).withColumn("_hit", F.lit(True))
