@@ -235,3 +235,22 @@ def test_conflict_strategies(spark):
     assert {r.erp_key: r.name for r in snap.collect()} == {1: "stored newer", 2: "stored older", 3: "same"}
     assert sorted((r.erp_key, r.version) for r in review.collect()) == [
         (1, "batch"), (1, "target"), (2, "batch"), (2, "target")]
+
+
+def test_sync_completeness_rules(spark):
+    from ledgerlake.operators.erp_sync import sync_completeness
+    from ledgerlake.schemas import CONNECTOR_CALLS
+
+    def page(call, session, offset, n, code='"200"', attempt=1):
+        recs = ", ".join('{"_key": %d}' % i for i in range(n))
+        body = '{"code": %s, "data": [%s]}' % (code, recs)
+        return (call, attempt, "t1", "dia", "scf_carikart_listele", session, 1, 1, offset, 2,
+                dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(minutes=offset), 0.1, 200, None, body)
+    rows = [page("a0", "full", 0, 2), page("a1", "full", 2, 2), page("a2", "full", 4, 1),
+            page("b0", "gap", 0, 2), page("b2", "gap", 4, 1),
+            page("c0", "no_short", 0, 2), page("c1", "no_short", 2, 2),
+            page("d0", "retried", 0, 2, code="500"), page("d0", "retried", 0, 2, attempt=2), page("d1", "retried", 2, 0),
+            page("a2", "full", 4, 1)]  # an exact landed copy counts once
+    df = spark.createDataFrame(rows, CONNECTOR_CALLS)
+    got = {r.session_id: (r.pages, r.records, r.complete) for r in sync_completeness(df).collect()}
+    assert got == {"full": (3, 5, True), "gap": (2, 3, False), "no_short": (2, 4, False), "retried": (2, 2, True)}
