@@ -254,3 +254,26 @@ def test_sync_completeness_rules(spark):
     df = spark.createDataFrame(rows, CONNECTOR_CALLS)
     got = {r.session_id: (r.pages, r.records, r.complete) for r in sync_completeness(df).collect()}
     assert got == {"full": (3, 5, True), "gap": (2, 3, False), "no_short": (2, 4, False), "retried": (2, 2, True)}
+
+
+def test_quota_admission_rules(spark):
+    from ledgerlake.schemas import MESSAGES
+
+    def tenant(tid, limits):
+        return (tid, "n", tid, "e", None, "starter", "active", limits, None, [], "UTC", True, False, None, 0,
+                None, None, None, False, None, AS_OF, AS_OF)
+    tenants = spark.createDataFrame([tenant("lim", {"sms": Decimal(3)}), tenant("free", {"sms": Decimal(-1)}),
+                                     tenant("none", {"whatsapp": Decimal(5)})], TENANTS)
+    day = dt.datetime(2024, 3, 1, tzinfo=UTC)
+
+    def msg(mid, tid, minutes, batch=None, channel="sms"):
+        return (mid, tid, batch, channel, "905551234567", "hi", None, None, day + dt.timedelta(minutes=minutes),
+                None, None)
+    rows = [msg("m1", "lim", 1), msg("b1", "lim", 2, "B"), msg("b2", "lim", 3, "B"),
+            msg("m2", "lim", 4), msg("m3", "lim", 5),           # 1 + 2 = 3 fits; m2 would make 4: refused, m3 too
+            msg("m4", "lim", 60 * 24 * 31),                      # next month starts again
+            msg("f1", "free", 1), msg("f2", "free", 2),
+            msg("n1", "none", 1)]                                # no sms limit: 0
+    got = {r.message_id: r.admitted for r in MS.quota_admission(spark.createDataFrame(rows, MESSAGES), tenants).collect()}
+    assert got == {"m1": True, "b1": True, "b2": True, "m2": False, "m3": False, "m4": True,
+                   "f1": True, "f2": True, "n1": False}
