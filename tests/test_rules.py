@@ -277,3 +277,34 @@ def test_quota_admission_rules(spark):
     got = {r.message_id: r.admitted for r in MS.quota_admission(spark.createDataFrame(rows, MESSAGES), tenants).collect()}
     assert got == {"m1": True, "b1": True, "b2": True, "m2": False, "m3": False, "m4": True,
                    "f1": True, "f2": True, "n1": False}
+
+
+def test_attribution_order_and_no_fall_through(spark):
+    from ledgerlake.schemas import REQUEST_LOG
+    tid = "0a1b2c3d-0000-4000-8000-00000000abcd"
+
+    def tenant(t, sub, active):
+        return (t, "n", sub, "e", None, "starter", "active", None, None, [], "UTC", active, False, None, 0,
+                None, None, None, False, None, AS_OF, AS_OF)
+    tenants = spark.createDataFrame([tenant(tid, "acme", True), tenant("t-off", "sleepy", False)], TENANTS)
+
+    def req(rid, path, host, header=None, claim=None):
+        return (rid, AS_OF, "GET", path, 200, 0.1, host, header, claim, None, None, [])
+    rows = [req("exempt", "/health/live", "acme.example.test", header="junk"),
+            req("hdr_upper", "/api/v1/x", "www.example.test", header=tid.upper()),
+            req("hdr_bare", "/api/v1/x", "www.example.test", header=tid.replace("-", "")),
+            req("hdr_bad", "/api/v1/x", "acme.example.test", header="not-a-uuid", claim=tid),
+            req("sub", "/api/v1/x", "acme.example.test", claim="t-off"),
+            req("sub_missing", "/api/v1/x", "nobody.example.test", claim=tid),
+            req("www_token", "/api/v1/x", "www.example.test", claim=tid),
+            req("inactive", "/api/v1/x", "sleepy.example.test"),
+            req("nothing", "/api/v1/x", "localhost")]
+    got = {r.request_id: (r.method, r.tenant_id, r.outcome)
+           for r in TN.attribute_requests(spark.createDataFrame(rows, REQUEST_LOG), tenants).collect()}
+    assert got == {
+        "exempt": (None, None, "exempt"),
+        "hdr_upper": ("header", tid, "ok"), "hdr_bare": ("header", tid, "ok"),
+        "hdr_bad": ("header", None, "tenant_required"),
+        "sub": ("subdomain", tid, "ok"), "sub_missing": ("subdomain", None, "tenant_required"),
+        "www_token": ("token", tid, "ok"), "inactive": ("subdomain", "t-off", "tenant_inactive"),
+        "nothing": (None, None, "tenant_required")}
