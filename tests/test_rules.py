@@ -308,3 +308,44 @@ def test_attribution_order_and_no_fall_through(spark):
         "sub": ("subdomain", tid, "ok"), "sub_missing": ("subdomain", None, "tenant_required"),
         "www_token": ("token", tid, "ok"), "inactive": ("subdomain", "t-off", "tenant_inactive"),
         "nothing": (None, None, "tenant_required")}
+
+
+def test_upgrades_and_trial_extensions_in_order(spark):
+    from ledgerlake.schemas import API_REQUESTS
+
+    def tenant(t, plan, trial, ends, used):
+        return (t, "n", t, "e", None, plan, "active", None, None, [], "UTC", True, trial, ends, used,
+                None, None, None, False, None, AS_OF, AS_OF)
+    end = dt.datetime(2025, 1, 10, tzinfo=UTC)
+    tenants = spark.createDataFrame([tenant("a", "trial", True, end, 1), tenant("b", "starter", False, None, 0),
+                                     tenant("c", "trial", True, None, 0)], TENANTS)
+
+    def req(rid, t, seq, kind, body):
+        return (rid, t, seq, kind, "actor", [], AS_OF, body)
+    reqs = spark.createDataFrame([
+        req("u1", "a", 1, "plan_upgrade", '{"new_plan": "professional"}'),
+        req("u2", "a", 2, "plan_upgrade", '{"new_plan": "starter"}'),       # below professional now
+        req("u3", "a", 3, "plan_upgrade", '{"new_plan": "enterprise"}'),
+        req("u4", "b", 4, "plan_upgrade", '{"new_plan": "gold"}'),
+        req("u5", "x", 5, "plan_upgrade", '{"new_plan": "starter"}'),
+        req("u6", "b", 6, "plan_upgrade", '["not an object"]'),
+        req("e1", "a", 7, "trial_extend", '{"days": 5}'),                    # second and last extension
+        req("e2", "a", 8, "trial_extend", '{}'),
+        req("e3", "b", 9, "trial_extend", '{}'),
+        req("e4", "c", 10, "trial_extend", '{"days": 0}'),
+        req("e5", "c", 11, "trial_extend", '{}'),
+        req("e6", "c", 12, "trial_extend", '{"days": 3}')], API_REQUESTS)
+    at = ts("2025-01-01T00:00:00Z")
+    up, snap = TN.upgrade_plans(reqs, tenants, at)
+    got = {r.request_id: (r.from_plan, r.outcome) for r in up.collect()}
+    assert got == {"u1": ("trial", "upgraded"), "u2": ("professional", "not_upward"),
+                   "u3": ("professional", "upgraded"), "u4": ("starter", "unknown_plan"),
+                   "u5": (None, "unknown_tenant"), "u6": ("starter", "bad_request")}
+    assert {r.tenant_id: (r.plan, r.is_trial) for r in snap.collect()}["a"] == ("enterprise", False)
+    ext, snap = TN.extend_trials(reqs, tenants, at)
+    got = {r.request_id: (r.outcome, r.trial_ends_at) for r in ext.collect()}
+    assert got["e1"] == ("extended", dt.datetime(2025, 1, 15))
+    assert got["e2"] == ("limit_reached", None) and got["e3"] == ("not_trial", None)
+    assert got["e4"] == ("bad_request", None)
+    assert got["e5"] == ("extended", dt.datetime(2025, 1, 15)) and got["e6"] == ("extended", dt.datetime(2025, 1, 18))
+    assert {r.tenant_id: r.trial_extended_count for r in snap.collect()} == {"a": 2, "b": 0, "c": 2}
