@@ -349,3 +349,41 @@ def test_upgrades_and_trial_extensions_in_order(spark):
     assert got["e4"] == ("bad_request", None)
     assert got["e5"] == ("extended", dt.datetime(2025, 1, 15)) and got["e6"] == ("extended", dt.datetime(2025, 1, 18))
     assert {r.tenant_id: r.trial_extended_count for r in snap.collect()} == {"a": 2, "b": 0, "c": 2}
+
+
+def test_consent_intake_and_withdrawal_order(spark):
+    from ledgerlake.operators import privacy as PV
+    from ledgerlake.schemas import API_REQUESTS, CONSENTS
+    at = ts("2025-01-01T00:00:00Z")
+
+    def consent(i, subject, purpose, given=True, withdrawn=None, expires=None):
+        return (i, "t1", subject, None, purpose, "contract", '["contact"]', "made up text", "1.0", given, AS_OF,
+                withdrawn, "365 days", expires, None, None, "web_form", AS_OF, AS_OF)
+    consents = spark.createDataFrame([
+        consent("c1", "s1", "marketing"),                                             # active
+        consent("c2", "s2", "marketing", expires=AS_OF - dt.timedelta(days=1)),       # expired, still given
+        consent("c3", "s2", "marketing")], CONSENTS)
+
+    def req(rid, seq, kind, body, tenant="t1"):
+        return (rid, tenant, seq, kind, "actor", [], AS_OF, body)
+    good = '{"data_subject_id": "%s", "purpose": "%s", "legal_basis": "contract", "data_categories": ["contact"], ' \
+           '"consent_text": "made up consent text"}'
+    reqs = spark.createDataFrame([
+        req("r1", 1, "consent_record", good % ("s1", "marketing")),                   # already active
+        req("r2", 2, "consent_record", good % ("s3", "analytics")),
+        req("r3", 3, "consent_record", good % ("s3", "analytics")),                   # duplicate in batch
+        req("r4", 4, "consent_record", good % ("s3", "Marketing")),                   # purposes are exact
+        req("r5", 5, "consent_record", '{"data_subject_id": 7}'),
+        req("r6", 6, "consent_record", good.replace("made up consent text", "short") % ("s4", "billing")),
+        req("w1", 7, "consent_withdraw", '{"data_subject_id": "s2", "purpose": "marketing"}'),
+        req("w2", 8, "consent_withdraw", '{"data_subject_id": "s2", "purpose": "marketing"}'),
+        req("w3", 9, "consent_withdraw", '{"data_subject_id": "s2"}')], API_REQUESTS)
+    out, new_rows = PV.record_consents(reqs, consents, at)
+    assert {r.request_id: r.outcome for r in out.collect()} == {
+        "r1": "already_active", "r2": "accepted", "r3": "duplicate_in_batch", "r4": "invalid_purpose",
+        "r5": "bad_request", "r6": "text_too_short"}
+    assert [r.subject_id for r in new_rows.collect()] == ["s3"]
+    wd, snap = PV.withdraw_consents(reqs, consents, at)
+    assert {r.request_id: (r.outcome, r.rows_changed) for r in wd.collect()} == {
+        "w1": ("withdrawn", 2), "w2": ("not_found", 0), "w3": ("bad_request", 0)}
+    assert {r.id: r.is_given for r in snap.collect()} == {"c1": True, "c2": False, "c3": False}
