@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.byte_bpe import decode_bytes, encode_bytes
+from ledgerlake.llm.hash_tree import layout, shard_rows
+from ledgerlake.llm.packing import pack
 from ledgerlake.llm.phrase_dedup import remove_repeated_phrases
 from ledgerlake.llm.suffix_dedup import remove_repeated_text
 
@@ -25,3 +28,25 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     return remove_repeated_text(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                              F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-level BPE ids and the bytes they decode to, as digests."""
+    encoded = encode_bytes(documents(spark, folder).select("doc_id", "text")).select("doc_id", "ids")
+    return decode_bytes(encoded).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                        F.sha2("ids", 256).alias("ids_sha256"),
+                                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard among 24, its slot there, and its shard if one more were added."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = documents(spark, folder).select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+                                           F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shard_rows(rows, layout(24)).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
+                                               "slot", "grown_shard")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2048 tokens."""
+    return pack(documents(spark, folder), with_ids=False)
