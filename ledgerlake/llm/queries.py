@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.adaptive_quality import FEATURES, judge
 from ledgerlake.llm.byte_bpe import decode_bytes, encode_bytes
 from ledgerlake.llm.hash_tree import layout, shard_rows
 from ledgerlake.llm.packing import pack
@@ -50,3 +51,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     return pack(documents(spark, folder), with_ids=False)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and whether the quality rules of its language and source keep it."""
+    return judge(documents(spark, folder)).select("doc_id", *FEATURES, "base_failed", "kept")
