@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.adaptive_quality import FEATURES, judge
 from ledgerlake.llm.byte_bpe import decode_bytes, encode_bytes
 from ledgerlake.llm.hash_tree import layout, shard_rows
+from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.phrase_dedup import remove_repeated_phrases
+from ledgerlake.llm.recurrent_lm import score_texts
 from ledgerlake.llm.suffix_dedup import remove_repeated_text
 
 
@@ -56,3 +58,14 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and whether the quality rules of its language and source keep it."""
     return judge(documents(spark, folder)).select("doc_id", *FEATURES, "base_failed", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates and whether it is the one that stays."""
+    return near_duplicates(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by a model trained on six sevenths of the documents."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return score_texts(documents(spark, folder).withColumn("held_out", held_out))
