@@ -6,7 +6,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from ledgerlake.llm.frames import add_columns, ready, texts_of
@@ -64,9 +63,9 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 35, anchor: int = 14,
     words and keeps the empty text; repeated rows remove each other.
     """
     ready(docs.sparkSession)
-    repeats = repeated_starts(keyed(docs, id_col, text_col), word_tokens, length, anchor, "repeated_phrases")
-    joined = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-1)),
-                               "_key": F.xxhash64(text_col)}).join(repeats, ["_id", "_key"], "left")
+    texts = keyed(docs, id_col, text_col)
+    repeats = repeated_starts(texts, text_col, word_tokens, length, anchor, "repeated_phrases")
+    joined = texts.join(repeats, ["_id", "_key"], "left")
 
     def cut(batch: pa.RecordBatch) -> list:
         edge, start, n = run_lists(batch, "repeats")

@@ -74,11 +74,11 @@ def anchored_runs(tokens: np.ndarray, at: np.ndarray, length: int, anchor: int)
             yield text[first], first + p - at[text[first]], last - first + 1, heads[where[first]], span
 
 
-def _runs(tokens_of: Tokens, length: int, anchor: int):
+def _runs(tokens_of: Tokens, length: int, anchor: int, text_col: str):
     def run(batches):
         for batch in batches:
             ids, keys = batch.column("_id"), batch.column("_key")
-            for i, data, at in slices(texts_of(batch, "_text")):
+            for i, data, at in slices(texts_of(batch, text_col)):
                 for text, start, n, head, span in anchored_runs(*tokens_of(data, at), length, anchor):
                     rows = pa.array(text + i)
                     yield pa.RecordBatch.from_arrays(
@@ -88,7 +88,7 @@ def _runs(tokens_of: Tokens, length: int, anchor: int):
     return run
 
 
-def _windows(tokens_of: Tokens, length: int):
+def _windows(tokens_of: Tokens, length: int, text_col: str):
     """One row for each window of the runs in ``probes``: its content's hash with its run's anchor."""
     def run(batches):
         for batch in batches:
@@ -98,7 +98,7 @@ def _windows(tokens_of: Tokens, length: int):
             begins, counts, anchors, done = (flat.field(i).to_numpy(zero_copy_only=False)
                                              for i in range(4))
             edge = np.concatenate([[0], np.cumsum(per_text)])
-            for i, data, at in slices(texts_of(batch, "_text")):
+            for i, data, at in slices(texts_of(batch, text_col)):
                 tokens, first = tokens_of(data, at)
                 rows = np.arange(edge[i], edge[i + len(at) - 1])
                 owner = np.searchsorted(edge, rows, side="right") - 1
@@ -122,23 +122,29 @@ def _windows(tokens_of: Tokens, length: int):
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``_id``, ``_key`` and ``_text``: rows that agree in id and text share a key, so repeated ids,
+    """``docs`` with ``_id`` and ``_key``: rows that agree in id and text share a key, so repeated ids,
     missing ids and repeated rows join without multiplying."""
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("_id"),
-                       F.xxhash64(F.col(text_col)).alias("_key"), F.col(text_col).alias("_text"))
+    return docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-1)),
+                             "_key": F.xxhash64(F.col(text_col))})
 
 
-def repeated_starts(texts: DataFrame, tokens_of: Tokens, length: int, anchor: int, job: str) -> DataFrame:
+def repeated_starts(texts: DataFrame, text_col: str, tokens_of: Tokens, length: int, anchor: int,
+                    job: str) -> DataFrame:
     """For each text of ``keyed()`` with repeated windows: ``_id``, ``_key`` and ``repeats``, a list of
-    (start, n): the windows at ``start`` .. ``start + n - 1`` also start elsewhere."""
-    runs = texts.mapInArrow(_runs(tokens_of, length, anchor),
+    (start, n): the windows at ``start`` .. ``start + n - 1`` also start elsewhere.
+
+    The small tables of shared anchors and spans are written before the joins, so that Spark can split
+    an anchor or span that very many texts share.  ``texts`` is joined with all its columns: a caller
+    that joins the result with the same ``texts`` reuses that shuffle.
+    """
+    runs = texts.select("_id", "_key", text_col).mapInArrow(_runs(tokens_of, length, anchor, text_col),
                             "_id long, _key long, start long, n int, anchor long, span long")
-    shared = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), F.min("span").alias("a"),
+    shared = written(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), F.min("span").alias("a"),
                                          F.max("span").alias("b"))
-              .where("rows > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")))
+                     .where("rows > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")), job)
     found = written(runs.join(shared, "anchor"), job)
-    spans = (found.where("mixed").groupBy("anchor", "span")
-             .agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("_id", "_key", "start")).alias("first")))
+    spans = written(found.where("mixed").groupBy("anchor", "span").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct("_id", "_key", "start")).alias("first")), job)
     run = F.struct("start", "n")
     marked = (found.join(spans, ["anchor", "span"], "left")
               .withColumn("settled", ~F.col("mixed") | (F.col("rows") > 1))
@@ -148,7 +154,7 @@ def repeated_starts(texts: DataFrame, tokens_of: Tokens, length: int, anchor: in
         F.collect_list(F.when(F.col("probe"), F.struct("start", "n", F.col("anchor").bitwiseAND(0x7FFFFFFF).cast("int").alias("head"),
                                                        "settled"))).alias("probes")), job)
     windows = (texts.join(by_text.where(F.size("probes") > 0).select("_id", "_key", "probes"), ["_id", "_key"])
-               .mapInArrow(_windows(tokens_of, length),
+               .mapInArrow(_windows(tokens_of, length, text_col),
                            "_id long, _key long, start long, content long, head int, settled boolean"))
     again = (windows.groupBy("content", "head").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
              .select("content", "head"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
 from ledgerlake.llm.frames import add_columns, ready, texts_of
 from ledgerlake.llm.repeated_windows import byte_tokens, covered, keyed, repeated_starts
@@ -22,19 +21,20 @@ def run_lists(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarra
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200, anchor: int = 80, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
+                         text_col: str = "text", as_text: bool = False) -> DataFrame:
     """Remove each UTF-8 byte covered by a ``length``-byte string that also starts anywhere else, in the
     same text or another.  Strings are judged on the input, never on what is left.
 
-    Returns all columns of ``docs`` with ``kept`` (the remaining bytes, joined), ``n_bytes``,
+    Returns all columns of ``docs`` with ``kept`` (the remaining bytes, joined; if ``as_text``, a string without the
+    characters that a cut broke), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (maximal removed runs); those four names replace columns of the same
     name.  A null or empty text keeps nothing and counts 0; a text shorter than ``length`` stays whole;
     repeated rows remove each other, as each holds the other's strings.
     """
     ready(docs.sparkSession)
-    repeats = repeated_starts(keyed(docs, id_col, text_col), byte_tokens, length, anchor, "repeated_text")
-    joined = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-1)),
-                               "_key": F.xxhash64(text_col)}).join(repeats, ["_id", "_key"], "left")
+    texts = keyed(docs, id_col, text_col)
+    repeats = repeated_starts(texts, text_col, byte_tokens, length, anchor, "repeated_text")
+    joined = texts.join(repeats, ["_id", "_key"], "left")
 
     def cut(batch: pa.RecordBatch) -> list:
         texts = texts_of(batch, text_col)
@@ -53,8 +53,10 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, anchor: int = 80, i
             kept.append(np.frombuffer(raw, np.uint8)[~gone].tobytes())
             removed.append(int(gone.sum()))
             spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-        return [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))]
+        if as_text:
+            kept = [k.decode(errors="ignore") for k in kept]
+        return [pa.array(kept, pa.string() if as_text else pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))]
 
-    return add_columns(joined, [StructField("kept", BinaryType()), StructField("n_bytes", LongType()),
+    return add_columns(joined, [StructField("kept", StringType() if as_text else BinaryType()), StructField("n_bytes", LongType()),
                                 StructField("n_removed", LongType()), StructField("n_spans", LongType())],
                        cut, drop=("_id", "_key", "repeats"))
