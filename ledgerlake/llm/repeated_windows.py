@@ -137,27 +137,26 @@ def repeated_starts(texts: DataFrame, text_col: str, tokens_of: Tokens, length:
     an anchor or span that very many texts share.  ``texts`` is joined with all its columns: a caller
     that joins the result with the same ``texts`` reuses that shuffle.
     """
-    runs = texts.select("_id", "_key", text_col).mapInArrow(_runs(tokens_of, length, anchor, text_col),
-                            "_id long, _key long, start long, n int, anchor long, span long")
-    shared = written(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), F.min("span").alias("a"),
-                                         F.max("span").alias("b"))
-                     .where("rows > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")), job)
+    runs = texts.select("_id", "_key", text_col).mapInArrow(
+        _runs(tokens_of, length, anchor, text_col), "_id long, _key long, start long, n int, anchor long, span long")
+    rows = F.count(F.lit(1)).alias("rows")
+    shared = written(runs.groupBy("anchor").agg(rows).where("rows > 1").select("anchor"), job)
     found = written(runs.join(shared, "anchor"), job)
-    spans = written(found.where("mixed").groupBy("anchor", "span").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.struct("_id", "_key", "start")).alias("first")), job)
-    run = F.struct("start", "n")
-    marked = (found.join(spans, ["anchor", "span"], "left")
-              .withColumn("settled", ~F.col("mixed") | (F.col("rows") > 1))
-              .withColumn("probe", F.col("mixed") & (F.col("first") == F.struct("_id", "_key", "start"))))
+    spans = written(found.groupBy("anchor", "span").agg(rows, F.min(F.struct("_id", "_key", "start")).alias("first")), job)
+    # Only under an anchor with several spans can single windows still agree where spans don't.
+    several = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).where("spans > 1")
+    spans = written(spans.join(several, "anchor", "left"), job)
+    marked = (found.join(spans, ["anchor", "span"])
+              .withColumn("settled", F.col("rows") > 1)
+              .withColumn("probe", F.col("spans").isNotNull() & (F.col("first") == F.struct("_id", "_key", "start"))))
+    probe = F.struct("start", "n", F.col("anchor").bitwiseAND(0x7FFFFFFF).cast("int").alias("head"), "settled")
     by_text = written(marked.where("settled or probe").groupBy("_id", "_key").agg(
-        F.collect_list(F.when(F.col("settled"), run)).alias("whole"),
-        F.collect_list(F.when(F.col("probe"), F.struct("start", "n", F.col("anchor").bitwiseAND(0x7FFFFFFF).cast("int").alias("head"),
-                                                       "settled"))).alias("probes")), job)
+        F.collect_list(F.when(F.col("settled"), F.struct("start", "n"))).alias("whole"),
+        F.collect_list(F.when(F.col("probe"), probe)).alias("probes")), job)
     windows = (texts.join(by_text.where(F.size("probes") > 0).select("_id", "_key", "probes"), ["_id", "_key"])
                .mapInArrow(_windows(tokens_of, length, text_col),
                            "_id long, _key long, start long, content long, head int, settled boolean"))
-    again = (windows.groupBy("content", "head").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-             .select("content", "head"))
+    again = windows.groupBy("content", "head").agg(rows).where("rows > 1").select("content", "head")
     single = (windows.where("not settled").join(again, ["content", "head"]).groupBy("_id", "_key")
               .agg(F.collect_list(F.struct("start", F.lit(1).alias("n"))).alias("single")))
     none = F.array().cast("array<struct<start:long,n:int>>")

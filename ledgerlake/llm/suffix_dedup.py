@@ -20,7 +20,7 @@ def run_lists(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarra
             flat.field(1).to_numpy(zero_copy_only=False))
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200, anchor: int = 80, id_col: str = "doc_id",
+def remove_repeated_text(docs: DataFrame, length: int = 200, anchor: int = 112, id_col: str = "doc_id",
                          text_col: str = "text", as_text: bool = False) -> DataFrame:
     """Remove each UTF-8 byte covered by a ``length``-byte string that also starts anywhere else, in the
     same text or another.  Strings are judged on the input, never on what is left.
