@@ -15,6 +15,10 @@ JSON_INTEGER = "BIGINT"
 JSON_TEXT = "STRING"
 JSON_BOOLEAN = "BOOLEAN"
 JSON_NULL = "VOID"
+# A list of strings, and the empty list.
+STRING_LISTS = ("ARRAY<STRING>", "ARRAY<VOID>")
+# A whole date, and with it possibly a time and an offset; "10:30" or "2024" alone is no timestamp.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 
 
 def _path(field: str) -> str:
@@ -68,6 +72,11 @@ def integer(v: Column, name: str, types: Column | None = None) -> Column:
     return F.when(_t(v, name, types) == JSON_INTEGER, F.variant_get(v, _path(name), "bigint"))
 
 
+def small_integer(v: Column, name: str, types: Column | None = None) -> Column:
+    """Field value when it is a JSON integer that fits an int, else null."""
+    return integer(v, name, types).try_cast("int")
+
+
 def is_true(v: Column, name: str, types: Column | None = None) -> Column:
     """True only when the field is the JSON literal true."""
     return F.coalesce((_t(v, name, types) == JSON_BOOLEAN) & F.variant_get(v, _path(name), "boolean"),
@@ -86,15 +95,16 @@ def number_as_decimal(v: Column, name: str, dtype: str = "decimal(18,4)", types:
 
 def string_list(v: Column, name: str) -> Column:
     """A JSON list of strings, else null."""
-    return F.when(field_type(v, name).startswith("ARRAY"), F.try_variant_get(v, _path(name), "array<string>"))
+    return F.when(field_type(v, name).isin(*STRING_LISTS), F.try_variant_get(v, _path(name), "array<string>"))
 
 
 def timestamp_text(v: Column, name: str) -> Column:
     """An ISO-8601 timestamp given as text, read as UTC; null when absent or unparsable."""
-    return F.try_to_timestamp(text(v, name))
+    value = text(v, name)
+    return F.when(F.regexp_like(value, F.lit(ISO_TIMESTAMP)), F.try_to_timestamp(value))
 
 
 def parse_string_list(text_col: Column) -> Column:
     """JSON text holding a list of strings, as array<string>; null when it is anything else."""
     v = F.try_parse_json(text_col)
-    return F.when(F.schema_of_variant(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<string>"))
+    return F.when(F.schema_of_variant(v).isin(*STRING_LISTS), F.try_variant_get(v, "$", "array<string>"))

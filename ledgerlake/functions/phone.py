@@ -16,7 +16,7 @@ def national_part(raw: Column) -> Column:
 
 def is_mobile(raw: Column) -> Column:
     """A valid mobile is 5 followed by nine more digits once the prefix is dropped."""
-    return F.coalesce(F.regexp_like(national_part(raw), F.lit(r"^5[0-9]{9}$")), F.lit(False))
+    return F.coalesce(F.regexp_like(national_part(raw), F.lit(r"^5[0-9]{9}\z")), F.lit(False))
 
 
 def normalized(raw: Column) -> Column:

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 
 def upper_plain(c: Column) -> Column:
-    """Upper-case letter by letter with no locale rules (i and ı both give I)."""
-    return F.upper(c)
+    """Upper-case letter by letter with no locale rules (i and ı both give I).  A letter whose upper case is more than
+    one letter, such as ß, stays."""
+    whole = F.upper(c)
+    single = F.array_join(F.transform(F.split(c, ""), lambda x: F.when(
+        F.char_length(F.upper(x)) == F.char_length(x), F.upper(x)).otherwise(x)), "")
+    return F.when(F.char_length(whole) == F.char_length(c), whole).otherwise(single)
 
 
 def lower_plain(c: Column) -> Column:
-    """Lower-case letter by letter with no locale rules."""
-    return F.lower(c)
+    """Lower-case letter by letter with no locale rules (İ gives i, not an i with a further dot)."""
+    return F.lower(F.replace(c, F.lit("İ"), F.lit("i")))
 
 
 def strip_prefix(c: Column, prefix: str) -> Column:
@@ -23,7 +27,7 @@ def strip_prefix(c: Column, prefix: str) -> Column:
 
 def contains_ci(c: Column, needle: str) -> Column:
     """Case-insensitive substring test with SQL LIKE semantics for % and _ in ``needle``."""
-    return lower_plain(c).like("%" + needle.lower() + "%")
+    return lower_plain(c).like("%" + needle.replace("İ", "i").lower() + "%")
 
 
 def path_only(path: Column) -> Column:

@@ -43,7 +43,7 @@ INVOICE_RULES = Rules(integers=("_key", "_level1", "_key_scf_carikart"),
 ENTITY_OF_SERVICE = {ACCOUNT_SERVICE: "account", STOCK_SERVICE: "stock", INVOICE_SERVICE: "invoice"}
 RULES = {"account": ACCOUNT_RULES, "stock": STOCK_RULES, "invoice": INVOICE_RULES}
 
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _missing(rec: Column, f: str, types: Column | None = None) -> Column:
@@ -60,7 +60,7 @@ def amount(rec: Column, f: str, types: Column | None = None) -> Column:
 
 def date_value(rec: Column, f: str, types: Column | None = None) -> Column:
     s = J.text(rec, f, types)
-    return F.when(F.regexp_like(s, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(F.regexp_like(s, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def flag(rec: Column, f: str = "aktif", types: Column | None = None) -> Column:
@@ -89,8 +89,9 @@ def record_errors(rec: Column, rules: Rules, types: Column | None = None) -> Col
         return J.field_type(rec, f) if types is None else types.getField(f)
 
     for f in rules.integers:
+        value = J.small_integer(rec, f, types) if f == "_level1" else J.integer(rec, f, types)
         checks += [F.when(~present(f), F.lit("missing:" + f)),
-                   F.when(present(f) & (jtype(f) != J.JSON_INTEGER), F.lit("type:" + f))]
+                   F.when(present(f) & value.isNull(), F.lit("type:" + f))]
     for f, limit in rules.texts.items():
         s = J.text(rec, f, types)
         checks += [F.when(~present(f), F.lit("missing:" + f)),
@@ -142,8 +143,8 @@ def _ts_text(rec: Column, f: str) -> Column:
 def account_fields(rec: Column) -> list[Column]:
     """Typed account columns of a valid account record (ERP field names mapped to ours)."""
     return [
-        J.integer(rec, "_key").alias("erp_key"), J.integer(rec, "_level1").cast("int").alias("company"),
-        J.integer(rec, "_level2").cast("int").alias("period"),
+        J.integer(rec, "_key").alias("erp_key"), J.small_integer(rec, "_level1").alias("company"),
+        J.small_integer(rec, "_level2").alias("period"),
         J.text(rec, "carikartkodu").alias("code"), J.text(rec, "unvan").alias("name"),
         J.text(rec, "carikarttipi").alias("type"), J.text(rec, "verginumarasi").alias("tax_number"),
         J.text(rec, "vergidairesi").alias("tax_office"), J.integer(rec, "_key_sis_bolge").alias("region_key"),
@@ -157,8 +158,8 @@ def account_fields(rec: Column) -> list[Column]:
 def stock_fields(rec: Column) -> list[Column]:
     zero = F.lit(0).cast("decimal(18,4)")
     return [
-        J.integer(rec, "_key").alias("erp_key"), J.integer(rec, "_level1").cast("int").alias("company"),
-        J.integer(rec, "_level2").cast("int").alias("period"),
+        J.integer(rec, "_key").alias("erp_key"), J.small_integer(rec, "_level1").alias("company"),
+        J.small_integer(rec, "_level2").alias("period"),
         J.text(rec, "stokkartkodu").alias("code"), J.text(rec, "stokkartadi").alias("name"),
         J.text(rec, "stokkarttipi").alias("type"),
         F.coalesce(J.number_as_decimal(rec, "kdvorani"), zero).alias("vat_rate"),
@@ -172,8 +173,8 @@ def stock_fields(rec: Column) -> list[Column]:
 
 def invoice_fields(rec: Column) -> list[Column]:
     return [
-        J.integer(rec, "_key").alias("erp_key"), J.integer(rec, "_level1").cast("int").alias("company"),
-        J.integer(rec, "_level2").cast("int").alias("period"),
+        J.integer(rec, "_key").alias("erp_key"), J.small_integer(rec, "_level1").alias("company"),
+        J.small_integer(rec, "_level2").alias("period"),
         J.text(rec, "faturafisnumarasi").alias("number"), date_value(rec, "faturafistarihi").alias("invoice_date"),
         J.integer(rec, "_key_scf_carikart").alias("account_key"),
         amount(rec, "toplamtutar").alias("total"), amount(rec, "kdvtoplami").alias("vat_total"),

@@ -147,11 +147,11 @@ def sync_stats(replies: DataFrame, checked: DataFrame) -> DataFrame:
     end_at = F.col("started_at") + F.make_dt_interval(secs=F.col("seconds").cast("decimal(18,6)"))
     per_call = facts.groupBy(*grp, "call_id").agg(
         F.sum("n").alias("n"), F.sum(F.coalesce(F.col("n_ok"), F.lit(0))).alias("n_ok"),
-        F.min("started_at").alias("_first"), F.max(end_at).alias("_end"),
+        F.min("started_at").alias("_first"), F.max(F.struct("started_at", end_at.alias("ended_at"))).alias("_last"),
         F.max_by("accepted", "attempt").alias("last_ok"))
     agg = per_call.groupBy(*grp).agg(
         F.sum("n").cast("bigint").alias("total"), F.sum("n_ok").cast("bigint").alias("synced"),
-        F.min("_first").alias("_first"), F.max("_end").alias("_end"), F.bool_and("last_ok").alias("module_ok"))
+        F.min("_first").alias("_first"), F.max("_last")["ended_at"].alias("_end"), F.bool_and("last_ok").alias("module_ok"))
     kinds = (checked.select(*grp, F.explode("errors").alias("e")).groupBy(*grp)
              .agg(F.collect_set("e").alias("errors")))
     session = Window.partitionBy("tenant_id", "session_id")

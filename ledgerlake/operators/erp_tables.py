@@ -105,7 +105,7 @@ def integrity_report(accounts: DataFrame, invoices: DataFrame, lines: DataFrame,
     acc_t = g.groupBy("tenant_id").agg(
         F.sum("_a").alias("a_rows"), F.sum("_miss").alias("a_missing_required"), F.sum("_bt").alias("a_bad_type"),
         F.sum("_bs").alias("a_bad_sync_status"),
-        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_a") > 1), F.col("_a")).otherwise(0))
+        F.sum(F.when(F.col("_key").isNotNull() & F.col("company").isNotNull() & (F.col("_a") > 1), F.col("_a")).otherwise(0))
         .alias("a_duplicate_key"),
         # a reference matches only a stored account with the same non-null company and key
         F.sum(F.when(F.col("_key").isNull() | F.col("company").isNull() | (F.col("_a") == 0), F.col("_r"))
@@ -125,7 +125,8 @@ def integrity_report(accounts: DataFrame, invoices: DataFrame, lines: DataFrame,
         *[F.sum(c).alias(c) for c in ("_v", "_miss", "_bt", "_bs", "_l", "_rep")])
     k = h.groupBy("tenant_id", "_key").agg(
         F.sum("_v").alias("_v"), F.sum("_miss").alias("_miss"), F.sum("_bt").alias("_bt"), F.sum("_bs").alias("_bs"),
-        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_v") > 1), F.col("_v")).otherwise(0)).alias("_dup"),
+        F.sum(F.when(F.col("_key").isNotNull() & F.col("company").isNotNull() & (F.col("_v") > 1), F.col("_v"))
+              .otherwise(0)).alias("_dup"),
         F.sum("_l").alias("_l"), F.sum("_rep").alias("_rep"))
     inv_t = k.groupBy("tenant_id").agg(
         F.sum("_v").alias("i_rows"), F.sum("_miss").alias("i_missing_required"), F.sum("_bt").alias("i_bad_type"),
@@ -238,7 +239,7 @@ def parse_account_ops(requests: DataFrame) -> DataFrame:
     return (r.withColumn("record", rec)
             .withColumn("op", J.text(F.col("_v"), "op"))
             .withColumn("erp_key", J.integer(F.col("record"), "_key"))
-            .withColumn("company", J.integer(F.col("record"), "_level1").cast("int")))
+            .withColumn("company", J.small_integer(F.col("record"), "_level1")))
 
 
 def apply_batch(requests: DataFrame, accounts: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
@@ -294,13 +295,17 @@ def _apply_to_accounts(accounts: DataFrame, applied: DataFrame, as_of: Column) -
     for c in accounts.columns:
         fld = next((f for f, col in ACCOUNT_RECORD_FIELDS.items() if col == c), None)
         if c == "active":
-            supplied = J.field_type(F.col("record"), "aktif").isNotNull()
+            value = _record_value(F.col("record"), "aktif", c, None)
+            supplied = J.field_type(F.col("record"), "aktif").isNotNull() & value.isNotNull()
             cols.append(F.when(F.col("op") == "delete", F.lit(False))
-                        .when((F.col("op") == "update") & supplied, _record_value(F.col("record"), "aktif", c, None))
+                        .when((F.col("op") == "update") & supplied, value)
                         .otherwise(F.col(c)).alias(c))
         elif fld is not None:
-            supplied = (F.col("op") == "update") & J.field_type(F.col("record"), fld).isNotNull()
-            cols.append(F.when(supplied, _record_value(F.col("record"), fld, c, schema[c].dataType))
+            # A value of the wrong type is not supplied; a JSON null clears a column that may be empty.
+            value = _record_value(F.col("record"), fld, c, schema[c].dataType)
+            cleared = F.lit(c not in ACCOUNT_REQUIRED) & (J.field_type(F.col("record"), fld) == J.JSON_NULL)
+            supplied = (F.col("op") == "update") & (value.isNotNull() | F.coalesce(cleared, F.lit(False)))
+            cols.append(F.when(supplied, value)
                         .otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
             cols.append(F.when(F.col("_hit"), as_of).otherwise(F.col(c)).alias(c))
@@ -316,7 +321,7 @@ def _apply_to_accounts(accounts: DataFrame, applied: DataFrame, as_of: Column) -
         elif c == "id":
             new_cols.append(stable_id(*[F.col(k) for k in key]).alias("id"))
         elif c == "period":
-            new_cols.append(J.integer(F.col("record"), "_level2").cast("int").alias(c))
+            new_cols.append(J.small_integer(F.col("record"), "_level2").alias(c))
         elif fld is not None:
             new_cols.append(_record_value(F.col("record"), fld, c, schema[c].dataType).alias(c))
         elif c in ("created_at", "updated_at"):

@@ -148,8 +148,7 @@ def einvoice_documents(invoices: DataFrame, lines: DataFrame, accounts: DataFram
                 .alias("_account")))
     ten = tenants.select("tenant_id", F.struct(F.col("name").alias("Name"), F.col("tax_number").alias("TaxID"))
                          .alias("_tenant"))
-    inv = (invoices.where(F.col("erp_key").isNotNull())
-           .join(acc, ["tenant_id", "company", "account_key"], "left")
+    inv = (invoices.join(acc, ["tenant_id", "company", "account_key"], "left")
            .join(ten, "tenant_id", "left")
            .join(grouped, (invoices.tenant_id == grouped.tenant_id) & (F.col("erp_key") == grouped.invoice_key), "left")
            .drop(grouped.tenant_id))

@@ -82,7 +82,7 @@ def sms_cost_per_tenant(messages: DataFrame) -> DataFrame:
 
 
 def _second_token(text: Column) -> Column:
-    return F.get(F.split(F.trim(text), r"\s+"), 1)
+    return F.nullif(F.get(F.split(F.trim(text), r"\s+"), 1), F.lit(""))
 
 
 def gateway_outcomes(messages: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def gateway_balance(calls: DataFrame) -> DataFrame:
             .select("call_id", "attempt", "tenant_id", "body").dropDuplicates(["call_id", "attempt"]))
     ok = b.startswith("00")
     amount = _second_token(b)
-    value = F.when(F.regexp_like(amount, F.lit(r"^-?[0-9]+(\.[0-9]+)?$")), amount.try_cast("decimal(18,4)"))
+    value = F.when(F.regexp_like(amount, F.lit(r"^-?[0-9]+(\.[0-9]+)?\z")), amount.try_cast("decimal(18,4)"))
     return rows.select("call_id", "attempt", "tenant_id", ok.alias("success"),
                        F.when(ok, F.coalesce(value, F.lit(0).cast("decimal(18,4)"))).alias("balance"),
                        F.when(~ok, b).alias("code"),

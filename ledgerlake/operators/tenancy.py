@@ -21,10 +21,12 @@ from ledgerlake.functions.text import lower_plain, stable_id
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.requests import body, requests_of
 
-SUBDOMAIN_PATTERN = r"^[a-z0-9çğıöşü]([a-z0-9çğıöşü-]{1,61})[a-z0-9çğıöşü]$"
+SUBDOMAIN_PATTERN = r"^[a-z0-9çğıöşü]([a-z0-9çğıöşü-]{1,61})[a-z0-9çğıöşü]\z"
 TRIAL_DAYS = 14
 SUBSCRIPTION_DAYS = 30
 MAX_TRIAL_EXTENSIONS = 2
+# More days than this in one request are a mistake, and two such extensions still give a date that can be stored.
+MAX_EXTENSION_DAYS = 1_000_000
 
 
 def clean_subdomain(raw: Column) -> Column:
@@ -40,7 +42,7 @@ def clean_tax_number(raw: Column) -> Column:
 
 
 def tax_number_ok(clean: Column) -> Column:
-    return F.coalesce(F.regexp_like(clean, F.lit(r"^[0-9]{10,11}$")), F.lit(False))
+    return F.coalesce(F.regexp_like(clean, F.lit(r"^[0-9]{10,11}\z")), F.lit(False))
 
 
 def onboard_tenants(api_requests: DataFrame, tenants: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
@@ -92,8 +94,7 @@ def onboard_tenants(api_requests: DataFrame, tenants: DataFrame, as_of: Column)
 PATCH_FIELDS = ("name", "subdomain", "tax_number", "timezone")
 
 
-def update_tenants(api_requests: DataFrame, tenants: DataFrame, spark_checkpoint: bool = True,
-                   max_rounds: int = 32) -> tuple[DataFrame, DataFrame]:
+def update_tenants(api_requests: DataFrame, tenants: DataFrame, spark_checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
     """Apply tenant patches and suspensions in seq order.
 
     Returns (request outcomes, tenants after all requests).  A patch is refused as a whole when
@@ -125,7 +126,7 @@ def update_tenants(api_requests: DataFrame, tenants: DataFrame, spark_checkpoint
                             lower_plain(F.col("subdomain")).alias("subdomain"))
     spark = api_requests.sparkSession
     refused = moves.limit(0).select("request_id")
-    for _ in range(max_rounds):
+    while True:
         applied_moves = moves.join(refused, "request_id", "left_anti")
         events = stored.unionByName(applied_moves.select("tenant_id", "seq", "subdomain"))
         nxt = Window.partitionBy("tenant_id").orderBy("seq")
@@ -139,8 +140,6 @@ def update_tenants(api_requests: DataFrame, tenants: DataFrame, spark_checkpoint
         if clash.exceptAll(refused).isEmpty() and refused.exceptAll(clash).isEmpty():
             break
         refused = clash
-    else:
-        raise RuntimeError("subdomain conflicts did not settle")
     refused = refused.withColumn("_taken", F.lit(True))
     p = p.join(refused, "request_id", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_taken").isNotNull(), F.lit("subdomain_taken")))
@@ -218,7 +217,7 @@ def extend_trials(api_requests: DataFrame, tenants: DataFrame, as_of: Column) ->
                        F.coalesce(F.col("trial_extended_count"), F.lit(0)).alias("_used"), F.lit(True).alias("_known"))
     r = r.join(t, "tenant_id", "left").withColumn(
         "days", F.when(days_present, days).otherwise(F.lit(14)))
-    check = (F.when(F.col("body_v").isNull() | (days_present & ~F.coalesce(days > 0, F.lit(False))), "bad_request")
+    check = (F.when(F.col("body_v").isNull() | (days_present & ~F.coalesce(days.between(1, MAX_EXTENSION_DAYS), F.lit(False))), "bad_request")
              .when(F.col("_known").isNull(), "unknown_tenant")
              .when(~F.col("is_trial"), "not_trial"))
     r = r.withColumn("_check", check)
@@ -349,7 +348,7 @@ EXEMPT_PREFIXES = ("/health", "/metrics", "/docs", "/openapi.json", "/redoc", "/
 # Host labels that never name a tenant.
 RESERVED_LABELS = ("www", "api", "admin")
 UUID_PATTERN = (r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}"
-                r"-[0-9a-fA-F]{12})$")
+                r"-[0-9a-fA-F]{12})\z")
 
 
 def _hex_id(c: Column) -> Column:

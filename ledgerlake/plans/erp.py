@@ -178,11 +178,11 @@ def master_data_sync_run(spark: SparkSession, folder: str) -> DataFrame:
     (calls,) = tables(spark, folder, "connector_calls")
     records, _ = S.landed_records(calls, list(P.CODE_TABLE_SERVICES), dedupe=False)
     rec = F.col("record")
-    ok = (J.integer(rec, "_key").isNotNull() & J.integer(rec, "_level1").isNotNull() & J.text(rec, "kod").isNotNull()
+    ok = (J.integer(rec, "_key").isNotNull() & J.small_integer(rec, "_level1").isNotNull() & J.text(rec, "kod").isNotNull()
           & (J.field_type(rec, "aktif").isNull() | flag(rec).isNotNull()))
     typed = records.where(ok).select(
         "tenant_id", F.col("service").alias("code_table"), J.integer(rec, "_key").alias("erp_key"),
-        J.integer(rec, "_level1").cast("int").alias("company"), J.text(rec, "kod").alias("code"),
+        J.small_integer(rec, "_level1").alias("company"), J.text(rec, "kod").alias("code"),
         J.text(rec, "ad").alias("name"), flag(rec).alias("active"), "started_at", "position")
     rows = S.winners(typed, ["tenant_id", "code_table", "erp_key", "company"], ["started_at", "position"])
     outputs = {t: rows.where(F.col("code_table") == t) for t in P.CODE_TABLE_SERVICES}

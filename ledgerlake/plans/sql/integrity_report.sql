@@ -9,7 +9,7 @@ WITH checks AS (
     WHERE tenant_id NOT IN (SELECT tenant_id FROM tenants)
   UNION ALL SELECT 'accounts', 'duplicate_key', tenant_id FROM (
     SELECT tenant_id, count(*) OVER (PARTITION BY tenant_id, erp_key, company) AS n FROM accounts
-    WHERE erp_key IS NOT NULL) WHERE n > 1
+    WHERE erp_key IS NOT NULL AND company IS NOT NULL) WHERE n > 1
   UNION ALL SELECT 'invoices', 'missing_required', tenant_id FROM invoices
     WHERE number IS NULL OR invoice_date IS NULL OR account_key IS NULL OR total IS NULL OR vat_total IS NULL
        OR type IS NULL
@@ -20,7 +20,7 @@ WITH checks AS (
     WHERE tenant_id NOT IN (SELECT tenant_id FROM tenants)
   UNION ALL SELECT 'invoices', 'duplicate_key', tenant_id FROM (
     SELECT tenant_id, count(*) OVER (PARTITION BY tenant_id, erp_key, company) AS n FROM invoices
-    WHERE erp_key IS NOT NULL) WHERE n > 1
+    WHERE erp_key IS NOT NULL AND company IS NOT NULL) WHERE n > 1
   UNION ALL SELECT 'invoices', 'orphan_account', i.tenant_id FROM invoices i
     WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.tenant_id = i.tenant_id AND a.company = i.company
                       AND a.erp_key = i.account_key)

@@ -85,10 +85,10 @@ def company_period_flatten(calls: DataFrame) -> DataFrame:
             .select("tenant_id", F.explode(F.try_variant_get(F.col("reply"), "$.result", "array<variant>"))
                     .alias("c")))
     per = comp.select(
-        "tenant_id", J.integer(F.col("c"), "firmakodu").cast("int").alias("company"),
+        "tenant_id", J.small_integer(F.col("c"), "firmakodu").alias("company"),
         F.variant_get(F.col("c"), "$.firmaadi", "string").alias("company_name"),
         F.explode(F.try_variant_get(F.col("c"), "$.donemler", "array<variant>")).alias("p"))
     return per.select(
         "tenant_id", "company", "company_name",
-        J.integer(F.col("p"), "donemkodu").cast("int").alias("period"),
+        J.small_integer(F.col("p"), "donemkodu").alias("period"),
         F.coalesce(F.try_variant_get(F.col("p"), "$.ontanimli", "boolean"), F.lit(False)).alias("is_default"))
