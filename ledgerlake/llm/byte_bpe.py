@@ -33,7 +33,7 @@ class PieceIds(dict):
     Keys are stretches between single spaces with a space in front, or any other text of whole matches.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, limit: int = 300_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, limit: int = 600_000) -> None:
         super().__init__()
         self.ranks, self.limit, self.split = ranks, limit, regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -44,27 +44,35 @@ class PieceIds(dict):
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = np.array([i for match in self.split(text) for i in self.encode(match.encode())], "<u4").tobytes()
         if len(self) >= self.limit:
             self.clear()
+        matches = self.split(text)
+        if len(matches) > 1:
+            ids = b"".join([self[m] for m in matches])
+        else:
+            ids = b"".join([i.to_bytes(4, "little") for m in matches for i in self.encode(m.encode())])
         self[text] = ids
         return ids
 
     def merge(self, piece: bytes) -> list[int]:
         """The definition: join the adjacent pair of lowest rank until no pair is a token."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(itertools.pairwise(parts)))
-            if rank == 1 << 62:
-                break
+        parts, rank, none = [piece[i:i + 1] for i in range(len(piece))], self.ranks.get, 1 << 62
+        near = [rank(a + b, none) for a, b in itertools.pairwise(parts)]
+        while near and (least := min(near)) < none:
+            i = near.index(least)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del near[i]
+            if i:
+                near[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(near):
+                near[i] = rank(parts[i] + parts[i + 1], none)
         return [self.ranks[p] for p in parts]
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens can stand side by side in an encoding: merging their bytes gives them back."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= 4 * self.limit:
+            if len(self.pairs) >= self.limit:
                 self.pairs.clear()
             known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
             self.pairs[left, right] = known
