@@ -21,12 +21,17 @@ from ledgerlake.llm.frames import ready, texts_of, written
 class WordIds(dict):
     """Ids of the white-space separated words seen so far, as little-endian 32-bit integers.
 
-    For vocabularies that drop white space and never merge across it, a text's ids are its words' ids in a row.  At
-    ``limit`` words the memory starts anew."""
+    For vocabularies that ignore case, drop white space and close each word with a suffix, a text's ids are its words'
+    ids in a row, and a full stop or comma after a word has ids of its own.  At ``limit`` words the memory starts anew.
+    """
 
-    def __init__(self, path: str, limit: int = 300_000) -> None:
+    def __init__(self, path: str, limit: int = 700_000) -> None:
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are new, all at once."""
@@ -34,11 +39,29 @@ class WordIds(dict):
         if len(self) + len(new) > self.limit:
             self.clear()
             new = list(words)
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False),
-                               strict=True):
-                self[word] = np.array(e.ids, "<u4").tobytes()
+        # Lower-casing may make a letter and a mark of one letter; such words stay as they are.
+        plain_word = lambda w: w.decode().lower().isalpha()
+        stems = {}
+        for w in new:
+            low = w.lower()
+            stems[w] = (low[:-1], low[-1:]) if low[-1:] in (b".", b",") and plain_word(low[:-1]) else (low, b"")
+        plain, odd = [], []
+        for stem in {x for pair in stems.values() for x in pair if x and x not in self}:
+            (plain if plain_word(stem) else odd).append(stem)
+        for i in range(0, len(plain), 500):
+            part = plain[i:i + 500]
+            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            if len(ends) != len(part):  # a letter whose lower case is more than a letter
+                odd += part
+                continue
+            packed = ids.tobytes()
+            self.update(zip(part, (packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)), strict=True))
+        for stem, e in zip(odd, self.tokenizer.encode_batch_fast([w.decode() for w in odd], add_special_tokens=False),
+                           strict=True):
+            self[stem] = np.array(e.ids, "<u4").tobytes()
+        for w, (stem, mark) in stems.items():
+            self[w] = self[stem] + self[mark] if mark else self[stem]
 
 
 @lru_cache(maxsize=2)
