@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.frames import ready, texts_of, written
+from ledgerlake.llm.token_hashes import slices
 
 class WordIds(dict):
     """Ids of the white-space separated words seen so far, as little-endian 32-bit integers.
@@ -139,9 +141,9 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = 2048, o
         windows = OpenWindows(size, open_windows)
         first_sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                texts = [t.encode().split() for t in texts_of(part, text_col).to_pylist()]
+            for i, data, at in slices(texts_of(batch, text_col), 1 << 22):
+                part, raw = batch.slice(i, len(at) - 1), data.tobytes()
+                texts = [raw[a:b].split() for a, b in itertools.pairwise(at.tolist())]
                 known.learn(set().union(*texts))
                 rows, pieces = [], []
                 for row, words in enumerate(texts):
