@@ -48,3 +48,29 @@ def audit_rows(df: DataFrame, event_type: str, table_name: str, at: Column, reco
         (none if purpose is None else purpose.cast("string")).alias("processing_purpose"),
         req.alias("request_id"), js(old_values).alias("old_values"), js(new_values).alias("new_values"),
         at.alias("created_at"))
+
+
+def _subject_event(outcomes: DataFrame, done: str, event_type: str, table_name: str, at: Column, record_id: str, **more) -> DataFrame:
+    return audit_rows(outcomes.where(F.col("outcome") == done), event_type, table_name, at, record_id=F.col(record_id),
+                      actor=F.col("actor_id"), subject=F.col("subject_id"), request_id=F.col("request_id"), **more)
+
+
+def consent_given(outcomes: DataFrame, at: Column) -> DataFrame:
+    """The record is the new consent, whose id follows from the request."""
+    with_id = outcomes.withColumn("consent_id", stable_id(F.col("request_id")))
+    return _subject_event(with_id, "accepted", "CONSENT_GIVEN", "consents", at, "consent_id", purpose=F.col("purpose"))
+
+
+def consent_withdrawn(outcomes: DataFrame, at: Column) -> DataFrame:
+    """One request may withdraw several consents, so the record is their subject."""
+    return _subject_event(outcomes, "withdrawn", "CONSENT_WITHDRAWN", "consents", at, "subject_id", purpose=F.col("purpose"),
+                          new_values=F.struct("rows_changed"))
+
+
+def data_exported(outcomes: DataFrame, at: Column) -> DataFrame:
+    return _subject_event(outcomes, "exported", "DATA_EXPORT", "tenant_users", at, "subject_id", new_values=F.struct("format"))
+
+
+def data_anonymized(outcomes: DataFrame, at: Column) -> DataFrame:
+    return _subject_event(outcomes, "anonymized", "DATA_ANONYMIZED", "tenant_users", at, "subject_id",
+                          new_values=F.struct("users_changed", "consents_changed"))

@@ -176,9 +176,9 @@ def sync_completeness(calls: DataFrame) -> DataFrame:
     """Whether the landed pages cover each list: every offset 0, limit, 2 x limit, ... read
     successfully up to a page shorter than the limit."""
     from ledgerlake.sources.erp_pages import LIST_SERVICES
-    base = distinct_calls(calls.where(F.col("service").isin(*LIST_SERVICES)).select(
-        "call_id", "attempt", "tenant_id", "session_id", "service", "company", "page_offset", "page_limit",
-        "started_at", "body"))
+    # The latest reply of a page is chosen below, so copies of a call need no dropping.
+    base = calls.where(F.col("service").isin(*LIST_SERVICES)).select(
+        "attempt", "tenant_id", "session_id", "service", "company", "page_offset", "page_limit", "started_at", "body")
     good = with_reply(base).where(F.col("accepted")).select(
         "tenant_id", "session_id", "service", "company", "page_offset", "page_limit", "started_at", "attempt",
         F.size(F.coalesce(F.col("records"), F.array())).alias("n"))

@@ -48,7 +48,7 @@ def incremental_extract(tables: Mapping[str, DataFrame], marks: DataFrame | None
     for p in parts[1:]:
         rows = rows.unionByName(p)
     if marks is not None:
-        rows = rows.join(marks, ["tenant_id", "table_name"], "left")
+        rows = rows.join(broadcast_if_small(marks), ["tenant_id", "table_name"], "left")
         mark = F.coalesce(F.col("mark"), default_mark) if default_mark is not None else F.col("mark")
     else:
         mark = default_mark
@@ -361,9 +361,9 @@ def apply_conflict_strategy(target: DataFrame, batch: DataFrame, strategy: str,
     snapshot = merge_snapshot(target, batch.join(keep_target, key, "left_anti"), business, as_of)
     if strategy == "manual_review":
         ck = conflicts.select(*key)
-        cols = ["tenant_id", "erp_key", "company", *CONFLICT_FIELDS]
-        review = (target.join(ck, key, "left_semi").select(*cols, F.lit("target").alias("version"))
-                  .unionByName(batch.join(ck, key, "left_semi").select(*cols, F.lit("batch").alias("version"))))
+        version = lambda df, name: df.join(ck, key, "left_semi").select(
+            *key, F.lit(name).alias("version"), *CONFLICT_FIELDS, change_time(df).alias("changed_at"))
+        review = version(target, "target").unionByName(version(batch, "batch"))
     else:
         review = conflicts.limit(0).select(*key)
     return conflicts, snapshot, review

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ordering import top_k_per_group
@@ -164,3 +164,23 @@ def einvoice_documents(invoices: DataFrame, lines: DataFrame, accounts: DataFram
                  F.col("vat_total").alias("TaxAmount"), F.col("total").alias("PayableAmount")).alias("LegalMonetaryTotal"))
     return inv.select(F.col("id").alias("invoice_id"), "tenant_id", "number",
                       F.to_xml(doc, {"rowTag": "Invoice"}).alias("xml"))
+
+
+def stock_movements(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Goods received and shipped per tenant, company, item and invoice date, and the stock on hand after that date.
+
+    Lines are summed by day before the running total, so its window holds one row per item and day.  A line's repeats
+    count once; of several invoices with its key, the one with the smallest id counts.
+    """
+    once = (lines.where(F.col("item_key").isNotNull() & F.col("quantity").isNotNull())
+            .select("tenant_id", "company", "invoice_key", "erp_key", "item_key", "quantity")
+            .dropDuplicates(["tenant_id", "company", "invoice_key", "erp_key"]))
+    own = (invoices.where(F.col("erp_key").isNotNull()).groupBy("tenant_id", "company", F.col("erp_key").alias("invoice_key"))
+           .agg(F.min_by(F.struct("type", "invoice_date"), "id").alias("_i")))
+    moved = lambda kind: F.sum(F.when(F.col("_i.type") == kind, F.col("quantity")).otherwise(F.lit(0).cast("decimal(18,4)")))
+    daily = (once.join(own, ["tenant_id", "company", "invoice_key"]).where(F.col("_i.type").isin("ALIS", "SATIS"))
+             .groupBy("tenant_id", "company", "item_key", F.col("_i.invoice_date").alias("invoice_date"))
+             .agg(moved("ALIS").cast("decimal(38,4)").alias("received"), moved("SATIS").cast("decimal(38,4)").alias("shipped")))
+    so_far = (Window.partitionBy("tenant_id", "company", "item_key").orderBy("invoice_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.withColumn("on_hand", (F.sum("received").over(so_far) - F.sum("shipped").over(so_far)).cast("decimal(38,4)"))

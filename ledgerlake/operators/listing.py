@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.phone import normalized
 from ledgerlake.functions.text import contains_ci, strip_prefix, upper_plain
+from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.ordering import ordinal_within, top_k_per_group
+from ledgerlake.session import written
 
 
 def tenant_scope(df: DataFrame, tenant: str | None, company: int | None = None,
@@ -158,3 +161,23 @@ def delivery_log_pages(deliveries: DataFrame, page: int = 1, size: int = 50) ->
     rows = deliveries.select("webhook_id", "tenant_id", "event_id", "event", "ts")
     out = page_per_group(rows, ["webhook_id"], [F.col("ts").desc(), F.col("event_id").asc()], page, size)
     return out.select("webhook_id", "tenant_id", "event_id", "event", "ts", "position", "total")
+
+
+def duplicate_accounts(accounts: DataFrame) -> DataFrame:
+    """Account cards of one tenant that share a cleaned tax number, email or mobile number, directly or through other
+    cards: ``id``, ``tenant_id``, ``group_id`` (the group's smallest id) and ``members``.
+
+    Each shared value links its cards to the first of them, so a value that many cards share costs one link per card.
+    """
+    tax = F.regexp_replace(F.regexp_replace("tax_number", "[ -]", ""), r"^VD:", "")
+    email = F.translate(F.trim("email"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    marks = F.array(F.concat(F.lit("tax "), F.when(F.regexp_like(tax, F.lit(r"^[0-9]{10,11}\z")), tax)),
+                    F.concat(F.lit("email "), F.when(email != "", email)),
+                    F.concat(F.lit("phone "), normalized(F.col("phone"))))
+    cards = accounts.select("tenant_id", F.struct("tenant_id", "id").alias("a"), F.explode(F.array_compact(marks)).alias("mark"))
+    # Written before the join, so that Spark can split a value that very many cards share.
+    firsts = written(cards.groupBy("tenant_id", "mark").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("cards"))
+                     .where("cards > 1").drop("cards"), "duplicate_accounts")
+    groups = written(connected_components(cards.join(firsts, ["tenant_id", "mark"]).select("a", "b")), "duplicate_accounts")
+    members = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return groups.join(members, "component").select("node.id", "node.tenant_id", F.col("component.id").alias("group_id"), "members")

@@ -438,3 +438,26 @@ def consent_renewals_due(consents: DataFrame, as_of: Column, days: int = 30) ->
     return due.groupBy("tenant_id", "purpose").agg(
         F.count(F.lit(1)).alias("consents"), F.count_distinct("subject_id").alias("subjects"),
         F.min("expires_at").alias("first_expiry"))
+
+
+def processing_inventory(consents: DataFrame, as_of: Column) -> DataFrame:
+    """Per tenant, purpose, legal basis and data category of the active consents: distinct subjects, the first consent and
+    how long data is kept (null if any consent has no end).  A consent without categories counts under null."""
+    listed = consents.where(consent_is_active(as_of)).select(
+        "tenant_id", "purpose", "legal_basis", "subject_id", "given_at", "expires_at",
+        F.explode_outer(F.array_distinct(J.parse_string_list(F.col("data_categories")))).alias("category"))
+    return listed.groupBy("tenant_id", "purpose", "legal_basis", "category").agg(
+        F.count_distinct("subject_id").alias("subjects"), F.min("given_at").alias("first_given"),
+        F.when(F.count_if(F.col("expires_at").isNull()) == 0, F.max("expires_at")).alias("kept_until"))
+
+
+def files_with_unmasked(outcomes: DataFrame, users: DataFrame, consents: DataFrame) -> DataFrame:
+    """Files of the tables as read that still hold data of erased subjects: ``table_name``, ``path`` and ``rows``.  They are
+    superseded by the masked snapshots and are due for removal."""
+    key = ["tenant_id", "subject_id"]
+    parts = [table.select(*key, F.col("_metadata.file_path").alias("path"))
+             .join(outcomes.where(applies).select(*key), key, "left_semi")
+             .groupBy("path").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "path", "rows")
+             for name, table, applies in (("tenant_users", users.where(~F.col("is_anonymized")), "masks_users"),
+                                          ("consents", consents.where(consent_mask_needed()), "masks_consents"))]
+    return parts[0].unionAll(parts[1])

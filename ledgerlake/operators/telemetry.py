@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import jsonfields as J
 from ledgerlake.functions.text import path_only
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.ordering import bucketed_running_sum
 
 # ERP result codes and their documented labels.
@@ -18,6 +19,7 @@ ERP_CODE_LABELS = {"200": "SUCCESS", "400": "INVALID", "401": "UNAUTHORIZED", "4
                    "406": "CREDIT_ERROR", "419": "LOGIN_TIMEOUT", "500": "FAILURE", "501": "ERROR"}
 CREDIT_PER_CALL = Decimal("0.0125")
 FREE_SERVICES = ("login", "logout")
+BALANCE_SERVICE = "sis_kontor_sorgula"
 # Upper bounds (seconds) of the cumulative latency histogram.
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, float("inf"))
 SESSION_TIMEOUT_SECONDS = 3600
@@ -44,12 +46,11 @@ def connector_stats(calls: DataFrame) -> DataFrame:
 
 def erp_error_rates(calls: DataFrame) -> DataFrame:
     """Per tenant and ERP result code (string or number, as text): replies, label and share."""
-    a = distinct_attempts(calls.where(F.col("connector") == "dia"), "tenant_id", "body")
     v = J.object_or_null(F.col("body"))
     t = J.field_type(v, "code")
     scalar = t.isin(J.JSON_TEXT, J.JSON_INTEGER) | t.startswith("DECIMAL") | (t == "DOUBLE")
-    coded = a.select("tenant_id", F.when(scalar, F.try_variant_get(v, "$.code", "string")).alias("code")) \
-        .where(F.col("code").isNotNull())
+    replies = calls.where(F.col("connector") == "dia").withColumn("code", F.when(scalar, F.try_variant_get(v, "$.code", "string")))
+    coded = distinct_attempts(replies.where(F.col("code").isNotNull()), "tenant_id", "code")
     per = coded.groupBy("tenant_id", "code").agg(F.count(F.lit(1)).alias("calls"))
     labels = F.create_map(*[x for k, lab in ERP_CODE_LABELS.items() for x in (F.lit(k), F.lit(lab))])
     total = F.sum("calls").over(Window.partitionBy("tenant_id"))
@@ -71,6 +72,24 @@ def credit_consumption(calls: DataFrame, opening: Decimal = Decimal(1000)) -> Da
                       (F.lit(opening).cast("decimal(18,4)") - F.col("_used")).cast("decimal(18,4)").alias("balance"))
 
 
+def erp_credit_balance(calls: DataFrame) -> DataFrame:
+    """Per tenant: the latest credit balance that the ERP reported, the credits used by later calls, and what remains.
+    Without a report, all calls count as used and the rest is null."""
+    reply = J.object_or_null(F.col("body"))
+    accepted = (F.col("service") == BALANCE_SERVICE) & (J.text(reply, "code") == "200")
+    kontor = F.when(accepted, J.number_as_decimal(J.field(reply, "result"), "kontor"))
+    a = distinct_attempts(calls.where(F.col("connector") == "dia").withColumn("reported", kontor),
+                          "tenant_id", "service", "started_at", "http_status", "reported")
+    at = F.struct("started_at", "call_id", "attempt")
+    last = broadcast_if_small(a.where(F.col("reported").isNotNull()).groupBy("tenant_id").agg(
+        F.max(at).alias("_at"), F.max_by("reported", at).alias("_reported")))
+    charged = F.col("http_status").isNotNull() & ~F.col("service").isin(*FREE_SERVICES) & (F.col("_at").isNull() | (at > F.col("_at")))
+    per = a.drop("reported").join(last, "tenant_id", "left").groupBy("tenant_id").agg(
+        F.first("_at.started_at").alias("reported_at"), F.first("_reported").alias("reported"),
+        (F.count_if(charged) * F.lit(CREDIT_PER_CALL)).cast("decimal(38,4)").alias("used"))
+    return per.withColumn("remaining", (F.col("reported") - F.col("used")).cast("decimal(38,4)"))
+
+
 def request_latency(log: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
     """Per method, path (query string removed) and status: count, mean and a cumulative histogram.
     One aggregation computes every bucket; the rows are then unpivoted per bound."""

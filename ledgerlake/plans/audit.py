@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import privacy as PV
 from ledgerlake.operators import tenancy as TN
-from ledgerlake.operators.audit import audit_rows
+from ledgerlake.operators.audit import audit_rows, consent_given, consent_withdrawn, data_anonymized, data_exported
 from ledgerlake.plans.common import as_of, tables
 
 
@@ -18,21 +18,11 @@ def audit_events(spark: SparkSession, folder: str) -> DataFrame:
     at = as_of()
     parts = []
     intake, _ = PV.record_consents(requests, consents, at)
-    parts.append(audit_rows(intake.where(F.col("outcome") == "accepted"), "CONSENT_GIVEN", "consents", at,
-                            actor=F.col("actor_id"), subject=F.col("subject_id"), purpose=F.col("purpose"),
-                            request_id=F.col("request_id")))
+    parts.append(consent_given(intake, at))
     withdrawn, _ = PV.withdraw_consents(requests, consents, at)
-    parts.append(audit_rows(withdrawn.where(F.col("outcome") == "withdrawn"), "CONSENT_WITHDRAWN", "consents", at,
-                            actor=F.col("actor_id"), subject=F.col("subject_id"), purpose=F.col("purpose"),
-                            request_id=F.col("request_id"), new_values=F.struct("rows_changed")))
-    exports = PV.export_requests(requests).where(F.col("outcome") == "exported")
-    parts.append(audit_rows(exports, "DATA_EXPORT", "tenant_users", at, actor=F.col("actor_id"),
-                            subject=F.col("subject_id"), request_id=F.col("request_id"),
-                            new_values=F.struct("format")))
-    erased, _, _ = PV.erase_subjects(requests, users, consents, at)
-    parts.append(audit_rows(erased.where(F.col("outcome") == "anonymized"), "DATA_ANONYMIZED", "tenant_users", at,
-                            actor=F.col("actor_id"), subject=F.col("subject_id"), request_id=F.col("request_id"),
-                            new_values=F.struct("users_changed", "consents_changed")))
+    parts.append(consent_withdrawn(withdrawn, at))
+    parts.append(data_exported(PV.export_requests(requests), at))
+    parts.append(data_anonymized(PV.erasure_outcomes(requests, users, consents, at), at))
     deleted, _ = PV.soft_delete_users(requests, users, at)
     parts.append(audit_rows(deleted.where(F.col("outcome") == "deleted"), "USER_DELETED", "tenant_users", at,
                             record_id=F.col("user_id"), actor=F.col("actor_id"), subject=F.col("user_id"),

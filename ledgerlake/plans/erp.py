@@ -106,9 +106,9 @@ def company_period_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_erp_records(spark: SparkSession, folder: str) -> DataFrame:
     (calls,) = tables(spark, folder, "connector_calls")
-    records, _ = S.landed_records(calls, list(P.LIST_SERVICES))
+    records, _ = S.landed_records(calls, list(P.LIST_SERVICES), dedupe=False)
     return _validate(records).select("call_id", "attempt", "position", "tenant_id", "entity", "erp_key",
-                                     "valid", "errors")
+                                     "valid", "errors").dropDuplicates(["call_id", "attempt", "position"])
 
 
 def sync_run_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +187,7 @@ def master_data_sync_run(spark: SparkSession, folder: str) -> DataFrame:
     rows = S.winners(typed, ["tenant_id", "code_table", "erp_key", "company"], ["started_at", "position"])
     outputs = {t: rows.where(F.col("code_table") == t) for t in P.CODE_TABLE_SERVICES}
     outputs["results"] = rows.groupBy("code_table").agg(F.count(F.lit(1)).alias("rows"))
-    paths = write_outputs(spark, "master_data_sync_run", outputs)
+    paths = write_outputs(spark, "master_data_sync_run", outputs, shared=[rows])
     out = None
     for t in P.CODE_TABLE_SERVICES:
         df = read_back(spark, paths[t])
@@ -195,16 +195,37 @@ def master_data_sync_run(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("tenant_id", "code_table", "erp_key", "company", "code", "name", "active")
 
 
-def resolve_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored accounts against the landed batch's winners, last write wins (ties to the batch)."""
+def _conflict_run(spark: SparkSession, folder: str, job: str, strategy: str) -> dict[str, str]:
+    """The account merge under a conflict strategy; writes the conflicts, the new accounts snapshot and the review rows."""
     calls, accounts = tables(spark, folder, "connector_calls", "accounts")
     records, _ = S.landed_records(calls, P.ACCOUNT_SERVICE, dedupe=False)
     valid, _ = S.checked_batch(records, "account")
     batch = S.batch_winners(valid).drop("started_at", "page_offset", "position")
-    conflicts, snapshot, _ = E.apply_conflict_strategy(accounts, batch, "last_write_wins", as_of(),
-                                                       S.ACCOUNT_BUSINESS)
-    paths = write_outputs(spark, "resolve_conflicts", {"conflicts": conflicts, "accounts": snapshot})
-    return read_back(spark, paths["conflicts"])
+    conflicts, snapshot, review = E.apply_conflict_strategy(accounts, batch, strategy, as_of(), S.ACCOUNT_BUSINESS)
+    return write_outputs(spark, job, {"conflicts": conflicts, "accounts": snapshot, "review": review}, shared=[batch])
+
+
+def resolve_conflicts(spark: SparkSession, folder: str, strategy: str = "last_write_wins") -> DataFrame:
+    """Stored accounts against the landed batch's winners; by default the last write wins, ties to the batch.  With
+    ``skip`` or ``manual_review`` every conflict keeps its stored row."""
+    return read_back(spark, _conflict_run(spark, folder, "resolve_conflicts", strategy)["conflicts"])
+
+
+def account_conflict_review_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The account merge that leaves conflicts to people: both versions of each conflicting account, for review."""
+    return read_back(spark, _conflict_run(spark, folder, "account_conflict_review_run", "manual_review")["review"])
+
+
+def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account cards that seem to be the same party."""
+    (accounts,) = tables(spark, folder, "accounts")
+    return L.duplicate_accounts(accounts)
+
+
+def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods received, shipped and on hand by item and day."""
+    lines, invoices = tables(spark, folder, "invoice_lines", "invoices")
+    return FN.stock_movements(lines, invoices)
 
 
 def apply_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import privacy as PV
-from ledgerlake.operators.audit import audit_rows
+from ledgerlake.operators.audit import audit_rows, consent_given, consent_withdrawn, data_anonymized, data_exported
 from ledgerlake.plans.common import as_of, read_back, tables, write_outputs
 from ledgerlake.session import run_folder
 from ledgerlake.sources.exports import write_exports
@@ -16,10 +16,7 @@ def consent_intake_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validate consent requests, refuse duplicates of active consents, record the rest."""
     requests, consents = tables(spark, folder, "api_requests", "consents")
     outcomes, new_rows = PV.record_consents(requests, consents, as_of())
-    accepted = outcomes.where(F.col("outcome") == "accepted")
-    audit = audit_rows(accepted, "CONSENT_GIVEN", "consents", as_of(), record_id=F.col("request_id"),
-                       actor=F.col("actor_id"), subject=F.col("subject_id"), purpose=F.col("purpose"),
-                       request_id=F.col("request_id"))
+    audit = consent_given(outcomes, as_of())
     paths = write_outputs(spark, "consent_intake_run", {
         "outcomes": outcomes.select("request_id", "tenant_id", "subject_id", "purpose", "outcome"),
         "consents": consents.unionByName(new_rows), "audit": audit}, shared=[outcomes])
@@ -34,9 +31,7 @@ def signup_consents(spark: SparkSession, folder: str) -> DataFrame:
 def consent_withdrawal_run(spark: SparkSession, folder: str) -> DataFrame:
     requests, consents = tables(spark, folder, "api_requests", "consents")
     outcomes, snapshot = PV.withdraw_consents(requests, consents, as_of())
-    audit = audit_rows(outcomes.where(F.col("outcome") == "withdrawn"), "CONSENT_WITHDRAWN", "consents", as_of(),
-                       actor=F.col("actor_id"), subject=F.col("subject_id"), purpose=F.col("purpose"),
-                       request_id=F.col("request_id"))
+    audit = consent_withdrawn(outcomes, as_of())
     paths = write_outputs(spark, "consent_withdrawal_run", {
         "outcomes": outcomes.drop("seq", "actor_id"), "consents": snapshot, "audit": audit}, shared=[outcomes])
     return read_back(spark, paths["outcomes"])
@@ -56,20 +51,19 @@ def legal_hold_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 def subject_erasure_run(spark: SparkSession, folder: str) -> DataFrame:
     """Decide erasure requests, write the outcomes, then mask from the written outcomes: the
-    decision is computed once and the snapshots and audit rows read it back."""
+    decision is computed once and the snapshots and audit rows read it back.  ``superseded_files`` beside
+    them lists the files that still hold the unmasked data."""
     requests, users, consents = tables(spark, folder, "api_requests", "tenant_users", "consents")
     decided = write_outputs(spark, "subject_erasure_run", {
         "decisions": PV.erasure_outcomes(requests, users, consents, as_of())})
     outcomes = read_back(spark, decided["decisions"])
     users_new, consents_new = PV.apply_erasure(outcomes, users, consents, as_of())
-    audit = audit_rows(outcomes.where(F.col("outcome") == "anonymized"), "DATA_ANONYMIZED", "tenant_users",
-                       as_of(), actor=F.col("actor_id"), subject=F.col("subject_id"),
-                       request_id=F.col("request_id"),
-                       new_values=F.struct("users_changed", "consents_changed"))
+    audit = data_anonymized(outcomes, as_of())
     paths = write_outputs(spark, "subject_erasure_run", {
         "outcomes": outcomes.select("request_id", "tenant_id", "subject_id", "outcome", "users_changed",
                                     "consents_changed"),
-        "tenant_users": users_new, "consents": consents_new, "audit": audit})
+        "tenant_users": users_new, "consents": consents_new, "audit": audit,
+        "superseded_files": PV.files_with_unmasked(outcomes, users, consents)})
     return read_back(spark, paths["outcomes"])
 
 
@@ -109,10 +103,7 @@ def subject_export_run(spark: SparkSession, folder: str) -> DataFrame:
     summary = PV.export_summary(checked, rows)
     root = run_folder(spark, "subject_export_run")
     write_exports(checked, rows, f"{root}/files")
-    exported = checked.where(F.col("outcome") == "exported")
-    audit = audit_rows(exported, "DATA_EXPORT", "tenant_users", as_of(), actor=F.col("actor_id"),
-                       subject=F.col("subject_id"), request_id=F.col("request_id"),
-                       new_values=F.struct("format"))
+    audit = data_exported(checked, as_of())
     summary.write.parquet(f"{root}/outcomes")
     audit.write.parquet(f"{root}/audit")
     return read_back(spark, f"{root}/outcomes")
@@ -122,3 +113,9 @@ def consent_renewals_due(spark: SparkSession, folder: str) -> DataFrame:
     """Active consents expiring in the 30 days after 2025-01-01, per tenant and purpose."""
     (consents,) = tables(spark, folder, "consents")
     return PV.consent_renewals_due(consents, as_of(), days=30)
+
+
+def processing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """What personal data each tenant processes, why, and for how long, from its active consents."""
+    (consents,) = tables(spark, folder, "consents")
+    return PV.processing_inventory(consents, as_of())

@@ -43,3 +43,8 @@ def erp_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
     (calls,) = tables(spark, folder, "connector_calls")
     return TL.retry_backlog(calls, ts("2024-07-01T00:00:00Z"), retry_count=3, retry_delay_seconds=1.0)
+
+
+def erp_credit_balance(spark: SparkSession, folder: str) -> DataFrame:
+    (calls,) = tables(spark, folder, "connector_calls")
+    return TL.erp_credit_balance(calls)

@@ -57,10 +57,8 @@ def explode_records(replies: DataFrame, keep: Sequence[str]) -> DataFrame:
 def erp_response_ingest(calls: DataFrame) -> DataFrame:
     """Unpack landed ERP list replies: one row per record (outcome ``record``) and one reject row per
     reply that is not valid JSON (``bad_json``) or not a success (``error_code``)."""
-    base = distinct_calls(calls.where((F.col("connector") == "dia") & is_list_service(F.col("service"))
-                                      & F.col("body").isNotNull())
-                          .select("call_id", "attempt", "tenant_id", "service", "body"))
-    r = with_reply(base)
+    r = with_reply(calls.where((F.col("connector") == "dia") & is_list_service(F.col("service")) & F.col("body").isNotNull())
+                   .select("call_id", "attempt", "tenant_id", "service", "body"))
     reject = F.array(F.struct(
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("bigint").alias("erp_key"),
         F.when(F.col("reply").isNull(), "bad_json").otherwise("error_code").alias("outcome"),
@@ -69,7 +67,9 @@ def erp_response_ingest(calls: DataFrame) -> DataFrame:
         i.cast("int").alias("position"), J.integer(rec, "_key").alias("erp_key"),
         F.lit("record").alias("outcome"), F.col("code").alias("code")))
     items = F.when(F.col("accepted"), rows).otherwise(reject)
-    return r.select("call_id", "attempt", "tenant_id", "service", F.inline(items))
+    # Copies of a call are dropped once the bodies are gone.
+    return (r.select("call_id", "attempt", "tenant_id", "service", F.inline(items))
+            .dropDuplicates(["call_id", "attempt", "position"]))
 
 
 def company_period_flatten(calls: DataFrame) -> DataFrame:

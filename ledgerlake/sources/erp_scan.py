@@ -1,101 +1,81 @@
-"""Paged reads of an ERP list service as a Spark data source.
+"""Paged reads of an ERP list service, many lists at a time.
 
-Each input partition is one list (tenant, company, period); its task asks the injected fetcher
-for pages at offsets 0, page_size, 2 x page_size, ... until a page holds fewer records than the
-page size, and yields one row per page with the raw reply.  Lists are read in parallel; the
-replies are then unpacked by the same JVM-side parser as landed pages.
-
-The fetcher is injected as a factory: ``factory(config)`` (config is the ``fetcher_config`` option
-text) returns ``fetch(tenant_id, service, company, period, offset, limit)``, which returns the reply
-text or None.  The source class and the factory's module are shipped to the Python workers by
-value, so they need not be installed there.
+A list is one row (tenant, company, period).  Its task asks the injected fetcher for pages at offsets 0, page size,
+2 x page size, ... until a page holds fewer records than the page size, and yields one row per page with the raw
+reply, so no list is held in memory.  The replies are then unpacked by the same parser as landed pages.
 """
 
 from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from ledgerlake.session import shuffle_partitions
 
 PAGE_SIZE_MIN, PAGE_SIZE_MAX, PAGE_SIZE_DEFAULT = 10, 1000, 100
-SCHEMA = ("tenant_id string, service string, company int, period int, page_offset int, page_limit int, "
-          "records int, body string")
+COLUMNS = {"tenant_id": pa.string(), "service": pa.string(), "company": pa.int32(), "period": pa.int32(),
+           "page_offset": pa.int32(), "page_limit": pa.int32(), "records": pa.int32(), "outcome": pa.string(),
+           "body": pa.string()}
 
 
-def _record_count(body: str | None) -> int:
+def record_count(body: str | None) -> int | None:
+    """Records on the page, or None if the reply is missing, broken or an error."""
     try:
         reply = json.loads(body) if body else None
     except ValueError:
-        return 0
+        return None
     if not isinstance(reply, dict) or reply.get("code") != "200":
-        return 0
+        return None
     data = reply.get("data")
     if isinstance(data, dict):
         data = data.get("list")
     return len(data) if isinstance(data, list) else 0
 
 
-class ErpListReader(DataSourceReader):
-    def __init__(self, options: dict, fetcher_factory: Callable[[str], Callable]):
-        self.fetcher_factory = fetcher_factory
-        self.config = options.get("fetcher_config", "")
-        self.service = options["service"]
-        self.page_size = int(options.get("page_size", PAGE_SIZE_DEFAULT))
-        self.lists = json.loads(options["lists"])
-        self.max_pages = int(options.get("max_pages", 1_000_000))
-
-    def partitions(self) -> Sequence[InputPartition]:
-        return [InputPartition(json.dumps(item)) for item in self.lists]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        item = json.loads(partition.value)
-        fetch = self.fetcher_factory(self.config)
-        offset = 0
-        for _ in range(self.max_pages):
-            body = fetch(item["tenant_id"], self.service, item["company"], item["period"], offset, self.page_size)
-            n = _record_count(body)
-            yield (item["tenant_id"], self.service, item["company"], item["period"], offset, self.page_size, n, body)
-            if body is None or n < self.page_size:
-                return
-            offset += self.page_size
-
-
-class ErpListDataSource(DataSource):
-    """``spark.read.format("erp_list")`` with options service, page_size, fetcher_config and lists (JSON
-    list of {tenant_id, company, period}); ``erp_paged_scan`` binds the fetcher factory."""
-
-    fetcher_factory: Callable[[str], Callable] | None = None
-
-    @classmethod
-    def name(cls) -> str:
-        return "erp_list"
-
-    def schema(self) -> str:
-        return SCHEMA
-
-    def reader(self, schema) -> ErpListReader:
-        return ErpListReader(self.options, type(self).fetcher_factory)
-
-
-def erp_paged_scan(spark: SparkSession, fetcher_factory: Callable[[str], Callable], service: str, lists: DataFrame,
-                   page_size: int = PAGE_SIZE_DEFAULT, fetcher_config: str = "") -> DataFrame:
-    """All pages of ``service`` for every (tenant_id, company, period) row of ``lists``.
-
-    ``lists`` is the catalogue of readable company periods (one row per list, a few per tenant), so
-    collecting it to plan one partition per list is bounded.
+def read_list(fetch: Callable[[int, int], str | None], limit: int, attempts: int) -> Iterator[tuple]:
+    """(offset, records, outcome, body) of each page of one list."""
+    offset, outcome = 0, "page"
+    while outcome == "page":
+        for _ in range(attempts):
+            body = fetch(offset, limit)
+            n = record_count(body)
+            if n is not None:
+                break
+        outcome = "failed" if n is None else "last" if n < limit else "page"
+        yield offset, n, outcome, body
+        offset += limit
+
+
+def erp_paged_scan(lists: DataFrame, fetcher_factory: Callable[[dict], Callable[[int, int], str | None]], service: str,
+                   page_size: int = PAGE_SIZE_DEFAULT, attempts: int = 3) -> DataFrame:
+    """All pages of ``service`` for every row of ``lists``: tenant_id, company, period, possibly a ``page_size`` of the
+    list's own, and whatever else the fetcher needs.
+
+    ``fetcher_factory(row)`` gets the row as a dictionary and returns ``fetch(offset, limit)``, which returns the reply's
+    text or None.  A page that fails is asked for ``attempts`` times.  ``outcome`` is ``page``, ``last`` for the page
+    that ends its list, or ``failed`` for one that could not be read: such a list is incomplete from there on.
     """
     if not PAGE_SIZE_MIN <= page_size <= PAGE_SIZE_MAX:
         raise ValueError("page size must be 10 to 1,000")
-    items = [r.asDict() for r in lists.select("tenant_id", "company", "period").distinct().collect()]
-    for module in {ErpListDataSource.__module__, fetcher_factory.__module__}:
+    # The fetcher's module needn't be installed on the executors.
+    for module in {__name__, fetcher_factory.__module__}:
         cloudpickle.register_pickle_by_value(sys.modules[module])
-    bound = type("ErpListDataSource", (ErpListDataSource,), {"fetcher_factory": staticmethod(fetcher_factory)})
-    spark.dataSource.register(bound)
-    return (spark.read.format("erp_list").option("service", service)
-            .option("page_size", str(page_size)).option("lists", json.dumps(items))
-            .option("fetcher_config", fetcher_config).load())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (item,) = batch.slice(i, 1).to_pylist()
+                limit = item.get("page_size") or page_size
+                for offset, n, outcome, body in read_list(fetcher_factory(item), limit, attempts):
+                    row = (item["tenant_id"], service, item["company"], item["period"], offset, limit, n, outcome, body)
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, COLUMNS.values(), strict=True)],
+                                                     names=list(COLUMNS))
+
+    spread = lists.repartition(shuffle_partitions(lists.sparkSession), "tenant_id", "company", "period")
+    return spread.mapInArrow(run, "tenant_id string, service string, company int, period int, page_offset int, "
+                                  "page_limit int, records int, outcome string, body string")
