@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.adaptive_quality import judge
-from ledgerlake.llm.frames import written
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.suffix_dedup import remove_repeated_text
+from ledgerlake.session import written
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,9 +22,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
+    """One document, that of the smallest id, of each group of near duplicates.  Rows that repeat its id and text go too:
+    the next stage would take the text out of all of them."""
     stays = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_stays"))
-    return docs.join(stays, F.coalesce(docs["doc_id"], F.lit(-1)) == F.col("_stays"), "left_semi")
+    marked = docs.withColumns({"_stays": F.coalesce("doc_id", F.lit(-1)), "_text": F.xxhash64("text")})
+    return marked.join(stays, "_stays", "left_semi").dropDuplicates(["_stays", "_text"]).select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the text operators share: shipping this package, cutting lineage, adding computed columns."""
+"""What the text operators share: shipping this package, adding computed columns."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 import ledgerlake
-from ledgerlake.session import prepare, run_folder
+from ledgerlake.session import prepare
 
 
 def ready(spark: SparkSession) -> SparkSession:
@@ -32,14 +32,6 @@ def ready(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a fresh folder under ``spark.checkpoint.dir`` and read back: later steps
-    start from these files, whichever executors are lost."""
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:
     """The batch's texts as a large string array; a null text is empty."""
     return pc.fill_null(batch.column(column).cast(pa.large_string()), "")

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.frames import ready, texts_of, written
+from ledgerlake.llm.frames import ready, texts_of
 from ledgerlake.llm.token_hashes import LOWER, U, mix, running_sums, slices, stretch, word_bounds, word_hashes
+from ledgerlake.operators.components import connected_components
+from ledgerlake.session import written
 
 SHINGLE = 5
 # A signature has PLACES minwise values of 16 bits.  Two texts whose signatures differ in at most 2 * CHUNKS - 1 = 19

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.frames import ready, texts_of, written
+from ledgerlake.llm.frames import ready, texts_of
 from ledgerlake.llm.token_hashes import slices
+from ledgerlake.session import written
 
 class WordIds(dict):
     """Ids of the white-space separated words seen so far, as little-endian 32-bit integers.

@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import texts_of, written
+from ledgerlake.llm.frames import texts_of
 from ledgerlake.llm.token_hashes import (BYTE_VALUES, PIECE, U, mix, powers, running_sums, slices, stretch,
                                          word_bounds, word_hashes)
+from ledgerlake.session import written
 
 Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 

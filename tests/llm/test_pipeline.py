@@ -23,3 +23,13 @@ def test_stages_in_order(spark, sf0001):
     pieces = pipeline.run(spark, sf0001)
     per_doc = pieces.groupBy("doc_id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("all"))
     assert per_doc.where("n != all").count() == 0 and per_doc.count() == left.count()
+
+
+def test_repeated_rows_leave_one_whole_text(spark, sf0001):
+    # made-up texts for the test
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, text), (1, text), (2, text), (3, "another text that nobody else has written here"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = pipeline.keep_one_of_each_group(spark, docs, sf0001).cache()
+    assert sorted(r.doc_id or -1 for r in left.collect()) == [-1, 1, 3]
+    assert {r.text for r in pipeline.cut_repeated_text(spark, left, sf0001).where("doc_id = 1").collect()} == {text}
