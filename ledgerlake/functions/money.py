@@ -20,8 +20,3 @@ def sms_parts(text: Column) -> Column:
 
 def sms_cost(parts: Column) -> Column:
     return (parts.cast("decimal(20,0)") * F.lit(SMS_PART_PRICE)).cast("decimal(18,4)")
-
-
-def lira_text(amount: Column) -> Column:
-    """Comma thousands, two decimals and the lira sign, e.g. '1,234.50 ₺'."""
-    return F.concat(F.format_number(amount, 2), F.lit(" ₺"))

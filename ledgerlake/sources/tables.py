@@ -1,4 +1,4 @@
-"""Read the stored tables of a folder with their explicit schemas, and write snapshots."""
+"""Read the stored tables of a folder with their explicit schemas."""
 
 from __future__ import annotations
 
@@ -14,16 +14,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table as a DataFrame; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
-
-
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new immutable Parquet snapshot folder and return its path.
-
-    Snapshots are never written over a path that is being read; callers get a
-    fresh folder per run and switch readers to it afterwards.
-    """
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
