@@ -14,7 +14,7 @@ from ledgerlake.functions.money import sms_cost, sms_parts
 from ledgerlake.functions.signing import hmac_sha256_hex, key_pads
 from ledgerlake.functions.text import blank
 from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.operators.ordering import bucketed_running_sum
+from ledgerlake.operators.ordering import running_sum
 
 SMS_MAX_CHARS = 1520
 WHATSAPP_MAX_CHARS = 4096
@@ -211,30 +211,19 @@ def quota_admission(messages: DataFrame, tenants: DataFrame) -> DataFrame:
     """Admit sends in time order while the month's admitted demand fits the plan limit.
 
     Demands are positive, so once a request is refused every later one is refused too, and a
-    request is admitted exactly when the running demand up to it fits.  The running sum is split
-    by day within (tenant, resource, month) so a busy tenant's month is not one task.
+    request is admitted exactly when the running demand up to it fits.  A single send is its own
+    request; only members of a batch are joined to their batch's decision.
     """
-    reqs = send_requests(messages).withColumn("month", F.trunc(F.to_date("at"), "month")) \
-        .withColumn("_day", F.to_date("at"))
+    reqs = send_requests(messages).withColumn("month", F.trunc(F.to_date("at"), "month"))
     limits = broadcast_if_small(tenants.select("tenant_id", "plan_limits"))
-    reqs = reqs.join(limits, "tenant_id", "left").withColumn(
-        "_limit", F.coalesce(F.try_element_at(F.col("plan_limits"), F.col("resource")),
-                             F.lit(0).cast("decimal(18,4)")))
-    run = bucketed_running_sum(reqs, ["tenant_id", "resource", "month"], "_day",
-                               [F.col("at"), F.col("request_key")], F.col("demand"), "_demand_so_far")
-    decided = run.select("request_key", "bulk", "tenant_id", "resource", "month",
-                         ((F.col("_limit") == -1) | (F.col("_demand_so_far") <= F.col("_limit"))).alias("admitted"))
-    singles = decided.where(~F.col("bulk")).select(F.col("request_key").alias("message_id"), "admitted")
-    batches = decided.where(F.col("bulk")).select(F.col("request_key").alias("batch_id"),
-                                                  F.col("resource").alias("_r"), F.col("month").alias("_m"),
-                                                  F.col("admitted").alias("_a"))
-    m = messages.select("message_id", "tenant_id", "batch_id", "channel", "requested_at")
-    # single sends join their own decision by message id; batch members join their batch's decision,
-    # so no null batch key is ever shuffled
-    one = (m.where(F.col("batch_id").isNull()).join(singles, "message_id", "left")
-           .select("message_id", "tenant_id", F.col("channel").alias("resource"),
-                   F.trunc(F.to_date("requested_at"), "month").alias("month"), "admitted"))
-    many = (m.where(F.col("batch_id").isNotNull()).join(batches, "batch_id", "left")
-            .select("message_id", "tenant_id", F.col("_r").alias("resource"), F.col("_m").alias("month"),
-                    F.col("_a").alias("admitted")))
-    return one.unionByName(many)
+    reqs = reqs.join(limits, "tenant_id", "left").select(
+        "request_key", "bulk", "tenant_id", "resource", "month", "at", "demand",
+        F.coalesce(F.try_element_at(F.col("plan_limits"), F.col("resource")), F.lit(0).cast("decimal(18,4)")).alias("_limit"))
+    run = running_sum(reqs, ["tenant_id", "resource", "month"], [F.col("at"), F.col("request_key")], F.col("demand"),
+                      "_demand_so_far")
+    decided = run.withColumn("admitted", (F.col("_limit") == -1) | (F.col("_demand_so_far") <= F.col("_limit")))
+    columns = ["message_id", "tenant_id", "resource", "month", "admitted"]
+    single = decided.where(~F.col("bulk")).withColumnRenamed("request_key", "message_id").select(*columns)
+    members = messages.where(F.col("batch_id").isNotNull()).select("message_id", "tenant_id", "batch_id")
+    batches = decided.where("bulk").select(F.col("request_key").alias("batch_id"), "resource", "month", "admitted")
+    return single.unionByName(members.join(batches, "batch_id").select(*columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import jsonfields as J
 from ledgerlake.functions.text import path_only
 from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.operators.ordering import bucketed_running_sum
+from ledgerlake.operators.ordering import running_sum
 
 # ERP result codes and their documented labels.
 ERP_CODE_LABELS = {"200": "SUCCESS", "400": "INVALID", "401": "UNAUTHORIZED", "402": "LICENSE_ERROR",
@@ -60,14 +60,13 @@ def erp_error_rates(calls: DataFrame) -> DataFrame:
 
 def credit_consumption(calls: DataFrame, opening: Decimal = Decimal(1000)) -> DataFrame:
     """ERP credits per call reaching the ERP (login and logout free) and each tenant's running
-    balance.  The running sum is split by day so a busy tenant is spread over many tasks."""
+    balance."""
     a = distinct_attempts(calls.where((F.col("connector") == "dia") & F.col("http_status").isNotNull()),
                           "tenant_id", "service", "started_at")
     credits = F.when(F.col("service").isin(*FREE_SERVICES), F.lit(Decimal(0))).otherwise(F.lit(CREDIT_PER_CALL)) \
         .cast("decimal(18,4)")
-    a = a.withColumn("credits", credits).withColumn("_day", F.to_date("started_at"))
-    run = bucketed_running_sum(a, ["tenant_id"], "_day",
-                               [F.col("started_at"), F.col("call_id"), F.col("attempt")], F.col("credits"), "_used")
+    run = running_sum(a.withColumn("credits", credits), ["tenant_id"],
+                      [F.col("started_at"), F.col("call_id"), F.col("attempt")], F.col("credits"), "_used")
     return run.select("call_id", "attempt", "tenant_id", "service", "credits",
                       (F.lit(opening).cast("decimal(18,4)") - F.col("_used")).cast("decimal(18,4)").alias("balance"))
 

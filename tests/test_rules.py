@@ -20,7 +20,7 @@ from ledgerlake.operators import finance as FN
 from ledgerlake.operators import listing as L
 from ledgerlake.operators import messaging as MS
 from ledgerlake.operators import tenancy as TN
-from ledgerlake.operators.ordering import bucketed_running_sum, ordinal_within, top_k_per_group
+from ledgerlake.operators.ordering import ordinal_within, running_sum, top_k_per_group
 from ledgerlake.operators.privacy import consent_is_active
 from ledgerlake.schemas import ACCOUNTS, INVOICE_LINES, TENANTS
 
@@ -184,7 +184,7 @@ def test_top_k_and_running_sum(spark):
     rows = [("hot" if i % 3 else "cold", dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(hours=rnd.randint(0, 500)),
              f"k{i}", rnd.randint(1, 9)) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, at timestamp, k string, v int").withColumn("day", F.to_date("at"))
-    got = bucketed_running_sum(df, ["g"], "day", [F.col("at"), F.col("k")], F.col("v"), "run").select("k", "run")
+    got = running_sum(df, ["g"], [F.col("at"), F.col("k")], F.col("v"), "run").select("k", "run")
     w = Window.partitionBy("g").orderBy("at", "k").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("k", F.sum("v").over(w).alias("run"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
