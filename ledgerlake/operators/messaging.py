@@ -182,6 +182,12 @@ def envelope(events: DataFrame) -> Column:
                               F.try_parse_json(F.col("data")).alias("data")), {"ignoreNullFields": "false"})
 
 
+def subscribed_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Events that some subscription of their tenant asks for, each once.  Only these are shuffled to drop copies."""
+    wanted = broadcast_if_small(subscriptions.select("tenant_id", "event").distinct())
+    return events.join(wanted, ["tenant_id", "event"], "left_semi").dropDuplicates(["event_id"])
+
+
 def webhook_fanout(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One signed delivery per (event, matching subscription of its tenant).
 

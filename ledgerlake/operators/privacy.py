@@ -308,8 +308,10 @@ def breach_report(api_requests: DataFrame, consents: DataFrame) -> DataFrame:
         F.col("incident_id").isNotNull() & F.col("risk_level").isNotNull() & F.col("discovered_at").isNotNull()
         & F.col("_subjects").isNotNull())
     affected = ok.select("request_id", "tenant_id", F.explode(F.array_distinct("_subjects")).alias("subject_id"))
-    cats = (consents.select("tenant_id", "subject_id",
-                            F.explode(J.parse_string_list(F.col("data_categories"))).alias("category"))
+    # Only the affected subjects' consents are parsed.
+    named = consents.join(affected.select("tenant_id", "subject_id").distinct(), ["tenant_id", "subject_id"], "left_semi")
+    cats = (named.select("tenant_id", "subject_id",
+                         F.explode(J.parse_string_list(F.col("data_categories"))).alias("category"))
             .distinct())
     per = (affected.join(cats, ["tenant_id", "subject_id"], "left").groupBy("request_id")
            .agg(F.count_distinct("subject_id").alias("subjects"),

@@ -62,8 +62,8 @@ def webhook_subscription_check(spark: SparkSession, folder: str) -> DataFrame:
 def webhook_dispatch_run(spark: SparkSession, folder: str) -> DataFrame:
     """Signed deliveries for every event and matching subscription, written to an outbox."""
     events, webhooks = tables(spark, folder, "platform_events", "webhooks")
-    once = events.dropDuplicates(["event_id"])
-    outbox = MS.webhook_fanout(once, MS.deliverable_subscriptions(webhooks))
+    subs = MS.deliverable_subscriptions(webhooks)
+    outbox = MS.webhook_fanout(MS.subscribed_events(events, subs), subs)
     paths = write_outputs(spark, "webhook_dispatch_run", {"outbox": outbox})
     return read_back(spark, paths["outbox"])
 
@@ -79,5 +79,5 @@ def webhook_delivery_pages(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlake.operators.listing import delivery_log_pages
     events, webhooks = tables(spark, folder, "platform_events", "webhooks")
     subs = MS.deliverable_subscriptions(webhooks).select("tenant_id", "event", "webhook_id").distinct()
-    deliveries = events.dropDuplicates(["event_id"]).join(broadcast_if_small(subs), ["tenant_id", "event"])
+    deliveries = MS.subscribed_events(events, subs).join(broadcast_if_small(subs), ["tenant_id", "event"])
     return delivery_log_pages(deliveries, page=1, size=50)
