@@ -22,9 +22,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates.  Rows that repeat its id and text go too:
-    the next stage would take the text out of all of them."""
-    stays = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_stays"))
+    """One document, that of the smallest id, of each group of near duplicates, which have 80 % of their shingles in common.
+    Rows that repeat its id and text go too: the next stage would take the text out of all of them."""
+    stays = near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("_stays"))
     marked = docs.withColumns({"_stays": F.coalesce("doc_id", F.lit(-1)), "_text": F.xxhash64("text")})
     return marked.join(stays, "_stays", "left_semi").dropDuplicates(["_stays", "_text"]).select(docs.columns)
 

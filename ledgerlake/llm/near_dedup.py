@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb, prod
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,29 @@ from ledgerlake.operators.components import connected_components
 from ledgerlake.session import written
 
 SHINGLE = 5
-# A signature has PLACES minwise values of 16 bits.  Two texts whose signatures differ in at most 2 * CHUNKS - 1 = 19
-# places differ in at most one place of some chunk.  A pair with 85 % of its shingles in common differs in 9.6 places on
-# average and goes beyond 19 about once in 2,000 times.
-PLACES, CHUNKS = 64, 10
+# A signature has PLACES minwise values of 16 bits.  MISSED bounds the chance that a link is never tried, see ``reach``.
+PLACES, MISSED = 64, 1e-8
 _rng = np.random.default_rng(64)
 XORS = _rng.integers(0, 2**32, PLACES, dtype=np.uint32)
 FACTORS = _rng.integers(0, 2**31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-CHUNK_OF = np.arange(PLACES) % CHUNKS
+
+
+def reach(percent: int) -> tuple[int, int]:
+    """The number of chunks that signatures are cut into, and of places in which they may differ.
+
+    Each place of two sets with ``percent`` of their union in common differs with a chance of 1 - percent / 100.  With
+    these numbers such sets have a chunk that differs in at most one place, and no more different places than allowed,
+    but for a chance of MISSED."""
+    apart = 1 - percent / 100
+
+    def at_least(k: int, n: int) -> float:
+        return sum(comb(n, i) * apart ** i * (1 - apart) ** (n - i) for i in range(k, n + 1))
+
+    def no_chunk(chunks: int) -> float:
+        return prod(at_least(2, len(range(c, PLACES, chunks))) for c in range(chunks))
+
+    return (next((c for c in range(1, PLACES // 2) if no_chunk(c) < MISSED / 2), PLACES // 2),
+            next(d for d in range(PLACES + 1) if at_least(d + 1, PLACES) < MISSED / 2))
 
 
 def shingle_sets(texts: pa.LargeStringArray) -> Iterator[np.ndarray]:
@@ -72,19 +88,21 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["id", "n_shingles", "set_a", "set_b", "signature"])
 
 
-def chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunk_keys(chunks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """PLACES keys for each signature: for each place, its chunk without that place.  Signatures that differ in one
     place of a chunk share the key that leaves it out."""
-    for batch in batches:
-        rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES)
-        values = mix(rows.astype(U) + (np.arange(PLACES, dtype=U) << U(20)) + U(1))
-        keys = np.empty((len(rows), PLACES), U)
-        for c in range(CHUNKS):
-            own = np.flatnonzero(CHUNK_OF == c)
-            total = values[:, own].sum(axis=1, dtype=U)
-            keys[:, own] = mix(total[:, None] - values[:, own] + own.astype(U) * U(0x9E3779B97F4A7C15))
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(np.repeat(np.arange(len(rows)), PLACES))),
-                                          pa.array(keys.ravel().view(np.int64))], names=["id", "key"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES)
+            values = mix(rows.astype(U) + (np.arange(PLACES, dtype=U) << U(20)) + U(1))
+            keys = np.empty((len(rows), PLACES), U)
+            for c in range(chunks):
+                own = np.arange(c, PLACES, chunks)
+                total = values[:, own].sum(axis=1, dtype=U)
+                keys[:, own] = mix(total[:, None] - values[:, own] + own.astype(U) * U(0x9E3779B97F4A7C15))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(np.repeat(np.arange(len(rows)), PLACES))),
+                                              pa.array(keys.ravel().view(np.int64))], names=["id", "key"])
+    return run
 
 
 def in_blocks(members: DataFrame, group: str, size: str, block: int) -> DataFrame:
@@ -145,9 +163,12 @@ def spread(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[
     return out
 
 
-def close_signatures(signed: list[bytes]) -> list[tuple[int, int]]:
-    rows = np.frombuffer(b"".join(signed), np.uint16).reshape(-1, PLACES)
-    return spread(len(rows), lambda i, left: (rows[left] != rows[i]).sum(axis=1) < 2 * CHUNKS)
+def close_signatures(most: int) -> Callable[[list[bytes]], list[tuple[int, int]]]:
+    """Links between signatures that differ in at most ``most`` places."""
+    def links(signed: list[bytes]) -> list[tuple[int, int]]:
+        rows = np.frombuffer(b"".join(signed), np.uint16).reshape(-1, PLACES)
+        return spread(len(rows), lambda i, left: (rows[left] != rows[i]).sum(axis=1) <= most)
+    return links
 
 
 def alike(percent: int) -> Callable[[list[bytes]], list[tuple[int, int]]]:
@@ -181,13 +202,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     smallest id reachable over links, its own included) and ``kept`` (it is that smallest id).
 
     Two texts are linked if 100 * common shingles >= ``percent`` * all shingles of both.  Equal sets are one node.  The
-    others become candidates if their signatures differ in under 2 * CHUNKS places; all such pairs meet, as they share
-    a chunk but for one place.  Candidates that hang together are then compared on their whole sets.  Large groups are
+    others become candidates if their signatures share a chunk but for one place and are near as a whole; ``reach`` sets
+    both so that linked texts practically always do.  Candidates that hang together are then compared on their whole sets.  Large groups are
     compared in blocks, and only links that join something new are kept, never all pairs.
 
     A text without words is linked with nothing.  Rows that share an id are one document; a null id counts as -1.
     """
     ready(docs.sparkSession)
+    chunks, most = reach(percent)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.col(text_col).alias("text"))
     signed = written(texts.mapInArrow(
         sign, "id long, n_shingles long, set_a long, set_b long, signature binary"), "near_signatures")
@@ -195,10 +217,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
                    .agg(F.min(F.struct("id", "signature")).alias("first"))
                    .select("set_a", "set_b", "n_shingles", "first.id", "first.signature"), "near_sets")
 
-    keys = sets.select("id", "signature").mapInArrow(chunk_keys, "id long, key long")
+    keys = sets.select("id", "signature").mapInArrow(chunk_keys(chunks), "id long, key long")
     shared = written(keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "near_keys")
     buckets = written(keys.join(shared, "key"), "near_buckets").join(sets.select("id", "signature"), "id")
-    candidates = connected_components(linked(in_blocks(buckets, "key", "rows", block), close_signatures, "signature"))
+    candidates = connected_components(linked(in_blocks(buckets, "key", "rows", block), close_signatures(most), "signature"))
 
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
     families = written(candidates.join(sizes, "component").withColumnRenamed("node", "id"), "near_families")

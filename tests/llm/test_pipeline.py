@@ -33,3 +33,12 @@ def test_repeated_rows_leave_one_whole_text(spark, sf0001):
     left = pipeline.keep_one_of_each_group(spark, docs, sf0001).cache()
     assert sorted(r.doc_id or -1 for r in left.collect()) == [-1, 1, 3]
     assert {r.text for r in pipeline.cut_repeated_text(spark, left, sf0001).where("doc_id = 1").collect()} == {text}
+
+
+def test_copies_with_four_fifths_in_common_leave_one(spark, sf0001):
+    # made-up texts for the test: 196 shingles each, 175 of them common, so 175 of 217 (80.6 %)
+    words = [f"word{i}" for i in range(200)]
+    edited = ["edited" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    edited[199] = "edited"
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in pipeline.keep_one_of_each_group(spark, docs, sf0001).collect()] == [1]
