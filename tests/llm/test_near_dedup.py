@@ -68,3 +68,12 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(7, 7), (300, 200), (200, 300)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 5 for i in range(5, 40)}, 200: 200, 300: 200}
+
+
+def test_two_copies_with_distant_signatures_are_one_group(spark):
+    # 181 of 211 shingles are common (85.8 %), but 20 of 64 signature places differ, and no other text connects the two.
+    rng = random.Random(336)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    edited = ["edited" if i in (30, 90, 150) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {1: 1, 2: 1}
