@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.adaptive_quality import FEATURES, judge
 from ledgerlake.llm.byte_bpe import decode_bytes, encode_bytes
+from ledgerlake.llm.decontamination import mark_overlaps
+from ledgerlake.llm.filter_audit import audit_text_filters
 from ledgerlake.llm.hash_tree import layout, shard_rows
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.packing import pack
+from ledgerlake.llm.periodic_runs import collapse_runs
 from ledgerlake.llm.phrase_dedup import remove_repeated_phrases
 from ledgerlake.llm.recurrent_lm import score_texts
 from ledgerlake.llm.suffix_dedup import remove_repeated_text
@@ -69,3 +72,33 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by a model trained on six sevenths of the documents."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     return score_texts(documents(spark, folder).withColumn("held_out", held_out))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest, and digests of all runs and of the text
+    that stays when each run is cut to one period."""
+    runs = collapse_runs(docs.select("doc_id", "text"))
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"].alias("start"),
+                                                              r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (runs.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start",
+                    (-F.col("best.rank")).alias("length"), "best.period",
+                    F.expr("(-best.rank * 1000) div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that stand in any ten consecutive words of a benchmark text, and which texts those are."""
+    marked = mark_overlaps(documents(spark, folder).select("doc_id", "text"),
+                           spark.read.parquet(f"{folder}/benchmark.parquet"))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["length"])
+    return marked.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, for every order of them."""
+    return audit_text_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))

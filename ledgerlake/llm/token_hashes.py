@@ -73,11 +73,12 @@ def slices(texts: pa.LargeStringArray, size: int = 2 * PIECE) -> Iterator[tuple[
         i = j
 
 
-def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space) and, for each text, the index
-    of its first word, closed by the number of words."""
+def word_bounds(data: np.ndarray, at: np.ndarray,
+                breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without bytes that ``breaks`` marks, ASCII white space unless
+    given) and, for each text, the index of its first word, closed by the number of words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
