@@ -93,9 +93,13 @@ def number_as_decimal(v: Column, name: str, dtype: str = "decimal(18,4)", types:
     return F.when(is_number(v, name, types), F.try_variant_get(v, _path(name), dtype))
 
 
+def _without_nulls(items: Column) -> Column:
+    return F.when(~F.exists(items, lambda x: x.isNull()), items)
+
+
 def string_list(v: Column, name: str) -> Column:
-    """A JSON list of strings, else null."""
-    return F.when(field_type(v, name).isin(*STRING_LISTS), F.try_variant_get(v, _path(name), "array<string>"))
+    """A JSON list of strings, else null; so is a list with a null in it."""
+    return _without_nulls(F.when(field_type(v, name).isin(*STRING_LISTS), F.try_variant_get(v, _path(name), "array<string>")))
 
 
 def timestamp_text(v: Column, name: str) -> Column:
@@ -107,4 +111,4 @@ def timestamp_text(v: Column, name: str) -> Column:
 def parse_string_list(text_col: Column) -> Column:
     """JSON text holding a list of strings, as array<string>; null when it is anything else."""
     v = F.try_parse_json(text_col)
-    return F.when(F.schema_of_variant(v).isin(*STRING_LISTS), F.try_variant_get(v, "$", "array<string>"))
+    return _without_nulls(F.when(F.schema_of_variant(v).isin(*STRING_LISTS), F.try_variant_get(v, "$", "array<string>")))

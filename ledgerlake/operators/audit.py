@@ -41,7 +41,9 @@ def audit_rows(df: DataFrame, event_type: str, table_name: str, at: Column, reco
     req = none if request_id is None else request_id.cast("string")
     rec = none if record_id is None else record_id.cast("string")
     return df.select(
-        stable_id(F.lit(event_type), tenant, req, rec).alias("id"), tenant.alias("tenant_id"),
+        # A scheduled job has no request; its time tells one run's events from another's.
+        stable_id(F.lit(event_type), tenant, F.coalesce(req, F.unix_micros(at).cast("string")), rec).alias("id"),
+        tenant.alias("tenant_id"),
         F.lit(event_type).alias("event_type"), F.lit(table_name).alias("table_name"), rec.alias("record_id"),
         (none if actor is None else actor.cast("string")).alias("user_id"),
         (none if subject is None else subject.cast("string")).alias("subject_id"),

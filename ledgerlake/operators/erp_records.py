@@ -18,13 +18,16 @@ from ledgerlake.sources.erp_pages import ACCOUNT_SERVICE, INVOICE_SERVICE, STOCK
 
 @dataclass(frozen=True)
 class Rules:
-    """Required integers, required texts with a length limit, enums, optional typed fields."""
+    """Required integers, required texts with a length limit, enums, optional typed fields.  Amounts are
+    required and may be rounded; exact amounts are optional and must fit as they are."""
     integers: tuple[str, ...] = ("_key", "_level1")
     texts: dict[str, int] = field(default_factory=dict)
     enums: dict[str, tuple[str, ...]] = field(default_factory=dict)
     dates: tuple[str, ...] = ()
     amounts: tuple[str, ...] = ()
-    optional_texts: dict[str, int] = field(default_factory=dict)
+    exact_amounts: tuple[str, ...] = ()
+    optional_integers: tuple[str, ...] = ()
+    optional_texts: dict[str, int | None] = field(default_factory=dict)
     optional_numbers: tuple[str, ...] = ("kdvorani", "satisfiyati")
     optional_flags: tuple[str, ...] = ("aktif",)
 
@@ -40,8 +43,15 @@ INVOICE_RULES = Rules(integers=("_key", "_level1", "_key_scf_carikart"),
                       enums={"faturatipi": ("ALIS", "SATIS")},
                       dates=("faturafistarihi",), amounts=("toplamtutar", "kdvtoplami"))
 
+INVOICE_LINE_RULES = Rules(integers=("_key", "_level1", "_key_scf_faturafisi", "sirano"),
+                           exact_amounts=("miktar", "birimfiyat", "kdvorani"), optional_integers=("_key_scf_stokkart",),
+                           optional_texts={"stokkartkodu": None, "kdv_kodu": None}, optional_numbers=(), optional_flags=())
+SMALL_INTEGERS = ("_level1", "sirano")
+
 ENTITY_OF_SERVICE = {ACCOUNT_SERVICE: "account", STOCK_SERVICE: "stock", INVOICE_SERVICE: "invoice"}
-RULES = {"account": ACCOUNT_RULES, "stock": STOCK_RULES, "invoice": INVOICE_RULES}
+RULES = {"account": ACCOUNT_RULES, "stock": STOCK_RULES, "invoice": INVOICE_RULES, "invoice_line": INVOICE_LINE_RULES}
+# Numbers that a stored column may be too small for.
+STORED_NUMBERS = {"stock": ("kdvorani", "satisfiyati")}
 
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
@@ -58,6 +68,17 @@ def amount(rec: Column, f: str, types: Column | None = None) -> Column:
     return F.coalesce(J.number_as_decimal(rec, f, types=types), from_text)
 
 
+def exact_amount(rec: Column, f: str, types: Column | None = None) -> Column:
+    """A JSON number or decimal text as decimal(18,4); null when neither or when it fits only after rounding."""
+    t = J.field_type(rec, f) if types is None else types.getField(f)
+    written = F.variant_get(rec, "$." + f, "string")
+    written = (F.when(J.is_number(rec, f, types), written)
+               .when((t == J.JSON_TEXT) & F.regexp_like(written, F.lit(_DECIMAL_TEXT)), written))
+    value, wide = written.try_cast("decimal(18,4)"), written.try_cast("decimal(38,18)")
+    no_rest = written.contains("E") | ~F.regexp_like(written, F.lit(r"\.[0-9]{4}[0-9]*[1-9]"))
+    return F.when((value == wide) & no_rest, value)
+
+
 def date_value(rec: Column, f: str, types: Column | None = None) -> Column:
     s = J.text(rec, f, types)
     return F.when(F.regexp_like(s, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")), F.try_to_date(s, "yyyy-MM-dd"))
@@ -74,7 +95,7 @@ def flag(rec: Column, f: str = "aktif", types: Column | None = None) -> Column:
 
 def rule_fields(rules: Rules) -> list[str]:
     return sorted({*rules.integers, *rules.texts, *rules.enums, *rules.dates, *rules.amounts,
-                   *rules.optional_texts, *rules.optional_numbers, *rules.optional_flags})
+                   *rules.exact_amounts, *rules.optional_integers, *rules.optional_texts, *rules.optional_numbers, *rules.optional_flags})
 
 
 def record_errors(rec: Column, rules: Rules, types: Column | None = None) -> Column:
@@ -89,7 +110,7 @@ def record_errors(rec: Column, rules: Rules, types: Column | None = None) -> Col
         return J.field_type(rec, f) if types is None else types.getField(f)
 
     for f in rules.integers:
-        value = J.small_integer(rec, f, types) if f == "_level1" else J.integer(rec, f, types)
+        value = J.small_integer(rec, f, types) if f in SMALL_INTEGERS else J.integer(rec, f, types)
         checks += [F.when(~present(f), F.lit("missing:" + f)),
                    F.when(present(f) & value.isNull(), F.lit("type:" + f))]
     for f, limit in rules.texts.items():
@@ -108,10 +129,14 @@ def record_errors(rec: Column, rules: Rules, types: Column | None = None) -> Col
     for f in rules.amounts:
         checks += [F.when(~present(f), F.lit("missing:" + f)),
                    F.when(present(f) & amount(rec, f, types).isNull(), F.lit("type:" + f))]
+    for f in rules.exact_amounts:
+        checks += [F.when(present(f) & exact_amount(rec, f, types).isNull(), F.lit("type:" + f))]
+    for f in rules.optional_integers:
+        checks += [F.when(present(f) & J.integer(rec, f, types).isNull(), F.lit("type:" + f))]
     for f, limit in rules.optional_texts.items():
-        s = J.text(rec, f, types)
-        checks += [F.when(present(f) & (jtype(f) != J.JSON_TEXT), F.lit("type:" + f)),
-                   F.when(F.char_length(s) > limit, F.lit("length:" + f))]
+        checks += [F.when(present(f) & (jtype(f) != J.JSON_TEXT), F.lit("type:" + f))]
+        if limit is not None:
+            checks += [F.when(F.char_length(J.text(rec, f, types)) > limit, F.lit("length:" + f))]
     for f in rules.optional_numbers:
         checks += [F.when(present(f) & ~J.is_number(rec, f, types), F.lit("type:" + f))]
     for f in rules.optional_flags:
@@ -121,12 +146,12 @@ def record_errors(rec: Column, rules: Rules, types: Column | None = None) -> Col
 
 def errors_by_entity(rec: Column, entity: Column, types: Column | None = None) -> Column:
     out = F.lit(None).cast("array<string>")
-    for name, rules in RULES.items():
-        out = F.when(entity == name, record_errors(rec, rules, types)).otherwise(out)
+    for name in ENTITY_OF_SERVICE.values():
+        out = F.when(entity == name, record_errors(rec, RULES[name], types)).otherwise(out)
     return out
 
 
-ALL_RULE_FIELDS = sorted({f for r in RULES.values() for f in rule_fields(r)})
+ALL_RULE_FIELDS = sorted({f for e in ENTITY_OF_SERVICE.values() for f in rule_fields(RULES[e])})
 
 
 def entity_of(service: Column) -> Column:
@@ -184,7 +209,19 @@ def invoice_fields(rec: Column) -> list[Column]:
     ]
 
 
-FIELDS = {"account": account_fields, "stock": stock_fields, "invoice": invoice_fields}
+def invoice_line_fields(rec: Column) -> list[Column]:
+    return [
+        J.integer(rec, "_key").alias("erp_key"), J.integer(rec, "_key_scf_faturafisi").alias("invoice_key"),
+        J.small_integer(rec, "_level1").alias("company"), J.small_integer(rec, "sirano").alias("line_no"),
+        J.integer(rec, "_key_scf_stokkart").alias("item_key"), J.text(rec, "stokkartkodu").alias("item_code"),
+        exact_amount(rec, "miktar").alias("quantity"), exact_amount(rec, "birimfiyat").alias("unit_price"),
+        exact_amount(rec, "kdvorani").alias("vat_rate"), J.text(rec, "kdv_kodu").alias("vat_code"),
+        _ts_text(rec, "_date").alias("source_changed_at"),
+    ]
+
+
+FIELDS = {"account": account_fields, "stock": stock_fields, "invoice": invoice_fields,
+          "invoice_line": invoice_line_fields}
 
 
 def validate_erp_records(records: DataFrame) -> DataFrame:

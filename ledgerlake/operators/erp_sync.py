@@ -67,12 +67,17 @@ def checked_batch(records: DataFrame, entity: str, chk: DataFrame | None = None)
 
 
 def with_errors(records: DataFrame, entity: str) -> DataFrame:
-    """Adds the record's error names; each field's JSON type is computed once per record."""
+    """Adds the record's error names; each field's JSON type is computed once per record.  A number too
+    large for its stored column is an error here (``range:F``), so that it is never stored as another value."""
     from ledgerlake.functions import jsonfields as JF
-    from ledgerlake.operators.erp_records import rule_fields
-    rules = RULES[entity]
-    return (records.withColumn("_types", JF.field_types(F.col("record"), rule_fields(rules)))
-            .withColumn("errors", record_errors(F.col("record"), rules, F.col("_types"))).drop("_types"))
+    from ledgerlake.operators.erp_records import STORED_NUMBERS, rule_fields
+    rules, rec, types = RULES[entity], F.col("record"), F.col("_types")
+    errors = record_errors(rec, rules, types)
+    too_large = [F.when(JF.is_number(rec, f, types) & JF.number_as_decimal(rec, f, types=types).isNull(), F.lit("range:" + f))
+                 for f in STORED_NUMBERS.get(entity, ())]
+    if too_large:
+        errors = F.concat(errors, F.array_compact(F.array(*too_large)))
+    return records.withColumn("_types", JF.field_types(rec, rule_fields(rules))).withColumn("errors", errors).drop("_types")
 
 
 def batch_winners(valid: DataFrame, key: Sequence[str] = MERGE_KEY, order: Sequence[str] = ORDER) -> DataFrame:
@@ -122,8 +127,22 @@ def merge_snapshot(target: DataFrame, batch: DataFrame, business: Sequence[str],
     return j.select(*out).unionByName(unkeyed)
 
 
+def replace_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
+    """Upsert rows that replace stored ones as a whole, by ``key``: the record of ``batch`` with the largest
+    ``order`` wins over any stored row, copies of a stored row count once, and other stored rows stay.
+
+    One keyed aggregate over both sides does it all, so repeats are reduced before the shuffle.  Stored
+    rows without an ERP key can't be matched and pass through."""
+    keyed = stored.where(F.col("erp_key").isNotNull())
+    older = keyed.select("*", *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in order])
+    merged = winners(older.unionByName(batch), list(key), list(order)).select(*stored.columns)
+    return merged.unionByName(stored.where(F.col("erp_key").isNull()))
+
+
 ACCOUNT_BUSINESS = ["code", "name", "type", "tax_number", "tax_office", "region_key", "rep_key", "active",
                     "email", "phone", "source_created_at", "source_changed_at", "source_user"]
+STOCK_CARD = ["tenant_id", "erp_key", "company", "code", "name", "type", "vat_rate", "price", "group_key", "unit_key",
+              "active"]
 INVOICE_BUSINESS = ["number", "invoice_date", "account_key", "total", "vat_total", "type",
                     "source_created_at", "source_changed_at", "source_user"]
 

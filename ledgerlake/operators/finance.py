@@ -14,48 +14,45 @@ VAT_CODE_RATES = {"KDV0": 0, "KDV1": 1, "KDV8": 8, "KDV10": 10, "KDV18": 18, "KD
 
 
 def _vat_code_rate(code):
-    m = F.create_map(*[x for k, v in VAT_CODE_RATES.items() for x in (F.lit(k), F.lit(v).cast("decimal(7,4)"))])
-    return F.coalesce(F.try_element_at(m, code), F.lit(0).cast("decimal(7,4)"))
+    m = F.create_map(*[x for k, v in VAT_CODE_RATES.items() for x in (F.lit(k), F.lit(v).cast("decimal(18,4)"))])
+    return F.coalesce(F.try_element_at(m, code), F.lit(0).cast("decimal(18,4)"))
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:
-    """Per line: ``net`` = quantity x price, ``vat`` = net x rate / 100, both exact.
+    """Per line: ``_net`` = quantity x price and ``_vat100`` = net x rate, a hundred times the VAT, both exact.
 
-    The factors are narrowed before multiplying so the decimal products keep every digit
-    (quantity x price fits 20 integer digits; the rate fraction has 6 decimals).
-    """
-    rate = F.coalesce(F.col("vat_rate").cast("decimal(7,4)"), _vat_code_rate(F.col("vat_code")))
-    rate_fraction = (rate / F.lit(100)).cast("decimal(9,6)")
-    net = (F.col("quantity") * F.col("unit_price")).cast("decimal(28,8)")
-    return lines.withColumn("_net", net).withColumn("_vat", F.col("_net") * rate_fraction)
+    Amounts below 10^18 and rates below 1,000,000 % keep every digit.  Both columns are null for a line that
+    lacks quantity or price, or whose amounts are larger than that, so such a line never stops a run."""
+    rate = F.coalesce("vat_rate", _vat_code_rate(F.col("vat_code"))).try_cast("decimal(10,4)")
+    net = F.when(rate.isNotNull(), (F.col("quantity") * F.col("unit_price")).try_cast("decimal(26,8)"))
+    return lines.withColumns({"_net": net, "_vat100": net * rate})
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """Net, VAT and VAT-inclusive total per (tenant, invoice) in the lines.
 
-    Exact repeats of a line count once; lines missing quantity or price only count as
-    incomplete.  Sums are exact and each result is rounded once to 4 places.  The lines are
-    shuffled once, on (tenant, invoice): deduplication and the sums both reuse that layout.
+    Exact repeats of a line count once; lines without quantity or price, and those with amounts too
+    large to multiply, only count as incomplete.  Sums are exact and each result is rounded once to 4
+    places.  The lines are shuffled once, on (tenant, invoice): deduplication and the sums both reuse
+    that layout.
     """
     dedup = (lines.select("tenant_id", "invoice_key", "erp_key", "quantity", "unit_price", "vat_rate", "vat_code")
              .repartition("tenant_id", "invoice_key")
              .dropDuplicates(["tenant_id", "invoice_key", "erp_key"]))
     amounts = line_amounts(dedup)
-    complete = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+    complete = F.col("_net").isNotNull()
+    hundred = F.lit(100).cast("decimal(3,0)")
     agg = amounts.groupBy("tenant_id", "invoice_key").agg(
-        F.count_if(complete).alias("lines"),
-        F.count_if(~complete).alias("incomplete_lines"),
-        F.sum(F.when(complete, F.col("_net"))).alias("_net"),
-        F.sum(F.when(complete, F.col("_vat"))).alias("_vat"),
-    )
-    zero = F.lit(0).cast("decimal(38,14)")
-    net = F.coalesce(F.col("_net").cast("decimal(38,14)"), zero)
-    vat = F.coalesce(F.col("_vat").cast("decimal(38,14)"), zero)
+        F.count_if(complete).alias("lines"), F.count_if(~complete).alias("incomplete_lines"),
+        F.sum("_net").alias("net"), F.sum("_vat100").alias("vat100"),
+        F.sum((F.col("_net") * hundred).cast("decimal(38,12)") + F.col("_vat100").cast("decimal(37,12)")).alias("total100"))
+    zero = F.lit(0).cast("decimal(38,4)")
+    # Rounding a hundredfold to 2 places and dividing it by 100 rounds the amount itself to 4, without losing digits.
+    rounded = lambda c: F.coalesce((F.round(c, 2).cast("decimal(36,2)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,4)"), zero)
     return agg.select(
         "tenant_id", "invoice_key", F.col("lines").cast("bigint"), F.col("incomplete_lines").cast("bigint"),
-        F.round(net, 4).cast("decimal(38,4)").alias("net"),
-        F.round(vat, 4).cast("decimal(38,4)").alias("vat"),
-        F.round(net + vat, 4).cast("decimal(38,4)").alias("total"))
+        F.coalesce(F.round("net", 4).cast("decimal(38,4)"), zero).alias("net"),
+        rounded(F.col("vat100")).alias("vat"), rounded(F.col("total100")).alias("total"))
 
 
 def invoice_reconciliation(invoices: DataFrame, totals: DataFrame) -> DataFrame:
@@ -107,9 +104,9 @@ def journal_totals(journals: DataFrame, journal_lines: DataFrame) -> DataFrame:
     """Debit and credit sums per ledger journal against the header's totals.
 
     ``balanced`` says the lines' debits equal their credits; ``matches_header`` says both sums
-    equal the header's totals.  Journals without lines get zero sums.
+    equal the header's totals.  Journals without lines get zero sums; repeats of a line count once.
     """
-    sums = journal_lines.groupBy("tenant_id", F.col("journal_key").alias("erp_key")).agg(
+    sums = journal_lines.dropDuplicates(["tenant_id", "journal_key", "erp_key"]).groupBy("tenant_id", F.col("journal_key").alias("erp_key")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("debit").cast("decimal(38,4)").alias("line_debit"),
         F.sum("credit").cast("decimal(38,4)").alias("line_credit"))
@@ -139,7 +136,7 @@ def einvoice_documents(invoices: DataFrame, lines: DataFrame, accounts: DataFram
             F.col("line_no").alias("ID"), F.col("item_code").alias("ItemCode"),
             F.col("quantity").alias("InvoicedQuantity"), F.col("unit_price").alias("PriceAmount"),
             F.round(F.col("_net"), 2).cast("decimal(20,2)").alias("LineExtensionAmount"),
-            F.round(F.col("_vat"), 2).cast("decimal(20,2)").alias("TaxAmount")).alias("line"))
+            (F.round(F.col("_vat100"), 0).cast("decimal(26,0)") * F.lit("0.01").cast("decimal(2,2)")).alias("TaxAmount")).alias("line"))
     grouped = doc_lines.groupBy("tenant_id", "invoice_key").agg(
         F.sort_array(F.collect_list("line")).alias("InvoiceLine"))
     acc = (accounts.where(F.col("erp_key").isNotNull())

@@ -10,6 +10,7 @@ tenant's own requests, so tenants are processed in parallel.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ SUBDOMAIN_PATTERN = r"^[a-z0-9çğıöşü]([a-z0-9çğıöşü-]{1,61})[a-z0-9
 TRIAL_DAYS = 14
 SUBSCRIPTION_DAYS = 30
 MAX_TRIAL_EXTENSIONS = 2
-# More days than this in one request are a mistake, and two such extensions still give a date that can be stored.
-MAX_EXTENSION_DAYS = 1_000_000
+# Two extensions of this many days still give a time that a timestamp holds; more can't be stored.
+MAX_EXTENSION_DAYS = 53_000_000
 
 
 def clean_subdomain(raw: Column) -> Column:
@@ -357,7 +358,13 @@ def _hex_id(c: Column) -> Column:
 
 
 def attribute_requests(request_log: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Tenant of each logged request by header, then host subdomain, then verified token claim.
+    """Tenant of each logged request by header, then host subdomain, then verified token claim."""
+    return (attribute_log(request_log, tenants, ["request_id"])
+            .select("request_id", F.col("attributed_by").alias("method"), "tenant_id", "outcome"))
+
+
+def attribute_log(request_log: DataFrame, tenants: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of the log with ``attributed_by``, ``tenant_id`` and ``outcome``.
     A method that applies and fails does not fall through.  One broadcast lookup serves all three
     methods: the tenants are keyed once per method."""
     exempt = F.lit(False)
@@ -371,16 +378,16 @@ def attribute_requests(request_log: DataFrame, tenants: DataFrame) -> DataFrame:
               .when(F.col("claim_tenant").isNotNull(), "token"))
     key = (F.when(method == "header", F.when(F.regexp_like(header, F.lit(UUID_PATTERN)), _hex_id(header)))
            .when(method == "subdomain", label).when(method == "token", F.col("claim_tenant")))
-    r = request_log.select("request_id", exempt.alias("_exempt"), method.alias("method"), key.alias("_key"))
+    r = request_log.select(*keep, exempt.alias("_exempt"), method.alias("attributed_by"), key.alias("_key"))
     lookup = tenants.select(F.explode(F.array(
         F.struct(F.lit("header").alias("method"), _hex_id(F.col("tenant_id")).alias("_key")),
         F.struct(F.lit("subdomain").alias("method"), F.col("subdomain").alias("_key")),
         F.struct(F.lit("token").alias("method"), F.col("tenant_id").alias("_key")))).alias("k"),
-        "tenant_id", "is_active").select("k.method", "k._key", "tenant_id", "is_active")
-    j = r.join(broadcast_if_small(lookup), ["method", "_key"], "left")
+        "tenant_id", "is_active").select(F.col("k.method").alias("attributed_by"), "k._key", "tenant_id", "is_active")
+    j = r.join(broadcast_if_small(lookup), ["attributed_by", "_key"], "left")
     outcome = (F.when(F.col("_exempt"), "exempt").when(F.col("tenant_id").isNull(), "tenant_required")
                .when(~F.col("is_active"), "tenant_inactive").otherwise("ok"))
-    return j.select("request_id", "method", "tenant_id", outcome.alias("outcome"))
+    return j.select(*keep, "attributed_by", "tenant_id", outcome.alias("outcome"))
 
 
 def entitlement_audit(request_log: DataFrame, tenants: DataFrame, users: DataFrame) -> DataFrame:

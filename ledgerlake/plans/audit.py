@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import privacy as PV
 from ledgerlake.operators import tenancy as TN
 from ledgerlake.operators.audit import audit_rows, consent_given, consent_withdrawn, data_anonymized, data_exported
-from ledgerlake.plans.common import as_of, tables
+from ledgerlake.operators.access import data_access_records as _access_records
+from ledgerlake.operators.changes import field_changes
+from ledgerlake.plans import erp
+from ledgerlake.plans.common import as_of, read_back, tables, write_outputs
+
+# Categories of data behind the API's routes; deeper routes win, and "none" holds no such data.
+ROUTE_CATEGORIES = [("/api/v1/dia", "business_erp"), ("/api/v1/dia/sync-status", "none"),
+                    ("/api/v1/tenants/users", "personal"), ("/api/v1/tenants/kvkk", "personal")]
 
 
 def audit_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +60,41 @@ def audit_events(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Old and new value of every field that each state-changing job changes on the stored tables.  The changed
+    tables are written first and compared from there, so the changes are exactly those that were stored."""
+    requests, accounts, consents, users, tenants = tables(spark, folder, "api_requests", "accounts", "consents",
+                                                          "tenant_users", "tenants")
+    at = as_of()
+    after = {"updated": TN.update_tenants(requests, tenants)[1], "upgraded": TN.upgrade_plans(requests, tenants, at)[1],
+             "extended": TN.extend_trials(requests, tenants, at)[1], "users": PV.soft_delete_users(requests, users, at)[1],
+             "consents": PV.withdraw_consents(requests, consents, at)[1]}
+    paths = write_outputs(spark, "change_history", after) | {"accounts": erp.sync_accounts(spark, folder)}
+    tenant, own = F.col("tenant_id"), F.col("id")
+    account = F.concat_ws("/", "erp_key", "company")
+    keyed = lambda df: df.where(F.col("erp_key").isNotNull())
+    parts = [
+        field_changes(keyed(accounts), keyed(read_back(spark, paths["accounts"])), "accounts", account,
+                      ["code", "name", "type", "tax_number", "active"], inserts=True),
+        field_changes(tenants, read_back(spark, paths["updated"]), "tenants", tenant,
+                      ["name", "subdomain", "tax_number", "timezone", "status", "is_active"]),
+        field_changes(tenants, read_back(spark, paths["upgraded"]), "tenants", tenant,
+                      ["plan", "is_trial", "subscription_start", "subscription_end", "next_billing_date", "plan_limits"]),
+        field_changes(tenants, read_back(spark, paths["extended"]), "tenants", tenant, ["trial_ends_at", "trial_extended_count"]),
+        field_changes(users, read_back(spark, paths["users"]), "tenant_users", own, ["deleted_at", "deleted_by"]),
+        field_changes(consents, read_back(spark, paths["consents"]), "consents", own, ["is_given", "withdrawn_at"])]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return read_back(spark, write_outputs(spark, "change_history", {"changes": out})["changes"])
+
+
+def data_access_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Which user read or changed which category of data, how often, per tenant and day; written as audit records."""
+    log, tenants = tables(spark, folder, "request_log", "tenants")
+    routes = spark.createDataFrame(ROUTE_CATEGORIES, "route string, category string")
+    known = TN.attribute_log(log, tenants, ["user_id", "ts", "method", "path", "status_code"])
+    paths = write_outputs(spark, "data_access_records", {"records": _access_records(known, routes)})
+    return read_back(spark, paths["records"])

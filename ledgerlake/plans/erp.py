@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from ledgerlake.operators import erp_sync as S
 from ledgerlake.operators import erp_tables as E
 from ledgerlake.operators import finance as FN
 from ledgerlake.operators import listing as L
+from ledgerlake.operators import reconciliation as R
 from ledgerlake.operators.erp_records import validate_erp_records as _validate
 from ledgerlake.plans.common import as_of, read_back, tables, ts, write_outputs
 from ledgerlake.sources import erp_pages as P
@@ -121,11 +123,10 @@ def sync_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return S.sync_completeness(calls)
 
 
-def _sync(spark: SparkSession, folder: str, job: str, service: str, entity: str, stored: str | None,
-          business: list[str] | None) -> dict[str, str]:
-    names = ["connector_calls"] + ([stored] if stored else [])
-    loaded = tables(spark, folder, *names)
-    calls = loaded[0]
+def _sync(spark: SparkSession, job: str, calls: DataFrame, service: str, entity: str,
+          merge: Callable[[DataFrame], DataFrame]) -> dict[str, str]:
+    """Landed pages of ``service`` -> checked records -> ``merge(valid records)`` as the new snapshot, written
+    with the rejects and the run's statistics."""
     # Replies are parsed once and kept (memory, spilling to disk) for the three outputs.  Exact
     # copies of a landed call yield identical candidates and the winner choice is idempotent, so the
     # pages are never shuffled to drop copies; the statistics drop them on small per-call facts.
@@ -133,42 +134,61 @@ def _sync(spark: SparkSession, folder: str, job: str, service: str, entity: str,
     try:
         checked = S.with_errors(S.records_of(replies), entity)
         valid, invalid = S.checked_batch(None, entity, checked)
-        batch = S.batch_winners(valid)
         rejects = S.bad_replies(replies).unionByName(invalid).dropDuplicates(["call_id", "attempt", "position"])
-        outputs = {"rejects": rejects, "stats": S.sync_stats(replies, checked)}
-        if stored:
-            outputs["snapshot"] = S.merge_snapshot(loaded[1], batch.drop("started_at", "page_offset", "position"),
-                                                   business, as_of())
-        else:
-            outputs["snapshot"] = batch
-        return write_outputs(spark, job, outputs)
+        return write_outputs(spark, job, {"rejects": rejects, "stats": S.sync_stats(replies, checked),
+                                          "snapshot": merge(valid)})
     finally:
         replies.unpersist()
 
 
+def _merge_into(stored: DataFrame, business: list[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda valid: S.merge_snapshot(stored, S.batch_winners(valid).drop(*S.ORDER), business, as_of())
+
+
+def sync_accounts(spark: SparkSession, folder: str) -> str:
+    """Merge the landed account pages into the stored accounts; the folder of the new snapshot."""
+    calls, accounts = tables(spark, folder, "connector_calls", "accounts")
+    return _sync(spark, "account_sync_run", calls, P.ACCOUNT_SERVICE, "account",
+                 _merge_into(accounts, S.ACCOUNT_BUSINESS))["snapshot"]
+
+
 def account_sync_run(spark: SparkSession, folder: str) -> DataFrame:
     """Landed account pages -> validated records -> merged accounts snapshot, rejects and stats."""
-    paths = _sync(spark, folder, "account_sync_run", P.ACCOUNT_SERVICE, "account", "accounts",
-                     S.ACCOUNT_BUSINESS)
-    return read_back(spark, paths["snapshot"]).where(F.col("erp_key").isNotNull()).select(
+    return read_back(spark, sync_accounts(spark, folder)).where(F.col("erp_key").isNotNull()).select(
         "tenant_id", "erp_key", "company", "period", "code", "name", "type", "tax_number", "active",
         "sync_status", "last_sync_at")
 
 
 def invoice_sync_run(spark: SparkSession, folder: str) -> DataFrame:
-    paths = _sync(spark, folder, "invoice_sync_run", P.INVOICE_SERVICE, "invoice", "invoices",
-                     S.INVOICE_BUSINESS)
+    calls, invoices = tables(spark, folder, "connector_calls", "invoices")
+    paths = _sync(spark, "invoice_sync_run", calls, P.INVOICE_SERVICE, "invoice", _merge_into(invoices, S.INVOICE_BUSINESS))
     return read_back(spark, paths["snapshot"]).where(F.col("erp_key").isNotNull()).select(
         "tenant_id", "erp_key", "company", "period", "number", "invoice_date", "account_key", "total",
         "vat_total", "type", "sync_status", "last_sync_at")
 
 
+def invoice_line_sync_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed invoice line pages -> validated records -> merged invoice lines, rejects and stats."""
+    calls, lines = tables(spark, folder, "erp_list_calls", "invoice_lines")
+    paths = _sync(spark, "invoice_line_sync_run", calls, P.INVOICE_LINE_SERVICE, "invoice_line",
+                  lambda valid: S.replace_rows(lines, valid, ["tenant_id", "erp_key"]))
+    return read_back(spark, paths["snapshot"]).drop("source_changed_at")
+
+
 def stock_sync_run(spark: SparkSession, folder: str) -> DataFrame:
     """Landed stock card pages -> validated records -> the stock card table."""
-    paths = _sync(spark, folder, "stock_sync_run", P.STOCK_SERVICE, "stock", None, None)
-    return read_back(spark, paths["snapshot"]).select(
-        "tenant_id", "erp_key", "company", "code", "name", "type", "vat_rate", "price", "group_key", "unit_key",
-        "active")
+    (calls,) = tables(spark, folder, "connector_calls")
+    paths = _sync(spark, "stock_sync_run", calls, P.STOCK_SERVICE, "stock", S.batch_winners)
+    return read_back(spark, paths["snapshot"]).select(*S.STOCK_CARD)
+
+
+def erp_write_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the ERP accepted each account write and reflects it in the lists it gave later."""
+    requests, accounts, attempts, pages = tables(spark, folder, "api_requests", "accounts", "erp_write_calls",
+                                                 "erp_list_calls")
+    outcomes, _ = E.apply_batch(requests, accounts, as_of())
+    writes = outcomes.where(F.col("outcome") == "applied")
+    return R.reconcile_writes(writes, attempts, pages.where(F.col("service") == P.ACCOUNT_SERVICE))
 
 
 def master_data_sync_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,6 +273,12 @@ def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return FN.invoice_reconciliation(invoices, FN.invoice_totals(lines))
 
 
+def journal_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger journal's debits and credits against its header."""
+    journals, lines = tables(spark, folder, "journals", "journal_lines")
+    return FN.journal_totals(journals, lines)
+
+
 def monthly_vat_summary(spark: SparkSession, folder: str) -> DataFrame:
     (invoices,) = tables(spark, folder, "invoices")
     return FN.monthly_vat_summary(invoices)

@@ -10,7 +10,8 @@ JOBS = {name: getattr(erp, name) for name in (
     "erp_response_ingest", "company_period_flatten", "validate_erp_records", "sync_run_stats", "sync_completeness",
     "account_sync_run", "invoice_sync_run", "stock_sync_run", "master_data_sync_run", "resolve_conflicts",
     "apply_batch", "erp_write_outbox", "invoice_totals", "invoice_reconciliation", "monthly_vat_summary",
-    "account_revenue_ranking", "account_conflict_review_run", "duplicate_accounts", "stock_movements")}
+    "account_revenue_ranking", "account_conflict_review_run", "duplicate_accounts", "stock_movements",
+    "invoice_line_sync_run", "erp_write_reconciliation", "journal_totals")}
 JOBS.update({name: getattr(privacy, name) for name in (
     "consent_intake_run", "signup_consents", "consent_withdrawal_run", "consent_history", "legal_hold_screen",
     "subject_erasure_run", "retention_sweep_run", "breach_report", "user_soft_delete", "privacy_compliance_report",
@@ -22,8 +23,9 @@ JOBS.update({name: getattr(messaging, name) for name in (
 JOBS.update({name: getattr(telemetry, name) for name in (
     "connector_stats", "erp_error_rates", "credit_consumption", "request_latency", "request_latency_percentiles", "erp_sessions", "retry_backlog", "erp_credit_balance")})
 JOBS.update({name: getattr(streams, name) for name in (
-    "account_sync_stream", "usage_stream", "request_rate_stream", "webhook_dispatch_stream", "delivery_status_stream")})
-JOBS.update({"einvoice_documents": erp.einvoice_documents, "audit_events": audit.audit_events})
+    "account_sync_stream", "stock_sync_stream", "usage_stream", "request_rate_stream", "webhook_dispatch_stream", "delivery_status_stream")})
+JOBS.update({"einvoice_documents": erp.einvoice_documents, "audit_events": audit.audit_events,
+             "change_history": audit.change_history, "data_access_records": audit.data_access_records})
 JOBS["page_per_group"] = tenancy.page_per_group
 JOBS["consent_renewals_due"] = privacy.consent_renewals_due
 JOBS["webhook_delivery_pages"] = messaging.webhook_delivery_pages

@@ -79,6 +79,18 @@ REQUEST_LOG = _struct(
     ("request_id", S), ("ts", TS), ("method", S), ("path", S), ("status_code", I), ("seconds", DBL), ("host", S),
     ("header_tenant", S), ("claim_tenant", S), ("user_id", S), ("feature", S), ("permissions", STRS))
 
+ERP_WRITE_CALLS = _struct(
+    ("call_id", S), ("attempt", I), ("request_id", S), ("tenant_id", S), ("service", S), ("started_at", TS),
+    ("seconds", DBL), ("http_status", I), ("error_kind", S), ("body", S))
+
+JOURNALS = _struct(
+    ("id", S), ("tenant_id", S), ("erp_key", L), ("company", I), ("period", I), ("number", S), ("journal_date", D),
+    ("description", S), ("debit_total", DEC), ("credit_total", DEC), ("source_created_at", TS), ("source_user", S))
+
+JOURNAL_LINES = _struct(
+    ("tenant_id", S), ("erp_key", L), ("journal_key", L), ("company", I), ("line_no", I), ("account_code", S),
+    ("debit", DEC), ("credit", DEC), ("description", S))
+
 TABLES = {
     "tenants": TENANTS,
     "tenant_users": TENANT_USERS,
@@ -92,4 +104,8 @@ TABLES = {
     "platform_events": PLATFORM_EVENTS,
     "webhooks": WEBHOOKS,
     "request_log": REQUEST_LOG,
+    "erp_write_calls": ERP_WRITE_CALLS,
+    "erp_list_calls": CONNECTOR_CALLS,
+    "journals": JOURNALS,
+    "journal_lines": JOURNAL_LINES,
 }

@@ -20,6 +20,7 @@ NON_LIST_SERVICES = ("sis_yetkili_firma_donem_sube_depo", "sis_kontor_sorgula")
 ACCOUNT_SERVICE = "scf_carikart_listele"
 STOCK_SERVICE = "scf_stokkart_listele"
 INVOICE_SERVICE = "scf_fatura_listele"
+INVOICE_LINE_SERVICE = "scf_faturafisidetay_listele"
 LIST_SERVICES = (ACCOUNT_SERVICE, STOCK_SERVICE, INVOICE_SERVICE)
 CODE_TABLE_SERVICES = ("sis_bolge", "sis_birim", "sis_stokgrubu", "sis_temsilci")
 

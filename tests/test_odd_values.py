@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import jsonfields as J
 from ledgerlake.functions.text import contains_ci, upper_plain
-from ledgerlake.operators.erp_records import account_fields, record_errors, ACCOUNT_RULES
+from ledgerlake.operators.audit import audit_rows
+from ledgerlake.operators.erp_records import account_fields, exact_amount, record_errors, ACCOUNT_RULES
+from ledgerlake.operators.erp_sync import checked_batch
+from ledgerlake.operators.finance import invoice_totals
 from ledgerlake.operators.messaging import gateway_outcomes
 from ledgerlake.operators.tenancy import extend_trials, subdomain_ok, tax_number_ok, update_tenants
 
@@ -32,9 +35,9 @@ def test_only_whole_dates_are_timestamps(spark):
 
 
 def test_lists_hold_strings_only(spark):
-    got = [r.x for r in rows(spark, ['["a"]', "[]", "[1, 2]", '["a", 1]', '"a"', None])
+    got = [r.x for r in rows(spark, ['["a"]', "[]", "[1, 2]", '["a", 1]', '"a"', None, '["a", null]', "[null]"])
            .select(J.parse_string_list(F.col("v")).alias("x")).collect()]
-    assert got == [["a"], [], None, None, None, None]
+    assert got == [["a"], [], None, None, None, None, None, None]
 
 
 def test_letters_change_case_one_by_one(spark):
@@ -76,3 +79,36 @@ def test_long_chains_of_subdomain_changes_settle(spark, sf0001):
                                       for i in range(1, n + 1)], REQUEST)
     out = update_tenants(requests, tenants)[0].collect()
     assert len(out) == n and {r.reason for r in out} == {"subdomain_taken"}
+
+
+def test_amounts_too_large_to_multiply_leave_the_other_lines(spark):
+    most = "99999999999999.9999"
+    lines = spark.createDataFrame([(1, most, most, None), (2, "2", "1.5555", "1000"), (3, "2", "3.0001", None), (4, None, "1", None),
+                                   (5, "1", "1", most)], "erp_key long, q string, p string, r string")
+    lines = lines.selectExpr("'t' AS tenant_id", "1L AS invoice_key", "erp_key", "'KDV20' AS vat_code", "CAST(q AS decimal(18,4)) AS quantity",
+                             "CAST(p AS decimal(18,4)) AS unit_price", "CAST(r AS decimal(18,4)) AS vat_rate")
+    got = invoice_totals(lines).first()
+    assert (got.lines, got.incomplete_lines) == (2, 3)
+    assert [str(x) for x in (got.net, got.vat, got.total)] == ["9.1112", "32.3100", "41.4212"]
+
+
+def test_exact_amounts_are_never_rounded(spark):
+    values = ["1.5", '"1.5"', "1.23450", "1.23456", '"1,5"', "1e3", "1e20", "1.5e-5", "99999999999999.9999", "null", '"x"']
+    got = [r.a for r in rows(spark, [f'{{"a": {x}}}' for x in values]).select(exact_amount(J.parse(F.col("v")), "a").alias("a")).collect()]
+    assert [x if x is None else float(x) for x in got] == [1.5, 1.5, 1.2345, None, None, 1000, None, None, 99999999999999.9999, None, None]
+
+
+def test_prices_too_large_for_their_column_are_rejected(spark):
+    record = '{"_key": %d, "_level1": 1, "stokkartkodu": "c", "stokkartadi": "n", "stokkarttipi": "MALZEME", "satisfiyati": %s}'
+    landed = rows(spark, [record % (1, "1e20"), record % (2, "2.50005")]).selectExpr(
+        "'c' AS call_id", "1 AS attempt", "'t' AS tenant_id", "'s' AS service", "i AS position", "0 AS page_offset",
+        "current_timestamp() AS started_at", "parse_json(v) AS record")
+    valid, invalid = checked_batch(landed, "stock")
+    assert [(r.erp_key, str(r.price)) for r in valid.collect()] == [(2, "2.5001")]
+    assert [(r.position, r.reason) for r in invalid.collect()] == [(0, "range:satisfiyati")]
+
+
+def test_two_sweeps_have_different_audit_ids(spark):
+    ids = {audit_rows(spark.sql("SELECT 't' AS tenant_id"), "DATA_CLEANUP", "tenant_users", F.lit(at).cast("timestamp")).first().id
+           for at in ("2025-01-01", "2025-01-02", "2025-01-02")}
+    assert len(ids) == 2
