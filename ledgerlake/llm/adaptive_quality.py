@@ -83,12 +83,13 @@ def rates() -> dict[str, Column]:
             "repeats": F.col("n_repeat_words") / words}
 
 
-def thresholds(features: DataFrame, groups: list[str], least: int = 200, reach: float = 3.0) -> DataFrame:
+def thresholds(features: DataFrame, groups: list[str], prior: int = 20, reach: float = 3.0) -> DataFrame:
     """For each combination of ``groups``, the highest value of each rate that passes: the third quartile plus ``reach``
     times the distance between the quartiles, and never under the value in RATES.
 
-    Every group has a quantile sketch of each rate.  A group with fewer than ``least`` texts is judged by the merged
-    sketches of all groups.
+    Every group has a quantile sketch of each rate.  Its limit is the mean of its own and that of the merged sketches
+    of all groups.  The corpus has the weight (prior / (n + prior))^2 in a group of n texts: small groups lean on it,
+    and its share fades gradually, so that no size is a border at which verdicts turn.
     """
     of = rates()
     sketches = features.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"),
@@ -96,10 +97,13 @@ def thresholds(features: DataFrame, groups: list[str], least: int = 200, reach:
     sketches = written(sketches, "quality_sketches")
     overall = sketches.agg(*[F.kll_merge_agg_double(r).alias(f"_all_{r}") for r in RATES])
 
-    def limit(rate: str) -> Column:
-        sketch = F.when(F.col("_n") >= least, F.col(rate)).otherwise(F.col(f"_all_{rate}"))
+    def most(sketch: str, rate: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(RATES[rate]), high + reach * (high - low)).alias(f"_most_{rate}")
+        return F.greatest(F.lit(RATES[rate]), high + reach * (high - low))
+
+    def limit(rate: str) -> Column:
+        own, lean = most(rate, rate), F.pow(prior / (F.col("_n") + prior), F.lit(2))
+        return (own + lean * (most(f"_all_{rate}", rate) - own)).alias(f"_most_{rate}")
 
     # ``overall`` is one row.
     return sketches.join(F.broadcast(overall)).select(*groups, *[limit(r) for r in RATES])

@@ -20,6 +20,15 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<||"), F.lit("<|"))
 
 
+def stretches(items: Column) -> Column:
+    """The list cut into lists of about the square root of its length.  Passing over each of them and then over their
+    totals keeps the work on long lists far below the square of their length."""
+    n = F.size(items)
+    width = F.greatest(F.lit(1), F.ceil(F.sqrt(n)).cast("int"))
+    return F.transform(F.sequence(F.lit(0), F.floor(F.greatest(n - 1, F.lit(0)) / width).cast("int")),
+                       lambda i: F.slice(items, i * width + 1, width))
+
+
 def format_conversations(turns: DataFrame, id_col: str = "conv_id", learn_from: str = "assistant") -> DataFrame:
     """One row for each conversation of ``turns`` (``id_col``, ``turn``, ``role``, ``text``): ``formatted``, and ``loss``,
     a list of (start, length) in code points: the text of every turn with the role ``learn_from``.
@@ -43,7 +52,12 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", learn_from:
             (turn["role"] == learn_from).alias("learn"))
 
     span = "struct<start:int,length:int>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    begin = lambda at: F.struct(at.alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    size = lambda part: F.length(part["before"]) + F.length(part["text"]) + F.length(part["after"])
+
+    def starts(stretch: Column) -> Column:
+        sizes = F.transform(stretch, lambda parts: F.aggregate(parts, F.lit(0), lambda n, p: n + size(p)))
+        return F.aggregate(sizes, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
 
     def mark(state: Column, part: Column) -> Column:
         start, length = state["at"] + F.length(part["before"]), F.length(part["text"])
@@ -51,10 +65,13 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", learn_from:
             part["learn"], F.concat(state["spans"], F.array(F.struct(start.alias("start"), length.alias("length")))))
             .otherwise(state["spans"]).alias("spans"))
 
+    text = F.array_join(F.transform("_parts", lambda p: F.concat(p["before"], p["text"], p["after"])), "")
+    spans = F.transform(F.arrays_zip("_stretches", starts(F.col("_stretches")).alias("at")), lambda z: F.when(
+        z["_stretches"].isNotNull(), F.aggregate(z["_stretches"], begin(z["at"]), mark, lambda s: s["spans"]))
+        .otherwise(F.array().cast(f"array<{span}>")))
     return (whole.select(id_col, F.transform(own, write).alias("_parts"))
-            .select(id_col, F.array_join(F.transform("_parts", lambda p: F.concat(p["before"], p["text"], p["after"])),
-                                         "").alias("formatted"),
-                    F.aggregate("_parts", begin, mark, lambda s: s["spans"]).alias("loss")))
+            .select(id_col, text.alias("formatted"), stretches(F.col("_parts")).alias("_stretches"))
+            .select(id_col, "formatted", F.flatten(spans).alias("loss")))
 
 
 def read_conversations(formatted: DataFrame, id_col: str = "conv_id") -> DataFrame:
@@ -65,11 +82,21 @@ def read_conversations(formatted: DataFrame, id_col: str = "conv_id") -> DataFra
         return F.transform(F.split(F.get(halves, F.lit(1)), r"<\|next\|>"), lambda t: F.struct(
             unescape(F.get(halves, F.lit(0))).alias("role"), unescape(t).alias("text")))
 
+    def cut(spans: Column) -> Column:
+        first, last = F.get(spans, F.lit(0)), F.element_at(spans, -1)
+        return F.struct(spans.alias("spans"), F.substr("formatted", first["start"] + 1, last["start"] + last["length"] - first["start"])
+                        .alias("text"))
+
+    def said(piece: Column) -> Column:
+        begin = F.get(piece["spans"], F.lit(0))["start"]
+        return F.array_join(F.transform(piece["spans"], lambda s: unescape(
+            F.substr(piece["text"], s["start"] - begin + 1, s["length"]))), "")
+
+    pieces = F.transform(F.filter(stretches(F.col("loss")), lambda s: F.size(s) > 0), cut)
     blocks = F.filter(F.split("formatted", r"<\|end\|>"), lambda b: b != "")
     return formatted.select(
         id_col, "formatted", F.flatten(F.transform(blocks, read)).alias("turns"),
-        F.array_join(F.transform("loss", lambda s: unescape(F.substr("formatted", s["start"] + 1, s["length"]))), "")
-        .alias("loss_text"))
+        F.array_join(F.transform(pieces, said), "").alias("loss_text"))
 
 
 def digest(conversations: DataFrame, id_col: str = "conv_id") -> DataFrame:

@@ -2,7 +2,7 @@
 
 A fingerprint is a vector of ``LANES`` numbers.  Each paragraph (line) adds a vector of its own: ``SUMS`` numbers
 hashed from the whole paragraph, modulo 2^40, which tell texts apart, and ``COUNTS`` numbers that take +1 or -1 for
-each of its pairs of neighbouring words, modulo 2^16, which tell how alike two texts are.  So the order of paragraphs
+each of its pairs of neighbouring words, modulo 2^32, which tell how alike two texts are.  So the order of paragraphs
 doesn't matter, and a paragraph is added or taken away by adding or subtracting its vector.
 """
 
@@ -15,12 +15,12 @@ from ledgerlake.session import prepare
 
 SUMS, COUNTS = 4, 66
 LANES = SUMS + COUNTS
-# Three counts share one long while they are summed; each has 21 bits and a sign.
-FIELD, PER_LONG = 21, 3
+# Two counts share one long while they are summed: up to 2^31 equal pairs, more than a text can hold.
+FIELD, PER_LONG = 32, 2
 
 
 def _modulus(i: Column) -> Column:
-    return F.when(i < SUMS, F.lit(1 << 40)).otherwise(F.lit(1 << 16))
+    return F.when(i < SUMS, F.lit(1 << 40)).otherwise(F.lit(1 << FIELD))
 
 
 def fingerprint(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -64,9 +64,9 @@ def combine(a: Column, b: Column, sign: int = 1) -> Column:
 
 
 def as_text(vector: Column) -> Column:
-    """The vector in hexadecimal, ten digits for each sum and four for each count."""
+    """The vector in hexadecimal, ten digits for each sum and eight for each count."""
     return F.lower(F.array_join(F.transform(vector, lambda v, i: F.lpad(
-        F.hex(v), F.when(i < SUMS, F.lit(10)).otherwise(F.lit(4)), F.lit("0"))), ""))
+        F.hex(v), F.when(i < SUMS, F.lit(10)).otherwise(F.lit(8)), F.lit("0"))), ""))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
@@ -74,7 +74,7 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     a, b = (F.col(v) if isinstance(v, str) else v for v in (a, b))
 
     def dot(x: Column, y: Column) -> Column:
-        signed = lambda v: (v - F.when(v >= 1 << 15, F.lit(1 << 16)).otherwise(F.lit(0))).cast("double")
+        signed = lambda v: (v - F.when(v >= 1 << (FIELD - 1), F.lit(1 << FIELD)).otherwise(F.lit(0))).cast("double")
         return F.aggregate(F.zip_with(F.slice(x, SUMS + 1, COUNTS), F.slice(y, SUMS + 1, COUNTS),
                                       lambda p, q: signed(p) * signed(q)), F.lit(0.0), lambda s, v: s + v)
 

@@ -18,50 +18,41 @@ class Shard:
 
 
 def layout(shards: int, racks: int = 2, per_rack: int = 4) -> list[Shard]:
-    """``shards`` equal shards: full regions first; each shard beyond them is a region of its own, so one more
-    shard changes no weight but its own."""
-    size = racks * per_rack
-    full = shards // size * size
-    return [Shard(i // size, i // per_rack, i) if i < full else Shard(full + i, full + i, i) for i in range(shards)]
+    """``shards`` equal shards.  Each has a fixed place, whatever their number: racks fill up one after another,
+    then regions, so a larger layout holds the smaller ones."""
+    return [Shard(i // (racks * per_rack), i // per_rack, i) for i in range(shards)]
 
 
-def grown(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
-    """The tree with one more shard, in a region of its own: it takes rows, and no other pair of shards swaps any."""
-    region, rack, shard = (max((getattr(s, k) for s in tree), default=-1) + 1 for k in ("region", "rack", "shard"))
-    return [*tree, Shard(region, rack, shard, weight)]
+def grown(tree: list[Shard], weight: float = 1.0, racks: int = 2, per_rack: int = 4) -> list[Shard]:
+    """The tree with one more shard, at the next place of ``layout``."""
+    i = max((s.shard for s in tree), default=-1) + 1
+    return [*tree, Shard(i // (racks * per_rack), i // per_rack, i, weight)]
 
 
-def draw(key: Column, level: str, weights: dict[int, float]) -> Column:
-    """The child that wins a weighted draw: each child waits an exponential time at the rate of its weight, set by
-    the hash of the key, the level and the child; the first to arrive wins.  A child whose weight grows only gains."""
-    wait = [F.struct((-F.log((F.xxhash64(key, F.lit(level), F.lit(child)).bitwiseAND((1 << 52) - 1) + F.lit(0.5))
-                             / F.lit(float(1 << 52))) / F.lit(float(w))).alias("wait"), F.lit(child).alias("child"))
-            for child, w in sorted(weights.items()) if w > 0]
-    return (F.least(*wait) if len(wait) > 1 else wait[0])["child"]
+def arrival(key: Column, shard: Shard) -> Column:
+    """When the shard arrives in the key's draw: an exponential time at the rate of its weight, set by the hash of
+    the key and the shard.  A shard whose weight grows only comes earlier."""
+    even = (F.xxhash64(key, F.lit(shard.shard)).bitwiseAND((1 << 52) - 1) + F.lit(0.5)) / F.lit(float(1 << 52))
+    return F.struct((-F.log(even) / F.lit(float(shard.weight))).alias("time"), F.lit(shard.shard).alias("shard"))
 
 
 def place(key: Column, tree: list[Shard]) -> Column:
-    """The key's shard: a draw among the regions, then among the region's racks, then among the rack's shards."""
-    def pick(level: str, groups: dict[int, list[Shard]], below: list[str]) -> Column:
-        chosen = draw(key, level, {g: sum(s.weight for s in rows) for g, rows in groups.items()})
-        if not below:
-            return chosen
-        out = None
-        for g, rows in sorted(groups.items()):
-            inner: dict[int, list[Shard]] = {}
-            for s in rows:
-                inner.setdefault(getattr(s, below[0]), []).append(s)
-            branch = pick(below[0], inner, below[1:]) if len(inner) > 1 or below[1:] else F.lit(next(iter(inner)))
-            out = F.when(chosen == g, branch) if out is None else out.when(chosen == g, branch)
-        return out
-
-    if not any(s.weight > 0 for s in tree):
-        raise ValueError("the tree needs a shard with a positive weight")
-    regions: dict[int, list[Shard]] = {}
+    """The key's shard, by draws among the regions, the region's racks and the rack's shards.
+
+    A rack arrives with its first shard and a region with its first rack.  The earliest of several exponential times
+    is exponential at the rate of their sum, so every level is a weighted draw among its subtrees.  As no other
+    arrival changes with a shard's weight, a new or heavier shard takes rows only into itself, and one that is lost
+    or lighter only gives some away."""
+    def first(arrivals: list[Column]) -> Column:
+        return F.least(*arrivals) if len(arrivals) > 1 else arrivals[0]
+
+    regions: dict[int, dict[int, list[Column]]] = {}
     for s in tree:
         if s.weight > 0:
-            regions.setdefault(s.region, []).append(s)
-    return pick("region", regions, ["rack", "shard"])
+            regions.setdefault(s.region, {}).setdefault(s.rack, []).append(arrival(key, s))
+    if not regions:
+        raise ValueError("the tree needs a shard with a positive weight")
+    return first([first([first(shards) for shards in racks.values()]) for racks in regions.values()])["shard"]
 
 
 def shard_rows(docs: DataFrame, tree: list[Shard], id_col: str = "doc_id", runs: int = 64) -> DataFrame:

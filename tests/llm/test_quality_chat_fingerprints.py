@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from itertools import groupby
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.adaptive_quality import add_features, judge
 from ledgerlake.llm.chat_format import END, NEXT, format_conversations, read_conversations
 from ledgerlake.llm.fingerprints import LANES, as_text, combine, fingerprint, likeness
+from ledgerlake.llm.neighbours import with_next_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -47,6 +49,25 @@ def test_thresholds_follow_the_group(spark):
     assert judge(docs.where("false")).count() == 0
 
 
+def test_no_single_text_turns_a_small_group(spark):
+    rng = random.Random(9)
+    draw = lambda mark: " ".join(f"w{rng.randint(0, 9999)}{mark}" for _ in range(50))
+    prose = [(i, draw(""), "en", f"prose{i % 4}") for i in range(900)]
+    for n in (199, 200, 201):
+        docs = spark.createDataFrame(prose + [(1000 + i, draw("#"), "en", "code") for i in range(n)],
+                                     "doc_id long, text string, lang string, source string")
+        assert judge(docs).where("kept AND source = 'code'").count() == n
+
+
+def test_long_conversations_take_little_time(spark):
+    turns = spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", "IF(id % 3 = 0, 'assistant', 'user') AS role",
+                                           "concat('é turn <|', id, repeat(' word', 5)) AS text")
+    began = time.monotonic()
+    got = read_conversations(format_conversations(turns)).first()
+    assert len(got.turns) == 30_000 and time.monotonic() - began < 20
+    assert got.loss_text == "".join(f"é turn <|{i}" + " word" * 5 for i in range(0, 30_000, 3))
+
+
 def test_chat_reads_back_and_masks_answers(spark):
     rng = random.Random(6)
     bits = ["<|", "|>", "<||", "<", "|", END, NEXT, "</s>[INST] ok [/INST]", "é🙂", "\n", " ", "hello", ""]
@@ -86,3 +107,27 @@ def test_fingerprints_add_up_and_ignore_order(spark):
                     (combine(F.col("ab"), F.col("b"), -1) == F.col("a")).alias("taken"),
                     likeness("a", "half").alias("near"), likeness("a", "c").alias("far")).first()
     assert r.added and r.taken and r.near > 0.5 > 0.35 > r.far
+
+
+def test_very_frequent_word_pairs_keep_their_count(spark):
+    texts = ["word " * 40_000, "word " * 30_000 + "other thing " * 5_000, "word " * 1_200_000, "word " * 600_000]
+    v = fingerprint(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"])
+    rows = {r.doc_id: r.vector for r in v.collect()}
+    df = spark.createDataFrame([(rows[0], rows[1], rows[2], rows[3])], "a array<long>, b array<long>, c array<long>, d array<long>")
+    near, same = df.select(likeness("a", "b"), likeness("c", "d")).first()
+    assert near > 0.9 and same > 0.99
+
+
+def test_each_text_meets_the_next_by_id(spark):
+    rng = random.Random(10)
+    ids = [None, None, 5, 5, 5, -(2 ** 62), 2 ** 62, 2 ** 62, *range(100, 160)]
+    rows = [(i, rng.choice([None, "", "same", f"t{k}"])) for k, i in enumerate(ids)] + [(7, "twin"), (7, "twin")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    for parts in (1, 4, 50):
+        out = with_next_text(docs, parts).collect()
+        assert sorted(map(repr, [(r.doc_id, r.text) for r in out])) == sorted(map(repr, rows))
+        assert len({r.row for r in out}) == len(rows)
+        order = sorted(out, key=lambda r: r.row)
+        assert [r.doc_id for r in order] == sorted(ids + [7, 7], key=lambda i: (i is not None, i or 0))
+        assert all(a.next_text == b.text and a.next_key == b.key for a, b in zip(order, order[1:] + order[:1], strict=True))
+    assert with_next_text(docs.where("doc_id = 1"), 4).count() == 0

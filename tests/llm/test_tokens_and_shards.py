@@ -9,8 +9,10 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from ledgerlake.llm.byte_bpe import SPLIT, decode_bytes, encode_bytes, read_ranks
-from ledgerlake.llm.hash_tree import grown, layout, shard_rows
+from ledgerlake.llm.hash_tree import grown, layout, place, shard_rows
 from ledgerlake.llm.packing import pack
 
 ODD = [None, "", " ", "  ", "\n\n a", "a  b", "a \n b", "don't we'll  it's", "x y   z", "naïve 漢字 🙂🙂 ÀÈ", "</s><|endoftext|> <|endoftext|>",
@@ -68,6 +70,14 @@ def test_one_more_shard_only_takes_rows_and_slots_have_no_gaps(spark):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(n))
 
 
+def test_every_layout_grows_into_the_next(spark):
+    ids = spark.range(1_000).select(F.col("id").cast("string").alias("key"))
+    trees = [layout(n) for n in range(1, 42)]
+    assert all(grown(a) == b for a, b in zip(trees, trees[1:]))
+    for r in ids.select(F.array(*[place(F.col("key"), t) for t in trees]).alias("shards")).collect():
+        assert all(b in (a, n) for n, (a, b) in enumerate(zip(r.shards, r.shards[1:]), 1))
+
+
 def test_a_heavier_rack_takes_rows_only_into_its_region(spark):
     tree = layout(16)
     heavier = [s if s.rack != 1 else type(s)(s.region, s.rack, s.shard, 2.0) for s in tree]
