@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import comb, prod
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +26,16 @@ FACTORS = _rng.integers(0, 2**31, PLACES, dtype=np.uint32) * np.uint32(2) + np.u
 def reach(percent: int) -> tuple[int, int]:
     """The number of chunks that signatures are cut into, and of places in which they may differ.
 
-    Each place of two sets with ``percent`` of their union in common differs with a chance of 1 - percent / 100.  With
-    these numbers such sets have a chunk that differs in at most one place, and no more different places than allowed,
-    but for a chance of MISSED."""
+    Each place of two sets with ``percent`` of their union in common differs with a chance of 1 - percent / 100, so such
+    sets differ in no more places than allowed but for a chance of MISSED.  There are more than half as many chunks, so
+    any two signatures within that distance have a chunk that differs in one place at most: none is left to chance."""
     apart = 1 - percent / 100
 
     def at_least(k: int, n: int) -> float:
         return sum(comb(n, i) * apart ** i * (1 - apart) ** (n - i) for i in range(k, n + 1))
 
-    def no_chunk(chunks: int) -> float:
-        return prod(at_least(2, len(range(c, PLACES, chunks))) for c in range(chunks))
-
-    return (next((c for c in range(1, PLACES // 2) if no_chunk(c) < MISSED / 2), PLACES // 2),
-            next(d for d in range(PLACES + 1) if at_least(d + 1, PLACES) < MISSED / 2))
+    most = next(d for d in range(PLACES + 1) if at_least(d + 1, PLACES) < MISSED)
+    return most // 2 + 1, most
 
 
 def shingle_sets(texts: pa.LargeStringArray) -> Iterator[np.ndarray]:
@@ -196,21 +193,26 @@ def alike(percent: int) -> Callable[[list[bytes]], list[tuple[int, int]]]:
     return links
 
 
+# Stands for a missing id while ids are compared; as the smallest number of all it is no likely id.
+NO_ID = -(1 << 63)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
                     block: int = 1024) -> DataFrame:
     """For each row of ``docs``: ``id_col``, ``n_shingles`` (distinct runs of five lower-cased words), ``component_id`` (the
     smallest id reachable over links, its own included) and ``kept`` (it is that smallest id).
 
     Two texts are linked if 100 * common shingles >= ``percent`` * all shingles of both.  Equal sets are one node.  The
-    others become candidates if their signatures share a chunk but for one place and are near as a whole; ``reach`` sets
-    both so that linked texts practically always do.  Candidates that hang together are then compared on their whole sets.  Large groups are
-    compared in blocks, and only links that join something new are kept, never all pairs.
+    others become candidates if their signatures share a chunk but for one place and are near as a whole, see ``reach``.
+    Candidates that hang together are then compared on their whole sets.  Large groups are compared in blocks of at most
+    about ``block`` texts and ``block`` x 1024 shingles, and only links that join something new are kept, never all pairs.
 
-    A text without words is linked with nothing.  Rows that share an id are one document; a null id counts as -1.
+    A text without words is linked with nothing.  Rows that share an id are one document; rows without one are a
+    document of their own, which comes before all others and has a null ``component_id`` together with its group.
     """
     ready(docs.sparkSession)
     chunks, most = reach(percent)
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     signed = written(texts.mapInArrow(
         sign, "id long, n_shingles long, set_a long, set_b long, signature binary"), "near_signatures")
     sets = written(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
@@ -222,7 +224,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     buckets = written(keys.join(shared, "key"), "near_buckets").join(sets.select("id", "signature"), "id")
     candidates = connected_components(linked(in_blocks(buckets, "key", "rows", block), close_signatures(most), "signature"))
 
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = (candidates.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node").groupBy("component")
+             .agg(F.greatest(F.count(F.lit(1)), F.ceil(F.sum("n_shingles") / 1024)).alias("rows")))
     families = written(candidates.join(sizes, "component").withColumnRenamed("node", "id"), "near_families")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,6 +241,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     same = signed.where("n_shingles > 0").join(sets.select("set_a", "set_b", "n_shingles", F.col("id").alias("b")),
                                                ["set_a", "set_b", "n_shingles"]).select(F.col("id").alias("a"), "b")
     components = connected_components(links.unionAll(same))
+    own = F.coalesce("component", "id")
     return (signed.join(components.withColumnRenamed("node", "id"), "id", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
-                    (F.coalesce("component", "id") == F.col("id")).alias("kept")))
+            .select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "n_shingles", F.nullif(own, F.lit(NO_ID)).alias("component_id"),
+                    (own == F.col("id")).alias("kept")))

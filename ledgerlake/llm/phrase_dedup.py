@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField
 
 from ledgerlake.llm.frames import add_columns, ready, texts_of
-from ledgerlake.llm.repeated_windows import keyed, repeated_starts, word_tokens
+from ledgerlake.llm.repeated_windows import keyed, repeated_starts, unkeyed, word_tokens
 from ledgerlake.llm.suffix_dedup import run_lists
 from ledgerlake.llm.token_hashes import slices
 
@@ -64,13 +64,13 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 35, anchor: int = 14,
     """
     ready(docs.sparkSession)
     texts = keyed(docs, id_col, text_col)
-    repeats = repeated_starts(texts, text_col, word_tokens, length, anchor, "repeated_phrases")
+    repeats = repeated_starts(texts, "text", word_tokens, length, anchor, "repeated_phrases")
     joined = texts.join(repeats, ["_id", "_key"], "left")
 
     def cut(batch: pa.RecordBatch) -> list:
         edge, start, n = run_lists(batch, "repeats")
         kept, counts, removed = [], [], []
-        for i, data, at in slices(texts_of(batch, text_col), shard_bytes):
+        for i, data, at in slices(texts_of(batch, "text"), shard_bytes):
             raw = data.tobytes()
             shard = [raw[a:b].split() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
             phrases = [(t, s) for t in range(len(shard)) if edge[i + t] < edge[i + t + 1]
@@ -85,5 +85,6 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 35, anchor: int = 14,
         return [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
                 pa.array(removed, pa.int64())]
 
-    return add_columns(joined, [StructField("kept", StringType()), StructField("n_words", LongType()),
+    made = add_columns(joined, [StructField("kept", StringType()), StructField("n_words", LongType()),
                                 StructField("n_removed", LongType())], cut, drop=("_id", "_key", "repeats"))
+    return unkeyed(made, docs, text_col, ["kept", "n_words", "n_removed"])

@@ -123,10 +123,17 @@ def _windows(tokens_of: Tokens, length: int, text_col: str):
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``_id`` and ``_key``: rows that agree in id and text share a key, so repeated ids,
-    missing ids and repeated rows join without multiplying."""
-    return docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-1)),
-                             "_key": F.xxhash64(F.col(text_col))})
+    """``text``, ``_id``, ``_key`` and ``row``, a struct of all other columns, so that none can clash.  Rows that agree
+    in id and text share a key, so repeated ids, missing ids and repeated rows join without multiplying."""
+    rest = [F.col(c) for c in docs.columns if c != text_col]
+    return docs.select(F.struct(*rest, F.lit(None).alias("_")).alias("row"), F.col(text_col).alias("text"),
+                       F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("_id"), F.xxhash64(F.col(text_col)).alias("_key"))
+
+
+def unkeyed(made: DataFrame, docs: DataFrame, text_col: str, new: list[str]) -> DataFrame:
+    """The columns of ``docs`` again, from rows of ``keyed()``, with the columns ``new`` in place of any of their names."""
+    return made.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in new],
+                       *new)
 
 
 def repeated_starts(texts: DataFrame, text_col: str, tokens_of: Tokens, length: int, anchor: int,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 
 from ledgerlake.llm.frames import add_columns, ready, texts_of
-from ledgerlake.llm.repeated_windows import byte_tokens, covered, keyed, repeated_starts
+from ledgerlake.llm.repeated_windows import byte_tokens, covered, keyed, repeated_starts, unkeyed
 
 
 def run_lists(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,11 +33,11 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, anchor: int = 112,
     """
     ready(docs.sparkSession)
     texts = keyed(docs, id_col, text_col)
-    repeats = repeated_starts(texts, text_col, byte_tokens, length, anchor, "repeated_text")
+    repeats = repeated_starts(texts, "text", byte_tokens, length, anchor, "repeated_text")
     joined = texts.join(repeats, ["_id", "_key"], "left")
 
     def cut(batch: pa.RecordBatch) -> list:
-        texts = texts_of(batch, text_col)
+        texts = texts_of(batch, "text")
         edge, start, n = run_lists(batch, "repeats")
         kept, sizes, removed, spans = [], [], [], []
         for i, text in enumerate(texts):
@@ -57,6 +57,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, anchor: int = 112,
             kept = [k.decode(errors="ignore") for k in kept]
         return [pa.array(kept, pa.string() if as_text else pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))]
 
-    return add_columns(joined, [StructField("kept", StringType() if as_text else BinaryType()), StructField("n_bytes", LongType()),
+    made = add_columns(joined, [StructField("kept", StringType() if as_text else BinaryType()), StructField("n_bytes", LongType()),
                                 StructField("n_removed", LongType()), StructField("n_spans", LongType())],
                        cut, drop=("_id", "_key", "repeats"))
+    return unkeyed(made, docs, text_col, ["kept", "n_bytes", "n_removed", "n_spans"])

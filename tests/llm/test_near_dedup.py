@@ -58,9 +58,10 @@ def test_groups_match_all_pairs(spark, block):
 
 
 def test_shared_ids_and_empty_tables(spark):
-    docs = spark.createDataFrame([(3, "a b c d e f g"), (3, "h i j k l m n"), (5, "h i j k l m n"), (None, "x y z")],
+    docs = spark.createDataFrame([(3, "a b c d e f g"), (3, "h i j k l m n"), (5, "h i j k l m n"), (None, "x y z"), (-1, "x y")],
                                  "doc_id long, text string")
-    assert sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == [(-1, -1), (3, 3), (3, 3), (5, 3)]
+    got = [(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()]
+    assert sorted(got, key=repr) == [(-1, -1, True), (3, 3, True), (3, 3, True), (5, 3, False), (None, None, True)]
     assert near_duplicates(docs.where("false")).count() == 0
 
 

@@ -70,3 +70,13 @@ def test_repeated_ids_and_empty_tables(spark):
         rows = op(docs).collect()
         assert len(rows) == 4 and sum(r.n_removed > 0 and len(r.kept) == 0 for r in rows) == 2
         assert op(docs.where("doc_id = 7")).count() == 0
+
+
+def test_extra_columns_stay_whatever_their_names(spark):
+    text = " ".join(f"a{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, "x", text, "y", "z"), (2, "x", text + " end", "y", "z")],
+                                 "_id long, repeats string, body string, row string, text string")
+    for op in (remove_repeated_phrases, remove_repeated_text):
+        out = op(docs, id_col="_id", text_col="body").collect()
+        assert all(r.n_removed > 0 and (r.repeats, r.row, r.text) == ("x", "y", "z") for r in out)
+        assert {r._id: r.body for r in out} == {1: text, 2: text + " end"}
