@@ -1,8 +1,9 @@
 """Find every window of ``length`` tokens whose content also starts anywhere else in the corpus.
 
-This is a radix sort of the windows, most significant digits first, that stops at ``length`` tokens
-and drops a window as soon as no other can equal it; after the last pass, the groups with two or more
-members are exactly the repeated windows.  Three digits are compared:
+Windows are grouped by hashes of ever larger parts of them, and a window leaves as soon as no other can
+equal it; after the last pass, the groups with two or more members are exactly the repeated windows.
+(Sorting all suffixes by their tokens would shuffle a row for every token of the corpus in each pass.)
+Three parts are compared:
 
 1. the *anchor*: the run of ``anchor`` tokens with the smallest hash inside the window.  Equal
    windows have the same anchor at the same place, and neighbouring windows share theirs, so one row
@@ -11,7 +12,7 @@ members are exactly the repeated windows.  Three digits are compared:
 3. the single windows of the spans that are left, one row for each different span.
 
 Each pass counts with map-side aggregation, so an anchor that a third of all texts share costs one
-row for each task, and no task gathers a group.  Digits are 64-bit hashes; two windows count as equal
+row for each task, and no task gathers a group.  Parts are compared by 64-bit hashes; two windows count as equal
 if their anchors and their whole contents agree, 128 bits together.
 """
 

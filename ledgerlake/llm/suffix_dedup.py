@@ -1,4 +1,4 @@
-"""Remove every stretch of text that repeats elsewhere: depth-limited radix sort of the suffixes."""
+"""Remove every stretch of text that repeats elsewhere."""
 
 from __future__ import annotations
 
