@@ -32,16 +32,28 @@ def change_time(df: DataFrame) -> Column:
     return F.coalesce(F.col("source_changed_at"), F.col("source_created_at"))
 
 
+def _lowest_mark(marks: DataFrame | None, default_mark: Column | None) -> Column | None:
+    if marks is None or default_mark is None:
+        return default_mark
+    lowest = marks.agg(F.unix_micros(F.least(F.min("mark"), default_mark))).first()[0]
+    return F.timestamp_micros(F.lit(lowest))
+
+
 def incremental_extract(tables: Mapping[str, DataFrame], marks: DataFrame | None = None,
                         default_mark: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows changed since each tenant's last mark, and the new marks.
 
     ``marks`` holds (tenant_id, table_name, mark); tenants without a mark use ``default_mark``
     (no mark at all means every row).  The new mark is the largest change time extracted, or
-    the old mark when nothing was extracted.
+    the old mark when nothing was extracted.  With a ``default_mark`` no tenant needs rows older than
+    the lowest mark, so that mark goes to the scans as a plain filter.
     """
+    lowest = _lowest_mark(marks, default_mark)
     parts = []
     for name, df in tables.items():
+        if lowest is not None:
+            changed, created = F.col("source_changed_at"), F.col("source_created_at")
+            df = df.where((changed >= lowest) | (changed.isNull() & (created >= lowest)))
         parts.append(df.select(F.lit(name).alias("table_name"), "id", "tenant_id",
                                change_time(df).alias("changed_at")))
     rows = parts[0]
@@ -89,7 +101,7 @@ def integrity_report(accounts: DataFrame, invoices: DataFrame, lines: DataFrame,
 
     Each check family is one keyed aggregate with map-side combining: accounts together with the
     invoices' account references by (tenant, company, key); invoices together with per-invoice
-    line sums by (tenant, key); the lines by all columns to find exact copies.  Accounts and lines
+    line sums by (tenant, key); the lines by keys and a hash of the row to find exact copies.  Accounts and lines
     are read once, invoices twice, and nothing is gathered per group.
     """
     known = broadcast_if_small(tenants.select("tenant_id").distinct().withColumn("_known", F.lit(True)))
@@ -111,8 +123,9 @@ def integrity_report(accounts: DataFrame, invoices: DataFrame, lines: DataFrame,
         F.sum(F.when(F.col("_key").isNull() | F.col("company").isNull() | (F.col("_a") == 0), F.col("_r"))
               .otherwise(0)).alias("i_orphan_account"))
 
-    # invoice_lines: exact copies by all columns, then sums per invoice
-    copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_c"))
+    # invoice_lines: exact copies, then sums per invoice.  The hash skips nulls, so it also takes where they stand.
+    row = F.xxhash64(*lines.columns, *[F.col(c).isNull() for c in lines.columns])
+    copies = lines.groupBy("tenant_id", "invoice_key", "erp_key", row.alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
     per_invoice = copies.groupBy("tenant_id", F.col("invoice_key").alias("_key")).agg(
         F.sum("_c").alias("_l"), F.sum(F.col("_c") - 1).alias("_rep"))
 

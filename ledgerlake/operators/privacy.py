@@ -286,11 +286,14 @@ def erase_subjects(api_requests: DataFrame, users: DataFrame, consents: DataFram
     return outcomes, users_new, consents_new
 
 
+def retention_due(as_of: Column) -> Column:
+    return F.col("retention_until").isNotNull() & (F.col("retention_until") <= as_of) & ~F.col("is_anonymized")
+
+
 def retention_sweep(users: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
     """Anonymise (never delete) rows whose retention date has passed (equality fires) and that are
     not yet anonymised; null retention never expires.  Returns (swept rows, new snapshot)."""
-    due = F.col("retention_until").isNotNull() & (F.col("retention_until") <= as_of) & ~F.col("is_anonymized")
-    flagged = users.withColumn("_due", due)
+    flagged = users.withColumn("_due", retention_due(as_of))
     swept = flagged.where("_due").select("id", "tenant_id", "retention_until", as_of.alias("anonymized_at"))
     snapshot = mask_users(flagged, F.col("_due"), as_of, F.lit(None).cast("string")).drop("_due")
     return swept, snapshot
@@ -463,3 +466,10 @@ def files_with_unmasked(outcomes: DataFrame, users: DataFrame, consents: DataFra
              for name, table, applies in (("tenant_users", users.where(~F.col("is_anonymized")), "masks_users"),
                                           ("consents", consents.where(consent_mask_needed()), "masks_consents"))]
     return parts[0].unionAll(parts[1])
+
+
+def erased_data(outcomes: DataFrame) -> DataFrame:
+    """What the erasure outcomes mask, as (tenant_id, subject_id, table_name).  Exports hold every table's rows of a person."""
+    names = F.array_compact(F.array(F.when(F.col("masks_users"), "tenant_users"), F.when(F.col("masks_consents"), "consents"),
+                                    F.when(F.col("masks_users") | F.col("masks_consents"), "export")))
+    return outcomes.select("tenant_id", "subject_id", F.explode(names).alias("table_name"))

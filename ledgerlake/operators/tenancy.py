@@ -95,14 +95,47 @@ def onboard_tenants(api_requests: DataFrame, tenants: DataFrame, as_of: Column)
 PATCH_FIELDS = ("name", "subdomain", "tax_number", "timezone")
 
 
-def update_tenants(api_requests: DataFrame, tenants: DataFrame, spark_checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
+def refused_moves(moves: DataFrame, tenants: DataFrame) -> DataFrame:
+    """``request_id`` of the moves (request_id, tenant_id, seq, subdomain) to a subdomain that another tenant holds then.
+
+    A tenant holds a subdomain from the event that gave it, stored or applied, to its next applied move.  Moves are
+    decided in waves: a move waits only while an earlier undecided one could still take or free its subdomain.  A wave
+    carries the tenants that have to do with a subdomain still asked for, and no others.  Running values over
+    each subdomain's events stand in for pairs of moves.
+    """
+    held = lower_plain(F.col("subdomain")).alias("subdomain")
+    events = (tenants.where(F.col("subdomain").isNotNull())
+              .select(F.lit(None).cast("string").alias("request_id"), "tenant_id",
+                      F.lit(-(1 << 62)).cast("bigint").alias("seq"), held, F.lit(False).alias("open"))
+              .unionByName(moves.where(F.col("seq").isNotNull())
+                           .select("request_id", "tenant_id", "seq", "subdomain", F.lit(True).alias("open"))))
+    own, name = Window.partitionBy("tenant_id"), Window.partitionBy("subdomain")
+    before = name.orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    refused = moves.limit(0).select("request_id")
+    while True:
+        wave = (events.withColumn("_asked", F.max("open").over(name)).withColumn("_asked", F.max("_asked").over(own))
+                .where("_asked").withColumns({"_next": F.lead("seq").over(own.orderBy("seq")),
+                                              "_next_open": F.lead("open").over(own.orderBy("seq"))}))
+        until = F.when(~F.col("open"), F.coalesce("_next", F.lit((1 << 63) - 1)))
+        may_end = F.when(~F.col("open") & F.col("_next_open"), F.col("_next"))
+        taken = F.coalesce(F.max(until).over(before) > F.col("seq"), F.lit(False))
+        waits = (F.coalesce(F.max("open").over(before), F.lit(False))
+                 | F.coalesce(F.min(may_end).over(before) < F.col("seq"), F.lit(False)))
+        wave = wave.select("request_id", "tenant_id", "seq", "subdomain", F.when(~F.col("open"), "holds").when(taken, "refused")
+                           .when(waits, "open").otherwise("holds").alias("state")).checkpoint()
+        refused = refused.unionAll(wave.where(F.col("state") == "refused").select("request_id"))
+        if wave.where(F.col("state") == "open").isEmpty():
+            return refused.distinct()
+        events = wave.where(F.col("state") != "refused").select(
+            "request_id", "tenant_id", "seq", "subdomain", (F.col("state") == "open").alias("open"))
+
+
+def update_tenants(api_requests: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply tenant patches and suspensions in seq order.
 
     Returns (request outcomes, tenants after all requests).  A patch is refused as a whole when
     a supplied subdomain or tax number is invalid, or the subdomain is held by another tenant
-    at that moment.  Holding depends on which earlier patches were applied, so the applied set
-    is refined in rounds: each round fixes at least the earliest undecided conflict, and the
-    rounds stop when nothing changes.  Rounds are checkpointed to keep lineage short.
+    at that moment (``refused_moves``).
     """
     r = requests_of(api_requests, "tenant_update", "tenant_suspend")
     v = body()
@@ -123,25 +156,7 @@ def update_tenants(api_requests: DataFrame, tenants: DataFrame, spark_checkpoint
     p = p.withColumn("_static", static_reason)
     patches = p.where((F.col("kind") == "tenant_update") & F.col("_static").isNull())
     moves = patches.where(F.col("subdomain").isNotNull()).select("request_id", "tenant_id", "seq", "subdomain")
-    stored = tenants.select("tenant_id", F.lit(-(1 << 62)).cast("bigint").alias("seq"),
-                            lower_plain(F.col("subdomain")).alias("subdomain"))
-    spark = api_requests.sparkSession
-    refused = moves.limit(0).select("request_id")
-    while True:
-        applied_moves = moves.join(refused, "request_id", "left_anti")
-        events = stored.unionByName(applied_moves.select("tenant_id", "seq", "subdomain"))
-        nxt = Window.partitionBy("tenant_id").orderBy("seq")
-        events = events.withColumn("_next", F.lead("seq").over(nxt))
-        clash = (moves.alias("m").join(events.alias("e"), F.col("m.subdomain") == F.col("e.subdomain"))
-                 .where((F.col("e.tenant_id") != F.col("m.tenant_id")) & (F.col("e.seq") < F.col("m.seq"))
-                        & (F.col("e._next").isNull() | (F.col("e._next") > F.col("m.seq"))))
-                 .select(F.col("m.request_id").alias("request_id")).distinct())
-        if spark_checkpoint:
-            clash = clash.checkpoint()
-        if clash.exceptAll(refused).isEmpty() and refused.exceptAll(clash).isEmpty():
-            break
-        refused = clash
-    refused = refused.withColumn("_taken", F.lit(True))
+    refused = refused_moves(moves, tenants).withColumn("_taken", F.lit(True))
     p = p.join(refused, "request_id", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_taken").isNotNull(), F.lit("subdomain_taken")))
     outcomes = p.select("request_id", "tenant_id", "kind", "seq", "actor_id",

@@ -12,6 +12,7 @@ from ledgerlake.operators.access import data_access_records as _access_records
 from ledgerlake.operators.changes import field_changes
 from ledgerlake.plans import erp
 from ledgerlake.plans.common import as_of, read_back, tables, write_outputs
+from ledgerlake.plans.privacy import index_snapshots
 
 # Categories of data behind the API's routes; deeper routes win, and "none" holds no such data.
 ROUTE_CATEGORIES = [("/api/v1/dia", "business_erp"), ("/api/v1/dia/sync-status", "none"),
@@ -71,7 +72,9 @@ def change_history(spark: SparkSession, folder: str) -> DataFrame:
     after = {"updated": TN.update_tenants(requests, tenants)[1], "upgraded": TN.upgrade_plans(requests, tenants, at)[1],
              "extended": TN.extend_trials(requests, tenants, at)[1], "users": PV.soft_delete_users(requests, users, at)[1],
              "consents": PV.withdraw_consents(requests, consents, at)[1]}
-    paths = write_outputs(spark, "change_history", after) | {"accounts": erp.sync_accounts(spark, folder)}
+    paths = write_outputs(spark, "change_history", after)
+    index_snapshots(spark, {"tenant_users": paths["users"], "consents": paths["consents"]})
+    paths |= {"accounts": erp.sync_accounts(spark, folder)}
     tenant, own = F.col("tenant_id"), F.col("id")
     account = F.concat_ws("/", "erp_key", "company")
     keyed = lambda df: df.where(F.col("erp_key").isNotNull())

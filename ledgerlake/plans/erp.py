@@ -72,7 +72,7 @@ def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
     marks = (accounts.select("tenant_id").distinct().withColumn("table_name", F.lit("accounts"))
              .unionByName(invoices.select("tenant_id").distinct().withColumn("table_name", F.lit("invoices")))
              .withColumn("mark", mark))
-    rows, new_marks = E.incremental_extract({"accounts": accounts, "invoices": invoices}, marks)
+    rows, new_marks = E.incremental_extract({"accounts": accounts, "invoices": invoices}, marks, default_mark=mark)
     paths = write_outputs(spark, "incremental_extract", {"rows": rows, "marks": new_marks})
     return read_back(spark, paths["rows"])
 

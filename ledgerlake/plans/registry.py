@@ -17,7 +17,7 @@ JOBS.update({name: getattr(privacy, name) for name in (
     "subject_erasure_run", "retention_sweep_run", "breach_report", "user_soft_delete", "privacy_compliance_report",
     "subject_export_run", "processing_inventory")})
 JOBS.update({name: getattr(tenancy, name) for name in (
-    "tenant_onboarding_run", "update_tenants", "upgrade_plans", "extend_trials", "subscription_report", "usage_rollup", "quota_report", "usage_periods", "attribute_requests", "entitlement_audit", "tenant_billing_statement", "tenant_activity_dashboard")})
+    "tenant_onboarding_run", "update_tenants", "upgrade_plans", "extend_trials", "subscription_report", "usage_rollup", "quota_report", "usage_periods", "attribute_requests", "entitlement_audit", "tenant_billing_statement", "tenant_activity_dashboard", "tenant_clustering_run")})
 JOBS.update({name: getattr(messaging, name) for name in (
     "cleanse_contacts", "sms_dispatch_run", "sms_cost", "gateway_outcomes", "gateway_balance", "bulk_send_summary", "delivery_report", "webhook_subscription_check", "webhook_dispatch_run", "quota_admission")})
 JOBS.update({name: getattr(telemetry, name) for name in (

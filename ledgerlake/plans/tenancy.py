@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import tenancy as TN
 from ledgerlake.operators.audit import audit_rows
 from ledgerlake.plans.common import as_of, read_back, tables, write_outputs
+from ledgerlake.session import run_folder
+from ledgerlake.sources.clustered import write_clustered
+from ledgerlake.sources.tables import read_table, table_path
 
 
 def tenant_onboarding_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +118,22 @@ def page_per_group(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlake.operators.listing import user_pages
     (users,) = tables(spark, folder, "tenant_users")
     return user_pages(users, page=1, size=20, search=None)
+
+
+# The ERP tables and the order of their rows within a tenant.
+CLUSTERED = {"accounts": ("tenant_id", "erp_key", "id"), "invoices": ("tenant_id", "erp_key", "id"),
+             "invoice_lines": ("tenant_id", "invoice_key", "erp_key")}
+
+
+def tenant_clustering_run(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
+    """Rewrite the ERP tables with each tenant's rows together, so that later jobs for one tenant skip the other files.
+    Returns rows and files of each tenant and table; a new run folder holds the tables, named as before."""
+    root = run_folder(spark, "tenant_clustering_run")
+    parts = []
+    for name, keys in CLUSTERED.items():
+        write_clustered(tables(spark, folder, name)[0], table_path(root, name), *keys, files=files)
+        per_file = (read_table(spark, root, name).groupBy("tenant_id", F.col("_metadata.file_path").alias("path"))
+                    .agg(F.count(F.lit(1)).alias("rows")))
+        parts.append(per_file.groupBy(F.lit(name).alias("table_name"), "tenant_id").agg(
+            F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files")))
+    return parts[0].unionAll(parts[1]).unionAll(parts[2])

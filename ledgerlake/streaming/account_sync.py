@@ -1,70 +1,26 @@
-"""Continuous account sync: landed list pages -> validated records -> merged accounts snapshot.
+"""Continuous account sync: landed list pages -> latest record per account, merged into the stored accounts when asked.
 
-Each micro-batch folds its valid records into the cumulative winners (choice by started_at,
-page offset and position, never by arrival), writes winners, rejects and the merged snapshot
-into partitions named by the batch id with dynamic overwrite.  A replayed batch rewrites the
-same partitions with the same rows, so replays and restarts change nothing.
+The latest record of each account is streaming state (``keyed_sync``), so a micro-batch touches only the accounts
+that it brings.  The stored table is read and merged once per snapshot, not once per micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators import erp_sync as S
 from ledgerlake.sources.erp_pages import ACCOUNT_SERVICE
-from ledgerlake.streaming.sources import await_done, trigger_options
+from ledgerlake.streaming.keyed_sync import current_records, start_record_sync
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def start_account_sync(calls: DataFrame, out: str, checkpoint: str,
+                       trigger_minutes: int | None = 60) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the continuous sync of ``calls`` (a streaming DataFrame) into ``out``: accounts and rejects."""
+    return start_record_sync(calls, ACCOUNT_SERVICE, "account", out, checkpoint, trigger_minutes)
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        state = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    prev = state.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if prev is None:
-        return None
-    return state.where(F.col("batch_id") == prev).drop("batch_id")
-
-
-def start_account_sync(calls: DataFrame, stored: DataFrame, out: str, checkpoint: str,
-                       trigger_minutes: int | None = 60, as_of=None):
-    """Start the continuous sync of ``calls`` (a streaming DataFrame) into ``out``."""
-    from ledgerlake.plans.common import as_of as default_as_of
-    stamp = as_of if as_of is not None else default_as_of()
-    spark = calls.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records, bad = S.landed_records(batch, ACCOUNT_SERVICE, dedupe=False)
-        valid, invalid = S.checked_batch(records, "account")
-        _write_partition(bad.unionByName(invalid).dropDuplicates(["call_id", "attempt", "position"]),
-                         f"{out}/rejects", batch_id)
-        prev = _previous(spark, f"{out}/winners", batch_id)
-        pool = valid if prev is None else prev.unionByName(valid)
-        winners = S.batch_winners(pool)
-        _write_partition(winners, f"{out}/winners", batch_id)
-        current = spark.read.parquet(f"{out}/winners").where(F.col("batch_id") == batch_id).drop("batch_id")
-        snapshot = S.merge_snapshot(stored, current.drop("started_at", "page_offset", "position"),
-                                    S.ACCOUNT_BUSINESS, stamp)
-        _write_partition(snapshot, f"{out}/accounts", batch_id)
-
-    return (calls.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_options(trigger_minutes)).start())
-
-
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    acc = spark.read.parquet(f"{out}/accounts")
-    last = acc.agg(F.max("batch_id")).first()[0]
-    return acc.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def run_account_sync(calls: DataFrame, stored: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Consume everything landed so far and return the accounts snapshot."""
-    await_done(start_account_sync(calls, stored, out, checkpoint, trigger_minutes=None))
-    return latest_snapshot(calls.sparkSession, out)
+def account_snapshot(spark: SparkSession, stored: DataFrame, out: str, as_of: Column) -> DataFrame:
+    """The stored accounts with everything synced so far."""
+    synced = current_records(spark, out).drop("started_at", "page_offset", "position")
+    return S.merge_snapshot(stored, synced, S.ACCOUNT_BUSINESS, as_of)

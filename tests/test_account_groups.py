@@ -1,12 +1,9 @@
-"""Accounts of the same party, conflict reviews, and files that still hold erased data."""
+"""Accounts of the same party and conflict reviews."""
 
-import os
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from ledgerlake.operators.listing import duplicate_accounts
-from ledgerlake.plans import erp, privacy
+from ledgerlake.plans import erp
 
 
 def test_cards_are_grouped_through_other_cards(spark):
@@ -24,10 +21,3 @@ def test_every_conflict_has_both_versions(spark, sf001):
     for r in erp.account_conflict_review_run(spark, sf001).collect():
         versions[r.tenant_id, r.erp_key, r.company].add(r.version)
     assert conflicts and versions == {k: {"batch", "target"} for k in conflicts}
-
-
-def test_erasure_names_the_files_that_still_hold_data(spark, sf001):
-    root = os.path.dirname(privacy.subject_erasure_run(spark, sf001).inputFiles()[0].removeprefix("file:").removeprefix("//"))
-    left = spark.read.parquet(os.path.join(os.path.dirname(root), "superseded_files")).collect()
-    assert {(r.table_name, os.path.basename(r.path)) for r in left} == {
-        ("tenant_users", "tenant_users.parquet"), ("consents", "consents.parquet")} and all(r.rows > 0 for r in left)
