@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import texts_of
@@ -137,14 +137,13 @@ def unkeyed(made: DataFrame, docs: DataFrame, text_col: str, new: list[str]) ->
                        *new)
 
 
-def repeated_starts(texts: DataFrame, text_col: str, tokens_of: Tokens, length: int, anchor: int,
-                    job: str) -> DataFrame:
-    """For each text of ``keyed()`` with repeated windows: ``_id``, ``_key`` and ``repeats``, a list of
-    (start, n): the windows at ``start`` .. ``start + n - 1`` also start elsewhere.
+def compared_runs(texts: DataFrame, text_col: str, tokens_of: Tokens, length: int, anchor: int, job: str) -> DataFrame:
+    """The runs of windows of ``keyed()`` texts whose anchor stands elsewhere too: ``_id``, ``_key``, ``start``, ``n``, ``anchor``,
+    ``first`` (``_id``, ``_key``, ``start`` of the first run with an equal span), ``settled`` (there are several) and ``probe``
+    (the run stands for its span where single windows have to be compared).
 
     The small tables of shared anchors and spans are written before the joins, so that Spark can split
-    an anchor or span that very many texts share.  ``texts`` is joined with all its columns: a caller
-    that joins the result with the same ``texts`` reuses that shuffle.
+    an anchor or span that very many texts share.
     """
     runs = texts.select("_id", "_key", text_col).mapInArrow(
         _runs(tokens_of, length, anchor, text_col), "_id long, _key long, start long, n int, anchor long, span long")
@@ -155,17 +154,36 @@ def repeated_starts(texts: DataFrame, text_col: str, tokens_of: Tokens, length:
     # Only under an anchor with several spans can single windows still agree where spans don't.
     several = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).where("spans > 1")
     spans = written(spans.join(several, "anchor", "left"), job)
-    marked = (found.join(spans, ["anchor", "span"])
-              .withColumn("settled", F.col("rows") > 1)
-              .withColumn("probe", F.col("spans").isNotNull() & (F.col("first") == F.struct("_id", "_key", "start"))))
-    probe = F.struct("start", "n", F.col("anchor").bitwiseAND(0x7FFFFFFF).cast("int").alias("head"), "settled")
+    return (found.join(spans, ["anchor", "span"])
+            .withColumn("settled", F.col("rows") > 1)
+            .withColumn("probe", F.col("spans").isNotNull() & (F.col("first") == F.struct("_id", "_key", "start"))))
+
+
+def probe_of_run() -> Column:
+    return F.struct("start", "n", F.col("anchor").bitwiseAND(0x7FFFFFFF).cast("int").alias("head"), "settled")
+
+
+def single_windows(texts: DataFrame, probes: DataFrame, text_col: str, tokens_of: Tokens, length: int) -> DataFrame:
+    """The windows of the runs in ``probes`` (``_id``, ``_key`` and a list of ``probe_of_run()``), one row each."""
+    return (texts.join(probes, ["_id", "_key"])
+            .mapInArrow(_windows(tokens_of, length, text_col),
+                        "_id long, _key long, start long, content long, head int, settled boolean"))
+
+
+def repeated_starts(texts: DataFrame, text_col: str, tokens_of: Tokens, length: int, anchor: int,
+                    job: str) -> DataFrame:
+    """For each text of ``keyed()`` with repeated windows: ``_id``, ``_key`` and ``repeats``, a list of
+    (start, n): the windows at ``start`` .. ``start + n - 1`` also start elsewhere.
+
+    ``texts`` is joined with all its columns: a caller that joins the result with the same ``texts`` reuses that shuffle.
+    """
+    marked = compared_runs(texts, text_col, tokens_of, length, anchor, job)
     by_text = written(marked.where("settled or probe").groupBy("_id", "_key").agg(
         F.collect_list(F.when(F.col("settled"), F.struct("start", "n"))).alias("whole"),
-        F.collect_list(F.when(F.col("probe"), probe)).alias("probes")), job)
-    windows = (texts.join(by_text.where(F.size("probes") > 0).select("_id", "_key", "probes"), ["_id", "_key"])
-               .mapInArrow(_windows(tokens_of, length, text_col),
-                           "_id long, _key long, start long, content long, head int, settled boolean"))
-    again = windows.groupBy("content", "head").agg(rows).where("rows > 1").select("content", "head")
+        F.collect_list(F.when(F.col("probe"), probe_of_run())).alias("probes")), job)
+    probes = by_text.where(F.size("probes") > 0).select("_id", "_key", "probes")
+    windows = single_windows(texts, probes, text_col, tokens_of, length)
+    again = windows.groupBy("content", "head").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("content", "head")
     single = (windows.where("not settled").join(again, ["content", "head"]).groupBy("_id", "_key")
               .agg(F.collect_list(F.struct("start", F.lit(1).alias("n"))).alias("single")))
     none = F.array().cast("array<struct<start:long,n:int>>")
