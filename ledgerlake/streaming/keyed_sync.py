@@ -32,8 +32,10 @@ def start_record_sync(calls: DataFrame, service: str, entity: str, out: str, che
     position, in whatever order they arrive."""
     records, bad = S.landed_records(calls, service, dedupe=False)
     valid, invalid = S.checked_batch(records, entity)
-    options = trigger_options(trigger_minutes)
-    changes = (S.batch_winners(valid).writeStream.outputMode("update")
+    latest, options = S.batch_winners(valid), trigger_options(trigger_minutes)
+    # An empty part, so that the table can be read before any record has landed.
+    (calls.sparkSession.createDataFrame([], latest.schema).write.mode("overwrite").parquet(f"{out}/changes/batch_id=-1"))
+    changes = (latest.writeStream.outputMode("update")
                .foreachBatch(lambda batch, batch_id: _write_part(batch, f"{out}/changes", batch_id))
                .option("checkpointLocation", f"{checkpoint}/changes").trigger(**options).start())
     rejects = (bad.unionByName(invalid).writeStream.outputMode("append")
