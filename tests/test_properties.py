@@ -98,3 +98,19 @@ def test_export_files_compressed(spark):
     assert files and all(f.endswith(".gz") for f in files)
     assert json.loads(spark.read.text(os.path.join(root, "json")).first().value) == {
         "tenant_users": [{"id": "u1", "email": "a@example.test"}]}
+
+
+def test_a_sync_run_checks_each_record_once(spark, sf0001, monkeypatch):
+    from ledgerlake.plans import erp
+    from ledgerlake.sources.erp_pages import INVOICE_LINE_SERVICE
+    checks, check = spark.sparkContext.accumulator(0), S.with_errors
+
+    @F.udf("array<string>")
+    def counted(errors):
+        checks.add(1)
+        return errors
+
+    monkeypatch.setattr(S, "with_errors", lambda *args: check(*args).withColumn("errors", counted("errors")))
+    erp.invoice_line_sync_run(spark, sf0001)
+    (calls,) = tables(spark, sf0001, "erp_list_calls")
+    assert checks.value == S.landed_records(calls, INVOICE_LINE_SERVICE, dedupe=False)[0].count() > 0
