@@ -7,19 +7,21 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlake import session
 from ledgerlake.operators.listing import tenant_scope
 from ledgerlake.plans import privacy, tenancy
+from ledgerlake.sources import subject_files
 from ledgerlake.sources.clustered import write_clustered
 from ledgerlake.sources.tables import read_table
 
 
 @pytest.fixture
-def own_root(spark):
-    """A shared folder without the files of other runs."""
-    before = spark.sparkContext.getCheckpointDir()
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    yield spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    spark.sparkContext.setCheckpointDir(before)
+def own_root(monkeypatch):
+    """A shared folder without the files of other runs, whichever way the session names its own."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for module in (session, subject_files):
+        monkeypatch.setattr(module, "shared_root", lambda spark: root)
+    return root
 
 
 def _plain(path):
