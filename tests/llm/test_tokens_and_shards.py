@@ -1,5 +1,6 @@
 """BPE against the public encoder, packing round trips and shard placement.  All texts are made up."""
 
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_bpe import SPLIT, decode_bytes, encode_bytes, read_ranks
 from ledgerlake.llm.hash_tree import grown, layout, place, shard_rows
-from ledgerlake.llm.packing import pack
+from ledgerlake.llm.packing import WordIds, pack, set_marks_apart
 
 ODD = [None, "", " ", "  ", "\n\n a", "a  b", "a \n b", "don't we'll  it's", "x y   z", "naïve 漢字 🙂🙂 ÀÈ", "</s><|endoftext|> <|endoftext|>",
        "é ́x", "a" * 3000, "ab" * 500 + " 12345,,,,!!", "\t\ttabs\x0b\x0c\r\n end ", " lead", "trail ", "İstanbul ı ß Σς"]
@@ -58,6 +59,21 @@ def test_pieces_hold_every_token_once(spark):
     assert pack(docs.where("doc_id < 0")).count() == 0
 
 
+def test_words_are_learned_once_whatever_their_case_and_marks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, public = WordIds(path, limit=12), Tokenizer.from_file(path)
+    parts = ["Word, word. WORD! word?!", "Été. été, ÉTÉ İ. a×. x&&&", "<|EndOfText|> a<|endoftext|>. <|ENDOFTEXT|>", "", "s's. don'T!"]
+    for texts, n_words in (parts[:1], 5), (parts, None):
+        encoded = [t.encode() for t in texts]
+        data, at = set_marks_apart(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]))
+        raw = known.fold(data.tobytes())
+        words = [raw[a:b].split() for a, b in itertools.pairwise(at.tolist())]
+        known.learn(set().union(*words))
+        assert n_words is None or len(known) == n_words  # word , . ! ?!
+        for text, own in zip(texts, words, strict=True):
+            assert np.frombuffer(b"".join(known[w] for w in own), "<u4").tolist() == public.encode(text, add_special_tokens=False).ids
+
+
 def test_one_more_shard_only_takes_rows_and_slots_have_no_gaps(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "'a' as weight").union(
         spark.createDataFrame([(None, "b"), (5, "b"), (5, "b")], "doc_id long, weight string"))
